@@ -48,8 +48,7 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     ``.`` or ``_`` and decompresses ``.gz`` files.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(paths if isinstance(paths, str) else list(paths))
+        spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
     )
     return explode_lines(files, ["path"])
