@@ -26,20 +26,26 @@ from canicule.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-@F.pandas_udf("string")
-def nfc(names: pd.Series) -> pd.Series:
-    """Unicode NFC form of each name (null stays null)."""
+def _nfc_series(names: pd.Series) -> pd.Series:
     return names.map(lambda s: unicodedata.normalize("NFC", s) if s is not None else None)
 
 
-@F.pandas_udf("string")
-def nfc_casefold(names: pd.Series) -> pd.Series:
-    """NFC form, then Python's full case folding (null stays null)."""
+def _nfc_casefold_series(names: pd.Series) -> pd.Series:
     return names.map(
         lambda s: unicodedata.normalize("NFC", s).casefold() if s is not None else None
     )
 
 
+def nfc(names: Column) -> Column:
+    """Unicode NFC form of each name (null stays null), as an Arrow-batched UDF."""
+    return F.pandas_udf(_nfc_series, "string")(names)
+
+
+def nfc_casefold(names: Column) -> Column:
+    """NFC form, then Python's full case folding (null stays null)."""
+    return F.pandas_udf(_nfc_casefold_series, "string")(names)
+
+
 def _most_frequent(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Per ``key``, the most frequent non-null ``value``; ties to the smallest."""
     counts = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from canicule.operators import climate as C
+from canicule.operators import learned as L
 from canicule.operators import quality as Q
 from canicule.operators import requests as RQ
 from canicule.operators import stations as S
@@ -248,3 +249,19 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.request_validation(
         read_wave_requests(spark, data_dir), read_observations(spark, data_dir)
     )
+
+
+def learned_next_day_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day maximum forecast from the last week, trained on years before 2024."""
+    return L.next_day_max_forecast(_daily(spark, data_dir))
+
+
+def learned_heatwave_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a heatwave starts within three days, trained on years before 2024."""
+    daily = _daily(spark, data_dir)
+    return L.heatwave_onset_scores(daily, C.heatwaves(daily, DEFAULT_CRITERIA))
+
+
+def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped into climate types by k-means on monthly profiles."""
+    return L.station_clusters(_daily(spark, data_dir))

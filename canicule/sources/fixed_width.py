@@ -16,10 +16,9 @@ files, ``archive`` and ``member`` for archive members), ``line_number`` and
   the line when the layout has only seventeen offsets;
 * typing: :mod:`canicule.functions.cells`.
 
-Layouts are one row per file; they are attached to the lines with an equi-join
-on the file key, which Spark broadcasts when the layout side is estimated small
-and otherwise plans as a shuffle join (adaptive execution re-plans at runtime
-and splits a skewed file across tasks).
+Layouts are one row per file.  They are stored with ``checkpoint()`` and
+counted, then attached to the lines with an equi-join on the file key that is
+broadcast below a bound on the number of files (see :func:`attach_layouts`).
 """
 
 from __future__ import annotations
@@ -118,6 +117,37 @@ def cut_cells(line: Column, offsets: Column) -> list[Column]:
     return cells
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    A small stored table can arrive as one split; parsing it in one task would
+    leave the other cores idle.  Rows are dealt round-robin (no key, so a large
+    file cannot skew a task); inputs that already fill the cluster are left
+    as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def attach_layouts(
+    data: DataFrame, layouts: DataFrame, keys: Sequence[str], broadcast_limit: int = 200_000
+) -> DataFrame:
+    """Join each data line with its file's layout (left join: files without header keep nulls).
+
+    The layout table (one small row per file) is checkpointed to the shared
+    checkpoint folder, which fixes its content and size, and counted.  Up to
+    ``broadcast_limit`` files it is broadcast, so the lines are never shuffled
+    and even one huge file spreads over all tasks; beyond that the join is a
+    shuffle join on the file key, where adaptive execution splits skewed files.
+    """
+    layouts = layouts.checkpoint()
+    if layouts.count() <= broadcast_limit:
+        layouts = F.broadcast(layouts)
+    return data.join(layouts, list(keys), "left")
+
+
 def data_lines_with_layout(
     lines: DataFrame, keys: Sequence[str] = ("path",), *, skip_hidden: bool = True
 ) -> DataFrame:
@@ -129,8 +159,8 @@ def data_lines_with_layout(
     if skip_hidden:
         lines = lines.where(is_visible(F.col(keys[-1])))
     layouts = file_layouts(lines, keys)
-    data = lines.where(~is_comment(F.col("line")))
-    return data.join(layouts, list(keys), "left")
+    data = spread(lines.where(~is_comment(F.col("line"))))
+    return attach_layouts(data, layouts, keys)
 
 
 def split_lines(
