@@ -452,3 +452,106 @@ def station_heatwave_summary(observations: DataFrame, heatwaves: DataFrame) -> D
         "last_to",
         "peak",
     )
+
+
+# SQL statements of the statistics above over an ``observations`` view (and a
+# ``heatwaves`` subquery built from the heatwave SQL), used by the tests.
+_VALID_DAYS = """
+SELECT * FROM (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS tx
+  FROM observations GROUP BY 1, 2
+) WHERE location IS NOT NULL AND date IS NOT NULL AND tx IS NOT NULL AND NOT isnan(tx)
+"""
+
+YEARLY_HEATWAVE_STATS_SQL = """
+SELECT location, CAST(year(from_date) AS INT) AS year, count(*) AS heatwaves,
+       CAST(sum(duration_in_days) AS BIGINT) AS heatwave_days,
+       max(duration_in_days) AS longest, max(max_temperature) AS peak
+FROM ({heatwaves}) WHERE from_date IS NOT NULL GROUP BY 1, 2
+"""
+
+HOTTEST_DAYS_SQL = """
+WITH d AS (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS tx
+  FROM observations GROUP BY 1, 2
+), v AS (SELECT * FROM d WHERE date IS NOT NULL AND tx IS NOT NULL AND NOT isnan(tx))
+SELECT location, date, tx AS max_temperature, CAST(rank AS INT) AS rank FROM (
+  SELECT *, rank() OVER (ORDER BY tx DESC) AS rank FROM v
+) WHERE rank <= 10
+"""
+
+STATION_YEAR_EXTREMES_SQL = """
+WITH d AS (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS tx
+  FROM observations GROUP BY 1, 2
+), y AS (
+  SELECT location, CAST(year(date) AS INT) AS year,
+         max(tx) FILTER (WHERE tx IS NOT NULL AND NOT isnan(tx)) AS mx,
+         count(*) FILTER (WHERE tx > 25) AS warm_days, count(*) AS days
+  FROM d WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT y.location, y.year, y.mx AS max_temperature,
+       (SELECT min(date) FROM d WHERE d.location IS NOT DISTINCT FROM y.location
+          AND year(d.date) = y.year AND d.tx = y.mx) AS first_date_of_max,
+       y.warm_days, y.days
+FROM y
+"""
+
+WARMEST_STATION_PER_DAY_SQL = f"""
+WITH v AS ({_VALID_DAYS}), m AS (SELECT date, max(tx) AS mx FROM v GROUP BY date)
+SELECT v.date, v.location, v.tx AS max_temperature FROM v JOIN m USING (date) WHERE v.tx = m.mx
+"""
+
+MONTHLY_CLIMATOLOGY_SQL = f"""
+SELECT location, CAST(month(date) AS INT) AS month, avg(tx) AS mean_max, max(tx) AS max_max,
+       count(*) AS days, count(DISTINCT year(date)) AS years
+FROM ({_VALID_DAYS}) GROUP BY 1, 2
+"""
+
+NETWORK_HEAT_DAYS_SQL = f"""
+SELECT date, count(*) AS reporting, count(*) FILTER (WHERE tx > 25) AS warm,
+       count(*) FILTER (WHERE tx > 30) AS tropical,
+       (count(*) FILTER (WHERE tx > 25)) / count(*) AS share_warm
+FROM ({_VALID_DAYS}) GROUP BY 1
+"""
+
+ROLLING_7DAY_MEAN_MAX_SQL = f"""
+SELECT a.location, a.date, avg(b.tx) AS mean_7d, CAST(count(*) AS INT) AS days_in_window
+FROM ({_VALID_DAYS}) a JOIN ({_VALID_DAYS}) b
+  ON a.location = b.location AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY 1, 2
+"""
+
+TROPICAL_NIGHTS_SQL = """
+WITH d AS (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date,
+         min(TN_DRYB_10) FILTER (WHERE NOT isnan(TN_DRYB_10)) AS tmin
+  FROM observations WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL GROUP BY 1, 2
+)
+SELECT location, CAST(year(date) AS INT) AS year, count(tmin) AS days,
+       count(*) FILTER (WHERE tmin > 20) AS warm_nights
+FROM d GROUP BY 1, 2
+"""
+
+FROST_SPELLS_SQL = """
+WITH d AS (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS tx
+  FROM observations GROUP BY 1, 2
+), ice AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY location ORDER BY date) AS INT) AS anchor
+  FROM d WHERE date IS NOT NULL AND tx < 0 AND NOT isnan(tx)
+)
+SELECT location, min(date) AS from_date, max(date) AS to_date, count(*) AS duration_in_days,
+       min(tx) AS min_max
+FROM ice GROUP BY location, anchor HAVING count(*) >= 3
+"""
+
+STATION_HEATWAVE_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT LOCATION AS location FROM observations),
+h AS ({heatwaves})
+SELECT s.location, count(h.duration_in_days) AS heatwaves,
+       CAST(coalesce(sum(h.duration_in_days), 0) AS BIGINT) AS heatwave_days,
+       CAST(coalesce(sum(h.number_of_tropical_days), 0) AS BIGINT) AS tropical_days,
+       min(h.from_date) AS first_from, max(h.to_date) AS last_to, max(h.max_temperature) AS peak
+FROM s LEFT JOIN h ON s.location IS NOT DISTINCT FROM h.location GROUP BY 1
+"""

@@ -105,3 +105,10 @@ def valid_days(daily: DataFrame) -> DataFrame:
         & value.isNotNull()
         & ~F.isnan(value)
     )
+
+
+# The daily-maximum series as SQL over an ``observations`` view.
+DAILY_MAX_SQL = """
+SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS max_temperature
+FROM observations GROUP BY 1, 2
+"""

@@ -22,9 +22,10 @@ from canicule.schema import (
     HeatwaveCriteria,
 )
 
-# The heatwave report over all stations, as SQL over an ``observations`` view.
-# Used by the tests as an independent statement of the same result.
-HEATWAVES_SQL = """
+# Every warm run of every station, as SQL over an ``observations`` view; the
+# heatwave report adds the duration and tropical-day minimums.  Tests use these
+# as independent statements of the same results.
+WARM_RUNS_SQL = """
 WITH daily AS (
   SELECT LOCATION AS location, CAST(DTG AS DATE) AS d, max(TX_DRYB_10) AS tx
   FROM observations GROUP BY 1, 2
@@ -39,9 +40,23 @@ WITH daily AS (
   FROM warm GROUP BY location, anchor
 )
 SELECT * FROM runs
-WHERE duration_in_days >= {min_days} AND number_of_tropical_days >= {min_tropical_days}
 """
 
+HEATWAVES_SQL = (
+    WARM_RUNS_SQL
+    + "WHERE duration_in_days >= {min_days} AND number_of_tropical_days >= {min_tropical_days}\n"
+)
+
+
+def heatwaves_sql(criteria: HeatwaveCriteria = DEFAULT_CRITERIA) -> str:
+    """The all-station heatwave report as SQL for the given criteria."""
+    return HEATWAVES_SQL.format(
+        threshold=criteria.threshold,
+        tropical_threshold=criteria.tropical_threshold,
+        min_days=criteria.min_days,
+        min_tropical_days=criteria.min_tropical_days,
+    )
+
 
 def run_summaries_from_daily(
     daily: DataFrame, criteria: HeatwaveCriteria = DEFAULT_CRITERIA

@@ -229,3 +229,61 @@ def approx_stations_per_month(observations: DataFrame, rsd: float = 0.02) -> Dat
             F.approx_count_distinct("LOCATION", rsd).alias("stations"),
         )
     )
+
+
+# SQL statements of the checks above over an ``observations`` view, used by the tests.
+DAILY_SUMMARY_SQL = """
+SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, count(*) AS readings,
+       count(TX_DRYB_10) AS valid_readings, min(TX_DRYB_10) AS min_temperature,
+       max(TX_DRYB_10) AS max_temperature, avg(TX_DRYB_10) AS mean_temperature
+FROM observations GROUP BY 1, 2
+"""
+
+HOURLY_MAX_SQL = """
+SELECT LOCATION AS location, date_trunc('hour', DTG) AS hour, max(TX_DRYB_10) AS max_temperature,
+       count(*) AS readings
+FROM observations WHERE DTG IS NOT NULL GROUP BY 1, 2
+"""
+
+CONFLICTING_READINGS_SQL = """
+SELECT LOCATION AS location, DTG AS dtg,
+       min(TX_DRYB_10) FILTER (WHERE NOT isnan(TX_DRYB_10)) AS min_tx,
+       max(TX_DRYB_10) FILTER (WHERE NOT isnan(TX_DRYB_10)) AS max_tx,
+       max_tx - min_tx AS spread, count(*) AS rows
+FROM observations WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL GROUP BY 1, 2
+HAVING count(DISTINCT TX_DRYB_10) FILTER (WHERE NOT isnan(TX_DRYB_10)) >= 2
+"""
+
+STATION_COVERAGE_SQL = """
+WITH d AS (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS tx
+  FROM observations WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL GROUP BY 1, 2
+)
+SELECT location, min(date) AS first_date, max(date) AS last_date, count(*) AS days_with_data,
+       count(tx) AS days_with_max,
+       CAST(date_diff('day', min(date), max(date)) + 1 - count(*) AS BIGINT) AS missing_days
+FROM d GROUP BY 1
+"""
+
+MISSING_DAY_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT LOCATION AS location, CAST(DTG AS DATE) AS date
+  FROM observations WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL
+), n AS (SELECT *, lead(date) OVER (PARTITION BY location ORDER BY date) AS nxt FROM d)
+SELECT location, date + 1 AS gap_start, nxt - 1 AS gap_end,
+       CAST(date_diff('day', date, nxt) - 1 AS INT) AS missing_days
+FROM n WHERE date_diff('day', date, nxt) > 1
+"""
+
+READING_SPIKES_SQL = """
+WITH t AS (
+  SELECT LOCATION AS location, DTG AS dtg, max(TX_DRYB_10) AS tx FROM observations
+  WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL AND TX_DRYB_10 IS NOT NULL AND NOT isnan(TX_DRYB_10)
+  GROUP BY 1, 2
+), p AS (
+  SELECT *, lag(dtg) OVER w AS prev_dtg, lag(tx) OVER w AS prev_tx FROM t
+  WINDOW w AS (PARTITION BY location ORDER BY dtg)
+)
+SELECT location, dtg, tx, prev_dtg, prev_tx, tx - prev_tx AS jump FROM p
+WHERE prev_dtg IS NOT NULL AND dtg - prev_dtg <= INTERVAL 1 HOUR AND abs(tx - prev_tx) > 8.0
+"""
