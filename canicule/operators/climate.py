@@ -555,3 +555,114 @@ SELECT s.location, count(h.duration_in_days) AS heatwaves,
        min(h.from_date) AS first_from, max(h.to_date) AS last_to, max(h.max_temperature) AS peak
 FROM s LEFT JOIN h ON s.location IS NOT DISTINCT FROM h.location GROUP BY 1
 """
+
+_DAILY = """
+SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS tx
+FROM observations GROUP BY 1, 2
+"""
+
+_HEATWAVE_DAYS = f"""
+SELECT d.location, d.date, d.tx, h.from_date
+FROM ({_DAILY}) d JOIN ({{heatwaves}}) h
+  ON d.location IS NOT DISTINCT FROM h.location AND d.date BETWEEN h.from_date AND h.to_date
+"""
+
+HEATWAVE_CALENDAR_SQL = f"""
+SELECT date, count(*) AS stations, max(tx) AS peak FROM ({_HEATWAVE_DAYS}) GROUP BY 1
+"""
+
+HEATWAVE_DAYS_PER_MONTH_SQL = f"""
+SELECT location, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
+       count(*) AS heatwave_days, count(*) FILTER (WHERE tx > 30) AS tropical_days
+FROM ({_HEATWAVE_DAYS}) GROUP BY 1, 2, 3
+"""
+
+HEATWAVE_INTENSITY_SQL = f"""
+SELECT location, from_date, sum(tx - 25) AS excess, avg(tx) AS mean_max, count(*) AS duration_in_days
+FROM ({_HEATWAVE_DAYS}) GROUP BY 1, 2
+"""
+
+FIRST_HEATWAVE_ONSET_SQL = """
+SELECT location, CAST(year(from_date) AS INT) AS year, min(from_date) AS onset,
+       arg_min(to_date, from_date) AS onset_end, CAST(dayofyear(min(from_date)) AS INT) AS onset_day_of_year,
+       count(*) AS heatwaves
+FROM ({heatwaves}) WHERE from_date IS NOT NULL GROUP BY 1, 2
+"""
+
+WARM_SPELL_LENGTH_HISTOGRAM_SQL = """
+SELECT location, duration_in_days, count(*) AS runs,
+       count(*) FILTER (WHERE number_of_tropical_days >= 1) AS with_tropical
+FROM ({runs}) GROUP BY 1, 2
+"""
+
+THRESHOLD_SENSITIVITY_GRID_SQL = f"""
+WITH grid AS (
+  SELECT CAST(t AS DOUBLE) AS threshold, CAST(m AS INT) AS min_days
+  FROM range(23, 28) r(t), range(3, 8) s(m)
+), w AS (
+  SELECT g.threshold, d.location, d.date, d.tx,
+         d.date - CAST(row_number() OVER (PARTITION BY g.threshold, d.location ORDER BY d.date) AS INT) AS anchor
+  FROM (SELECT DISTINCT threshold FROM grid) g JOIN ({_DAILY}) d ON d.tx > g.threshold
+), r AS (
+  SELECT threshold, location, count(*) AS dur, count(*) FILTER (WHERE tx > 30) AS trop
+  FROM w GROUP BY threshold, location, anchor
+)
+SELECT g.threshold, g.min_days, count(r.dur) AS heatwaves,
+       CAST(coalesce(sum(r.dur), 0) AS BIGINT) AS heatwave_days,
+       count(DISTINCT CASE WHEN r.dur IS NOT NULL THEN coalesce(r.location, '<null>') END) AS stations
+FROM grid g LEFT JOIN r ON r.threshold = g.threshold AND r.dur >= g.min_days AND r.trop >= 3
+GROUP BY 1, 2
+"""
+
+PERCENTILE_THRESHOLD_HEATWAVES_SQL = f"""
+WITH v AS ({_VALID_DAYS}),
+ranked AS (
+  SELECT location, tx, row_number() OVER (PARTITION BY location ORDER BY tx) AS rn,
+         count(*) OVER (PARTITION BY location) AS n
+  FROM v
+), th AS (SELECT location, tx AS threshold FROM ranked WHERE n >= 30 AND rn = (9 * n + 9) // 10),
+w AS (
+  SELECT d.location, th.threshold, d.date, d.tx,
+         d.date - CAST(row_number() OVER (PARTITION BY d.location ORDER BY d.date) AS INT) AS anchor
+  FROM ({_DAILY}) d JOIN th ON d.location = th.location WHERE d.tx > th.threshold
+)
+SELECT location, threshold, min(date) AS from_date, max(date) AS to_date, count(*) AS duration_in_days,
+       max(tx) AS max_temperature
+FROM w GROUP BY location, threshold, anchor HAVING count(*) >= 3
+"""
+
+GAP_FILLED_DAILY_MAX_SQL = f"""
+WITH v AS ({_VALID_DAYS}),
+n AS (SELECT *, lead(date) OVER w AS d2, lead(tx) OVER w AS v2 FROM v
+      WINDOW w AS (PARTITION BY location ORDER BY date))
+SELECT location, date, tx AS max_temperature, false AS filled FROM v
+UNION ALL
+SELECT location, CAST(date + CAST(k AS INT) AS DATE) AS date,
+       tx + (v2 - tx) * k / date_diff('day', date, d2) AS max_temperature, true AS filled
+FROM n, range(1, 3) r(k)
+WHERE date_diff('day', date, d2) BETWEEN 2 AND 3 AND k < date_diff('day', date, d2)
+"""
+
+DAILY_ANOMALIES_SQL = f"""
+SELECT location, date, tx AS max_temperature, normal, tx - normal AS anomaly, years FROM (
+  SELECT *, avg(tx) OVER w AS normal, count(*) OVER w AS years FROM ({_VALID_DAYS})
+  WINDOW w AS (PARTITION BY location, month(date), day(date))
+)
+"""
+
+WARMING_TREND_SQL = f"""
+WITH y AS (
+  SELECT location, CAST(year(date) AS INT) AS year, avg(tx) AS mean
+  FROM ({_VALID_DAYS}) GROUP BY 1, 2 HAVING count(*) >= 30
+)
+SELECT location, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       regr_slope(mean, year) AS slope
+FROM y GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LONGEST_WARM_SPELL_SQL = """
+SELECT location, from_date, to_date, duration_in_days, number_of_tropical_days, max_temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY location ORDER BY duration_in_days DESC, from_date) AS r
+  FROM ({runs}) WHERE from_date IS NOT NULL
+) WHERE r = 1
+"""

@@ -287,3 +287,22 @@ WITH t AS (
 SELECT location, dtg, tx, prev_dtg, prev_tx, tx - prev_tx AS jump FROM p
 WHERE prev_dtg IS NOT NULL AND dtg - prev_dtg <= INTERVAL 1 HOUR AND abs(tx - prev_tx) > 8.0
 """
+
+DUPLICATE_READING_KEYS_SQL = """
+SELECT LOCATION AS location, DTG AS dtg, count(*) AS rows, count(DISTINCT TX_DRYB_10) AS distinct_tx,
+       count(DISTINCT (DTG, LOCATION, NAME, LATITUDE, LONGITUDE, ALTITUDE, U_BOOL_10, T_DRYB_10,
+             TN_10CM_PAST_6H_10, T_DEWP_10, T_DEWP_SEA_10, T_DRYB_SEA_10, TN_DRYB_10, T_WETB_10,
+             TX_DRYB_10, U_10, U_SEA_10)) = 1 AS identical
+FROM observations WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DEDUP_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM observations"
+
+IMPLAUSIBLE_READINGS_SQL = """
+SELECT DTG, LOCATION, 'min_above_max' AS "check", TN_DRYB_10 AS value FROM observations
+  WHERE TN_DRYB_10 > TX_DRYB_10
+UNION ALL SELECT DTG, LOCATION, 'dew_above_air', T_DEWP_10 FROM observations WHERE T_DEWP_10 > T_DRYB_10
+UNION ALL SELECT DTG, LOCATION, 'humidity_range', U_10 FROM observations WHERE U_10 < 0 OR U_10 > 100
+UNION ALL SELECT DTG, LOCATION, 'temperature_range', TX_DRYB_10 FROM observations
+  WHERE isnan(TX_DRYB_10) OR TX_DRYB_10 < -60 OR TX_DRYB_10 > 60
+"""

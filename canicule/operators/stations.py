@@ -327,3 +327,43 @@ def concurrent_heatwave_pairs(pairs: DataFrame, heatwaves: DataFrame) -> DataFra
             "distance_km",
         )
     )
+
+
+# Registry and neighbour queries as SQL over an ``observations`` view (all pairs:
+# only for checking results on small tables).
+STATION_REGISTRY_SQL = """
+WITH obs AS (SELECT * FROM observations WHERE LOCATION IS NOT NULL AND LOCATION <> ''),
+names AS (
+  SELECT LOCATION, nfc_normalize(NAME) AS name, count(*) AS n FROM obs WHERE NAME IS NOT NULL GROUP BY 1, 2
+), name AS (
+  SELECT LOCATION, arg_max(name, (n, -rank)) AS name FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY LOCATION ORDER BY name) AS rank FROM names) GROUP BY 1
+), lat AS (SELECT LOCATION, arg_max(v, (n, -v)) AS latitude FROM (
+    SELECT LOCATION, LATITUDE AS v, count(*) AS n FROM obs WHERE LATITUDE IS NOT NULL GROUP BY 1, 2) GROUP BY 1
+), lon AS (SELECT LOCATION, arg_max(v, (n, -v)) AS longitude FROM (
+    SELECT LOCATION, LONGITUDE AS v, count(*) AS n FROM obs WHERE LONGITUDE IS NOT NULL GROUP BY 1, 2) GROUP BY 1
+), alt AS (SELECT LOCATION, arg_max(v, (n, -v)) AS altitude FROM (
+    SELECT LOCATION, ALTITUDE AS v, count(*) AS n FROM obs WHERE ALTITUDE IS NOT NULL GROUP BY 1, 2) GROUP BY 1
+), base AS (
+  SELECT LOCATION, count(*) AS readings, min(DTG) AS first_reading, max(DTG) AS last_reading,
+         count(DISTINCT NAME) AS name_variants FROM obs GROUP BY 1
+)
+SELECT base.LOCATION AS location, name.name, lat.latitude, lon.longitude, alt.altitude, readings,
+       first_reading, last_reading, name_variants
+FROM base LEFT JOIN name USING (LOCATION) LEFT JOIN lat USING (LOCATION)
+  LEFT JOIN lon USING (LOCATION) LEFT JOIN alt USING (LOCATION)
+"""
+
+NEAREST_STATION_SQL = """
+WITH s AS (SELECT location, latitude, longitude FROM ({registry})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (
+  SELECT a.location, b.location AS nearest,
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_km
+  FROM s a JOIN s b ON a.location <> b.location
+)
+SELECT location, arg_min(nearest, (distance_km, nearest)) AS nearest, min(distance_km) AS distance_km
+FROM p GROUP BY 1
+"""
