@@ -135,7 +135,7 @@ def merge_observations(target: DataFrame, source: DataFrame) -> DataFrame:
         .select("row.*")
     )
     kept = target.select(*OBSERVATION_COLUMNS).join(winners.select(*keys), keys, "left_anti")
-    return kept.unionByName(winners)
+    return kept.select(*OBSERVATION_COLUMNS).unionByName(winners.select(*OBSERVATION_COLUMNS))
 
 
 def upsert_text_into_observations(
