@@ -83,3 +83,33 @@ def is_malformed(cell: Column, dtype: T.DataType, value: Column | None = None) -
     if value is None:
         value = parse_cell(cell, dtype)
     return (cell != F.lit("")) & value.isNull()
+
+
+def is_readable(cell: Column, dtype: T.DataType) -> Column:
+    """True for an empty cell or one that reads as ``dtype`` (strings always read)."""
+    if isinstance(dtype, T.StringType):
+        return F.lit(True)
+    if isinstance(dtype, T.DoubleType):
+        return (cell == F.lit("")) | cell.rlike(_NUMBER)
+    return (cell == F.lit("")) | parse_cell(cell, dtype).isNotNull()
+
+
+def cast_cell(cell: Column, dtype: T.DataType) -> Column:
+    """The value of a cell already known to be readable: a plain cast, no pattern check.
+
+    Null for an empty cell.  On a cell that :func:`is_readable` rejects the
+    result is meaningless; callers keep such lines out.
+    """
+    if isinstance(dtype, T.StringType):
+        return cell
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return F.coalesce(
+            cell.try_cast(T.TimestampNTZType()),
+            F.regexp_replace(cell, r"\s+", " ").try_cast(T.TimestampNTZType()),
+        )
+    if isinstance(dtype, T.DoubleType):
+        return F.when(
+            cell != F.lit(""),
+            F.coalesce(cell.try_cast(T.DoubleType()), F.lit(float("nan"))),
+        )
+    raise TypeError(f"no text reader for {dtype.simpleString()}")

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canicule.functions.cells import is_malformed, parse_cell, strip_ws
+from canicule.functions.cells import cast_cell, is_malformed, is_readable, strip_ws
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_FIELDS
 
 # A header line: '#', optional white space, 'DTG', later 'LOCATION'; case matters.
@@ -197,7 +197,8 @@ def parse_lines(
         F.coalesce(layout_is_usable(offsets), F.lit(False)).alias("_usable"),
         *[c.alias(name) for c, name in zip(cells, cell_cols)],
     )
-    typed = cut.select(
+    ok_cols = [f"_ok{j}" for j in range(N_FIELDS)]
+    checked = cut.select(
         *keys,
         "line_number",
         "line",
@@ -205,24 +206,31 @@ def parse_lines(
         "_usable",
         *cell_cols,
         *[
-            F.when(F.col("_usable"), parse_cell(F.col(name), dtype)).alias(field)
-            for name, (field, dtype) in zip(cell_cols, OBSERVATION_FIELDS)
+            is_readable(F.col(name), dtype).alias(ok)
+            for name, ok, (_, dtype) in zip(cell_cols, ok_cols, OBSERVATION_FIELDS)
         ],
     )
     bad = [
-        F.when(
-            is_malformed(F.col(name), dtype, F.col(field)),
-            F.concat(F.lit(f"{field}="), F.col(name)),
-        )
-        for name, (field, dtype) in zip(cell_cols, OBSERVATION_FIELDS)
+        F.when(~F.col(ok), F.concat(F.lit(f"{field}="), F.col(name)))
+        for name, ok, (field, _) in zip(cell_cols, ok_cols, OBSERVATION_FIELDS)
     ]
+    all_ok = F.lit(True)
+    for ok in ok_cols:
+        all_ok = all_ok & F.col(ok)
     reason = F.concat_ws("; ", *bad)
     status = (
         F.when(~F.col("_has_header"), F.lit("no_header"))
         .when(~F.col("_usable"), F.lit("bad_layout"))
-        .when(reason != F.lit(""), F.lit("malformed"))
+        .when(~all_ok, F.lit("malformed"))
         .otherwise(F.lit("ok"))
     )
+    typed = checked.select(
+        "*",
+        *[
+            F.when(F.col("_usable"), cast_cell(F.col(name), dtype)).alias(field)
+            for name, (field, dtype) in zip(cell_cols, OBSERVATION_FIELDS)
+        ],
+    )
     return typed.select(
         *keys,
         "line_number",
