@@ -427,9 +427,13 @@ def approx_quantiles(
     )
 
 
-def station_heatwave_summary(observations: DataFrame, heatwaves: DataFrame) -> DataFrame:
-    """Every station code (null and empty included) with its heatwave totals, 0 if none."""
-    stations = observations.select(F.col("LOCATION").alias("location")).distinct()
+def station_heatwave_summary(daily: DataFrame, heatwaves: DataFrame) -> DataFrame:
+    """Every station code (null and empty included) with its heatwave totals, 0 if none.
+
+    The station list comes from the daily series, which holds every station
+    code that has any reading, so the readings are scanned once.
+    """
+    stations = daily.select("location").distinct()
     totals = heatwaves.groupBy("location").agg(
         F.count(F.lit(1)).alias("heatwaves"),
         F.sum("duration_in_days").alias("heatwave_days"),

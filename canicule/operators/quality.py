@@ -167,9 +167,10 @@ def reading_spikes(
     Readings are first reduced to one value per station and time (the largest).
     The predecessor of a reading is found with a window per station *and day*,
     so even a station with a large share of all readings is spread over one
-    window partition per day; the first reading of a day takes its predecessor
-    from the last reading of the previous calendar day (an older one is more
-    than an hour away by construction).
+    window partition per day.  Readings from the last ``max_gap_seconds`` of a
+    day are also placed, as carried rows, in the next day's partition: a
+    predecessor further back is more than ``max_gap_seconds`` away and never
+    makes a spike.  One scan, no self-join.
     """
     tx = F.col("TX_DRYB_10")
     per_time = (
@@ -177,35 +178,29 @@ def reading_spikes(
         .where(tx.isNotNull() & ~F.isnan(tx))
         .groupBy(F.col("LOCATION").alias("location"), F.col("DTG").alias("dtg"))
         .agg(F.max(tx).alias("tx"))
-        .withColumn("_day", F.to_date("dtg"))
     )
-    day = Window.partitionBy("location", "_day").orderBy("dtg")
-    within = per_time.withColumn("prev_dtg", F.lag("dtg").over(day)).withColumn(
-        "prev_tx", F.lag("tx").over(day)
+    day = F.to_date("dtg")
+    late = F.col("dtg") >= F.to_timestamp_ntz(F.date_add(day, 1)) - F.make_dt_interval(
+        secs=F.lit(max_gap_seconds)
     )
-    last_of_day = per_time.groupBy("location", "_day").agg(
-        F.max_by(F.struct("dtg", "tx"), "dtg").alias("_last")
-    )
-    carried = last_of_day.select(
+    own = F.struct(day.alias("d"), F.lit(False).alias("carried"))
+    carry = F.struct(F.date_add(day, 1).alias("d"), F.lit(True).alias("carried"))
+    slots = F.when(late, F.array(own, carry)).otherwise(F.array(own))
+    placed = per_time.select("location", "dtg", "tx", F.explode(slots).alias("_slot")).select(
         "location",
-        F.date_add("_day", 1).alias("_day"),
-        F.col("_last.dtg").alias("_carry_dtg"),
-        F.col("_last.tx").alias("_carry_tx"),
+        "dtg",
+        "tx",
+        F.col("_slot.d").alias("_day"),
+        F.col("_slot.carried").alias("_carried"),
     )
-    firsts = within.where(F.col("prev_dtg").isNull()).join(carried, ["location", "_day"], "left")
-    linked = within.where(F.col("prev_dtg").isNotNull()).unionByName(
-        firsts.select(
-            "location",
-            "dtg",
-            "tx",
-            "_day",
-            F.col("_carry_dtg").alias("prev_dtg"),
-            F.col("_carry_tx").alias("prev_tx"),
-        )
+    w = Window.partitionBy("location", "_day").orderBy("dtg")
+    linked = placed.withColumn("prev_dtg", F.lag("dtg").over(w)).withColumn(
+        "prev_tx", F.lag("tx").over(w)
     )
     window_start = F.col("dtg") - F.make_dt_interval(secs=F.lit(max_gap_seconds))
     return linked.where(
-        F.col("prev_dtg").isNotNull()
+        ~F.col("_carried")
+        & F.col("prev_dtg").isNotNull()
         & (F.col("prev_dtg") >= window_start)
         & (F.abs(F.col("tx") - F.col("prev_tx")) > min_jump)
     ).select(

@@ -18,6 +18,7 @@ from canicule.operators import stations as S
 from canicule.operators.daily import daily_max as daily_from
 from canicule.operators.daily import valid_days
 from canicule.schema import DEFAULT_CRITERIA
+from canicule.sources.storage import stored
 from canicule.sources.tables import read_observations, read_wave_requests
 
 # Distance within which two stations count as neighbours, in km.
@@ -28,6 +29,11 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_from(read_observations(spark, data_dir))
 
 
+def _stored_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series computed once and stored, for plans that read it repeatedly."""
+    return stored(_daily(spark, data_dir))
+
+
 def _heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.heatwaves(_daily(spark, data_dir), DEFAULT_CRITERIA)
 
@@ -52,7 +58,7 @@ def longest_warm_spell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hottest_days_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest station-days, ties kept."""
-    return C.hottest_days(_daily(spark, data_dir), 10)
+    return C.hottest_days(_stored_daily(spark, data_dir), 10)
 
 
 def station_year_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,7 @@ def rolling_7day_mean_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_threshold_heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs above each station's own 90th-percentile daily maximum."""
-    return C.percentile_threshold_heatwaves(_daily(spark, data_dir))
+    return C.percentile_threshold_heatwaves(_stored_daily(spark, data_dir))
 
 
 def threshold_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,13 +241,13 @@ def concurrent_heatwave_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_heatwave_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per station summing up its heatwaves."""
-    obs = read_observations(spark, data_dir)
-    return C.station_heatwave_summary(obs, C.heatwaves(daily_from(obs), DEFAULT_CRITERIA))
+    daily = _stored_daily(spark, data_dir)
+    return C.station_heatwave_summary(daily, C.heatwaves(daily, DEFAULT_CRITERIA))
 
 
 def batch_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heatwave request answered in one batch."""
-    return RQ.batch_heatwaves(_daily(spark, data_dir), read_wave_requests(spark, data_dir))
+    return RQ.batch_heatwaves(_stored_daily(spark, data_dir), read_wave_requests(spark, data_dir))
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,15 +259,15 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_next_day_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day maximum forecast from the last week, trained on years before 2024."""
-    return L.next_day_max_forecast(_daily(spark, data_dir))
+    return L.next_day_max_forecast(_stored_daily(spark, data_dir))
 
 
 def learned_heatwave_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a heatwave starts within three days, trained on years before 2024."""
-    daily = _daily(spark, data_dir)
+    daily = _stored_daily(spark, data_dir)
     return L.heatwave_onset_scores(daily, C.heatwaves(daily, DEFAULT_CRITERIA))
 
 
 def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into climate types by k-means on monthly profiles."""
-    return L.station_clusters(_daily(spark, data_dir))
+    return L.station_clusters(_stored_daily(spark, data_dir))

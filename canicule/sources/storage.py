@@ -49,3 +49,20 @@ def write_parquet(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back from there.
+
+    Used where a plan reads the same intermediate result more than once (a
+    daily series feeding both a cut and a filter, say): the result is computed
+    once and its lineage is cut, so a lost executor costs a re-read, not a
+    recomputation.  Without a checkpoint folder the DataFrame is returned as is.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
