@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from canicule.functions.geo import EARTH_RADIUS_KM, haversine_km
 from canicule.functions.shipping import ship_by_value
+from canicule.sources.storage import stored
 
 ship_by_value(__name__)
 
@@ -156,33 +157,37 @@ def _lon_width_deg(max_abs_lat: float, radius_km: float) -> float:
     return min(360.0, math.degrees(2 * math.asin(s / c)))
 
 
-def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Station pairs (a < b by code) at most ``radius_km`` apart, with the distance.
+def _cells(stations: DataFrame, radius_km: float, max_lat: float) -> tuple[DataFrame, int]:
+    """Stations with grid cell indices ``_i`` (latitude) and ``_j`` (longitude).
 
-    Latitude bands are wider than ``radius_km`` and longitude cells wider than
-    the widest longitude span such a distance can cover at the stations' most
-    poleward latitude, so each pair lies in the same or adjacent cells.  Each
-    station is joined with the stations of its 3 x 3 block of cells.
+    Cells are sized so that every point within ``radius_km`` of a station lies
+    in the station's cell or one of the eight around it.
     """
-    lat_cell = math.degrees(radius_km / EARTH_RADIUS_KM) * 1.0001
-    max_lat = stations.agg(F.max(F.abs("latitude"))).first()[0]
-    if max_lat is None:
-        return stations.sparkSession.createDataFrame(
-            [], "location_a string, location_b string, distance_km double"
-        )
-    lon_cell = _lon_width_deg(float(max_lat) + lat_cell, radius_km)
+    lat_cell = min(180.0, math.degrees(radius_km / EARTH_RADIUS_KM) * 1.0001)
+    lon_cell = _lon_width_deg(max_lat + lat_cell, radius_km)
     n_lon = max(1, int(math.floor(360.0 / lon_cell)))
     lon_cell = 360.0 / n_lon
-    cells = stations.select(
-        "location",
-        "latitude",
-        "longitude",
-        F.floor(F.col("latitude") / lat_cell).alias("_i"),
-        F.pmod(F.floor((F.col("longitude") + 180.0) / lon_cell), F.lit(n_lon)).alias("_j"),
+    return (
+        stations.withColumn("_i", F.floor(F.col("latitude") / lat_cell)).withColumn(
+            "_j", F.pmod(F.floor((F.col("longitude") + 180.0) / lon_cell), F.lit(n_lon))
+        ),
+        n_lon,
     )
+
+
+def _block_pairs(
+    probes: DataFrame, candidates: DataFrame, radius_km: float, max_lat: float
+) -> DataFrame:
+    """Every (probe, candidate) pair of different stations in neighbouring cells.
+
+    Returns ``location_a`` (probe), ``location_b`` (candidate) and
+    ``distance_km``; all pairs within ``radius_km`` are among them.
+    """
+    probe_cells, n_lon = _cells(probes, radius_km, max_lat)
+    build, _ = _cells(candidates, radius_km, max_lat)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     probe = (
-        cells.withColumn("_di", F.explode(offsets))
+        probe_cells.withColumn("_di", F.explode(offsets))
         .withColumn("_dj", F.explode(offsets))
         .select(
             F.col("location").alias("location_a"),
@@ -193,7 +198,7 @@ def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
         )
         .dropDuplicates(["location_a", "_i", "_j"])
     )
-    build = cells.select(
+    build = build.select(
         F.col("location").alias("location_b"),
         F.col("latitude").alias("_lat_b"),
         F.col("longitude").alias("_lon_b"),
@@ -203,47 +208,121 @@ def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
     dist = haversine_km(F.col("_lat_a"), F.col("_lon_a"), F.col("_lat_b"), F.col("_lon_b"))
     return (
         probe.join(build, ["_i", "_j"])
-        .where(F.col("location_a") < F.col("location_b"))
+        .where(F.col("location_a") != F.col("location_b"))
         .select("location_a", "location_b", dist.alias("distance_km"))
+    )
+
+
+def _max_abs_lat(stations: DataFrame) -> float | None:
+    value = stations.agg(F.max(F.abs("latitude"))).first()[0]
+    return None if value is None else float(value)
+
+
+def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Station pairs (a < b by code) at most ``radius_km`` apart, with the distance.
+
+    Latitude bands are wider than ``radius_km`` and longitude cells wider than
+    the widest longitude span such a distance can cover at the stations' most
+    poleward latitude, so each pair lies in the same or adjacent cells.  Each
+    station is joined with the stations of its 3 x 3 block of cells.
+    """
+    max_lat = _max_abs_lat(stations)
+    if max_lat is None:
+        return stations.sparkSession.createDataFrame(
+            [], "location_a string, location_b string, distance_km double"
+        )
+    return (
+        _block_pairs(stations, stations, radius_km, max_lat)
+        .where(F.col("location_a") < F.col("location_b"))
         .where(F.col("distance_km") <= radius_km)
     )
 
 
-def nearest_station(stations: DataFrame, start_radius_km: float = 50.0) -> DataFrame:
+def _start_radius(
+    positions: DataFrame, max_lat: float, base_km: float, max_per_cell: int, levels: int = 24
+) -> float:
+    """The largest radius ``base_km / 2**k`` whose grid holds at most ``max_per_cell``
+    positions in any cell; all levels are counted in one job."""
+    radii = [base_km / 2**k for k in range(levels)]
+    per_level = None
+    for k, r in enumerate(radii):
+        cells, _ = _cells(positions, r, max_lat)
+        counts = (
+            cells.groupBy("_i", "_j")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.max("n").alias("n"))
+            .withColumn("k", F.lit(k))
+        )
+        per_level = counts if per_level is None else per_level.unionByName(counts)
+    fits = [row.k for row in per_level.where(F.col("n") <= max_per_cell).collect()]
+    return radii[min(fits)] if fits else radii[-1]
+
+
+def nearest_station(
+    stations: DataFrame, start_radius_km: float = 50.0, max_per_cell: int = 256
+) -> DataFrame:
     """Every station's nearest other station (ties to the smallest code).
 
-    Search radii double until every station has found a neighbour within the
-    radius searched; a neighbour found within radius r is the true nearest,
-    since every station within r was a candidate.  Each round only handles the
-    stations still unresolved.
+    Stations sharing exact coordinates are answered by aggregates: the nearest
+    is the smallest other code of the group, at distance 0.  The other
+    stations search a grid whose first radius is chosen so that no cell holds
+    more than ``max_per_cell`` distinct positions; for each still unresolved
+    station the radius then doubles.  A neighbour found within radius r is the
+    true nearest, since every position within r was a candidate, and each
+    position is represented by its smallest code, which is the one a tie picks.
+    No step compares all pairs of a group.
     """
     spark = stations.sparkSession
-    total = stations.count()
-    if total < 2:
+    if stations.count() < 2:
         return spark.createDataFrame([], "location string, nearest string, distance_km double")
-    found = None
-    pending = stations
-    radius = start_radius_km
-    while True:
-        pairs = pairs_within(stations, radius)
-        both = pairs.select(
-            F.col("location_a").alias("location"), F.col("location_b").alias("nearest"), "distance_km"
-        ).unionByName(
-            pairs.select(
-                F.col("location_b").alias("location"), F.col("location_a").alias("nearest"), "distance_km"
-            )
+    coords = ["latitude", "longitude"]
+    groups = stored(
+        stations.groupBy(*coords).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("location").alias("_first")
+        )
+    )
+    shared = stations.join(groups.where(F.col("_n") >= 2), coords)
+    second = (
+        shared.where(F.col("location") > F.col("_first"))
+        .groupBy(*coords)
+        .agg(F.min("location").alias("_second"))
+    )
+    colocated = shared.join(second, coords).select(
+        "location",
+        F.when(F.col("location") == F.col("_first"), F.col("_second"))
+        .otherwise(F.col("_first"))
+        .alias("nearest"),
+        F.lit(0.0).alias("distance_km"),
+    )
+    positions = groups.select(F.col("_first").alias("location"), *coords)
+    pending = stored(
+        stations.join(groups.where(F.col("_n") == 1).select(*coords), coords, "left_semi")
+    )
+    max_lat = _max_abs_lat(positions)
+    radius = _start_radius(positions, max_lat, start_radius_km, max_per_cell)
+    found = [colocated]
+    while pending.count() > 0:
+        pairs = _block_pairs(pending, positions, radius, max_lat).where(
+            F.col("distance_km") <= radius
         )
-        best = (
-            both.join(pending.select("location"), "location", "left_semi")
-            .groupBy("location")
-            .agg(F.min(F.struct("distance_km", "nearest")).alias("b"))
-            .select("location", F.col("b.nearest").alias("nearest"), F.col("b.distance_km").alias("distance_km"))
+        best = stored(
+            pairs.groupBy(F.col("location_a").alias("location"))
+            .agg(F.min(F.struct("distance_km", "location_b")).alias("b"))
+            .select(
+                "location",
+                F.col("b.location_b").alias("nearest"),
+                F.col("b.distance_km").alias("distance_km"),
+            )
         )
-        found = best if found is None else found.unionByName(best)
-        pending = pending.join(best.select("location"), "location", "left_anti")
-        if pending.count() == 0 or radius >= math.pi * EARTH_RADIUS_KM:
-            return found
-        radius *= 4.0
+        found.append(best)
+        pending = stored(pending.join(best.select("location"), "location", "left_anti"))
+        if radius >= math.pi * EARTH_RADIUS_KM:
+            break
+        radius *= 2.0
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def pair_correlation(

@@ -148,3 +148,23 @@ def test_approx_distinct_stations_within_five_percent(spark, sf001):
     for key, (readings, stations) in got.items():
         assert readings == rows[key]
         assert abs(stations - len(exact[key])) <= 0.05 * len(exact[key])
+
+
+def test_nearest_station_on_hard_layouts(spark):
+    import random
+
+    from canicule.operators.stations import nearest_station
+
+    rng = random.Random(11)
+    points = [(f"S{i:03d}", 52.0 + rng.uniform(0, 0.001), 5.0 + rng.uniform(0, 0.001)) for i in range(300)]
+    points += [("T001", 40.0, 10.0), ("T000", 40.0, 10.0), ("T002", 40.0, 10.0)]
+    points += [("U001", 0.0, 179.999), ("U002", 0.0, -179.999)]
+    points += [("V001", -33.0, 151.0), ("V002", -33.0, 151.1), ("V000", -33.0, 150.9)]
+    points += [("FAR", -80.0, -60.0)]
+    stations = spark.createDataFrame(points, "location string, latitude double, longitude double")
+    got = {r.location: (r.nearest, round(r.distance_km, 6)) for r in nearest_station(stations, max_per_cell=16).collect()}
+    want = {}
+    for a, la, lo in points:
+        best = min((haversine((la, lo), (lb, lob)), b) for b, lb, lob in points if b != a)
+        want[a] = (best[1], round(best[0], 6))
+    assert got == want
