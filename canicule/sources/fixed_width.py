@@ -231,7 +231,7 @@ def parse_lines(
             for name, (field, dtype) in zip(cell_cols, OBSERVATION_FIELDS)
         ],
     )
-    return typed.select(
+    parsed = typed.select(
         *keys,
         "line_number",
         "line",
@@ -242,6 +242,11 @@ def parse_lines(
         .alias("reason"),
         *OBSERVATION_COLUMNS,
     )
+    # Callers filter on ``status``.  Catalyst would push such a filter below this
+    # projection and cut every cell twice (once for the filter, once for the
+    # output); passing each row through a one-element generator keeps the
+    # computed row whole, so the filter sits on top of it.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def accepted(parsed: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
