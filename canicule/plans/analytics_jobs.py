@@ -214,7 +214,7 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations with coordinates, stored once so repeated searches do not rescan."""
-    return S.located(station_registry(spark, data_dir)).checkpoint()
+    return stored(S.located(station_registry(spark, data_dir)))
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

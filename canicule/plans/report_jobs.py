@@ -12,7 +12,7 @@ from canicule.sources.reports import (
     write_json_report,
     write_partitioned_by_year,
 )
-from canicule.sources.storage import work_dir
+from canicule.sources.storage import job_dir
 
 
 def json_report(
@@ -25,7 +25,7 @@ def json_report(
 
     Returns the written files read back as one ``value`` string per heatwave.
     """
-    out_dir = out_dir or work_dir(spark, "json_report")
+    out_dir = out_dir or job_dir(spark, "json_report", data_dir)
     report = heatwaves(spark, data_dir, criteria)
     write_json_report(report, out_dir)
     return spark.read.text(out_dir)
@@ -45,7 +45,7 @@ def report_roundtrip(
     criteria: HeatwaveCriteria = DEFAULT_CRITERIA,
 ) -> DataFrame:
     """Write the report as JSON Lines and read it back with the report schema."""
-    out_dir = out_dir or work_dir(spark, "report_roundtrip")
+    out_dir = out_dir or job_dir(spark, "report_roundtrip", data_dir)
     report = heatwaves(spark, data_dir, criteria)
     write_json_report(report, out_dir)
     return read_json_report(spark, out_dir, report.columns)
@@ -58,5 +58,5 @@ def partitioned_report_write(
     criteria: HeatwaveCriteria = DEFAULT_CRITERIA,
 ) -> DataFrame:
     """Write the report partitioned by year, replacing only the years written."""
-    out_dir = out_dir or work_dir(spark, "partitioned_report_write")
+    out_dir = out_dir or job_dir(spark, "partitioned_report_write", data_dir)
     return write_partitioned_by_year(heatwaves(spark, data_dir, criteria), out_dir)

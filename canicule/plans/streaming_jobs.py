@@ -8,25 +8,18 @@ its checkpoint and returns the same final result.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from canicule.sources.storage import work_dir
+from canicule.sources.storage import job_dir
 from canicule.streaming import readings as ST
 
 # The files of the observation table inside the data folder.
 OBSERVATION_FILES = "observations.parquet"
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The work folder of ``job`` reading from ``data_dir``."""
-    return work_dir(spark, job, re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_"))
-
-
 def streaming_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily maxima maintained from a stream of readings, late ones included."""
-    base = job_folder(spark, "streaming_daily_max", data_dir)
+    base = job_dir(spark, "streaming_daily_max", data_dir)
     return ST.streaming_daily_max(
         spark, data_dir, f"{base}/store", f"{base}/checkpoint", files=OBSERVATION_FILES
     )
@@ -34,7 +27,7 @@ def streaming_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatwaves kept current from a stream of readings."""
-    base = job_folder(spark, "streaming_heatwaves", data_dir)
+    base = job_dir(spark, "streaming_heatwaves", data_dir)
     return ST.streaming_heatwaves(
         spark, data_dir, f"{base}/store", f"{base}/checkpoint", files=OBSERVATION_FILES
     )
@@ -42,7 +35,7 @@ def streaming_heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_warm_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm runs kept current from a stream of readings."""
-    base = job_folder(spark, "streaming_warm_runs", data_dir)
+    base = job_dir(spark, "streaming_warm_runs", data_dir)
     return ST.streaming_warm_runs(
         spark, data_dir, f"{base}/store", f"{base}/checkpoint", files=OBSERVATION_FILES
     )
@@ -50,7 +43,7 @@ def streaming_warm_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading stored once from a stream with late copies."""
-    base = job_folder(spark, "streaming_dedup_readings", data_dir)
+    base = job_dir(spark, "streaming_dedup_readings", data_dir)
     return ST.streaming_dedup(
         spark, data_dir, f"{base}/table", f"{base}/checkpoint", files=OBSERVATION_FILES
     )

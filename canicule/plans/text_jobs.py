@@ -16,7 +16,7 @@ from canicule.operators.heatwaves import detect_heatwaves
 from canicule.schema import DEFAULT_CRITERIA, OBSERVATION_COLUMNS, HeatwaveCriteria
 from canicule.sources import fixed_width as FW
 from canicule.sources import text as TX
-from canicule.sources.storage import work_dir, write_parquet
+from canicule.sources.storage import job_dir, write_parquet
 from canicule.sources.tables import read_obs_lines, read_observations
 
 
@@ -100,7 +100,7 @@ def ingest_text_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load text lines into a typed observation table, quarantining bad lines."""
-    out_dir = out_dir or work_dir(spark, "ingest_text_files")
+    out_dir = out_dir or job_dir(spark, "ingest_text_files", data_dir)
     return load_parsed(parsed_lines(spark, data_dir), out_dir)
 
 
@@ -111,7 +111,7 @@ def text_files_to_report(
     criteria: HeatwaveCriteria = DEFAULT_CRITERIA,
 ) -> DataFrame:
     """From raw text to the all-station heatwave report, written as a table."""
-    out_dir = out_dir or work_dir(spark, "text_files_to_report")
+    out_dir = out_dir or job_dir(spark, "text_files_to_report", data_dir)
     observations = load_parsed(parsed_lines(spark, data_dir), out_dir)
     return write_parquet(detect_heatwaves(observations, criteria), f"{out_dir}/report")
 
@@ -148,7 +148,7 @@ def upsert_text_into_observations(
     starts from the stored rows, and the merged table is written to
     ``<out_dir>/observations``.
     """
-    out_dir = out_dir or work_dir(spark, "upsert_text_into_observations")
+    out_dir = out_dir or job_dir(spark, "upsert_text_into_observations", data_dir)
     parsed = parsed_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_parquet(FW.quarantined(parsed), f"{out_dir}/quarantine")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from canicule.functions.cells import cast_cell, is_malformed, is_readable, strip_ws
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_FIELDS
+from canicule.sources.storage import stored
 
 # A header line: '#', optional white space, 'DTG', later 'LOCATION'; case matters.
 HEADER_PATTERN = r"(?sU)^#\s*DTG.*LOCATION"
@@ -142,7 +143,7 @@ def attach_layouts(
     and even one huge file spreads over all tasks; beyond that the join is a
     shuffle join on the file key, where adaptive execution splits skewed files.
     """
-    layouts = layouts.checkpoint()
+    layouts = stored(layouts)
     if layouts.count() <= broadcast_limit:
         layouts = F.broadcast(layouts)
     return data.join(layouts, list(keys), "left")

@@ -10,18 +10,29 @@ the re-read of files.
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session that names none gets a fresh temporary folder; a
+    cluster session must name one on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder on shared storage for job output"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on shared storage for job output"
+            )
+        root = tempfile.mkdtemp(prefix="canicule-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -30,6 +41,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "canicule", *parts])
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` reading from ``source``: one per job and source, so
+    runs over different inputs never mix their output."""
+    return work_dir(spark, job, re.sub(r"[^A-Za-z0-9]+", "_", source).strip("_"))
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -57,12 +74,7 @@ def stored(df: DataFrame) -> DataFrame:
     Used where a plan reads the same intermediate result more than once (a
     daily series feeding both a cut and a filter, say): the result is computed
     once and its lineage is cut, so a lost executor costs a re-read, not a
-    recomputation.  Without a checkpoint folder the DataFrame is returned as is.
+    recomputation.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
