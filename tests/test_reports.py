@@ -39,8 +39,10 @@ def test_one_station_json_matches_the_documented_object(spark):
 
 
 def test_json_omits_nulls_and_writes_nan(spark):
-    values = {json.loads(r.value, parse_constant=lambda c: c)["location"]: r.value for r in to_json_lines(_report(spark)).collect()}
-    assert '"max_temperature":"NaN"' in values["b"] or '"max_temperature":NaN' in values["b"]
+    lines = [r.value for r in to_json_lines(_report(spark)).collect()]
+    values = {json.loads(v)["location"]: v for v in lines}
+    assert values["b"].endswith('"max_temperature":NaN}')
+    assert math.isnan(json.loads(values["b"])["max_temperature"])
     assert "from_date" not in values["d"] and "to_date" not in values["d"]
 
 
