@@ -104,3 +104,46 @@ def detect_heatwaves(
     if location is not None:
         return report.select(*REPORT_COLUMNS)
     return report
+
+
+def reconcile_reports(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Compare two all-station heatwave reports keyed by station and start date.
+
+    One row per heatwave present in either report and not identical in both:
+    location, from_date, ``status`` (``only_left``, ``only_right`` or
+    ``changed``) and both versions' to_date, duration and maximum.  Stations
+    and dates match null-safely; a NaN maximum equals a NaN maximum.
+    """
+    cols = ["to_date", "duration_in_days", "number_of_tropical_days", "max_temperature"]
+    lhs = left.select(
+        F.col("location").alias("_l_loc"),
+        F.col("from_date").alias("_l_from"),
+        *[F.col(c).alias(f"left_{c}") for c in cols],
+        F.lit(True).alias("_in_left"),
+    )
+    rhs = right.select(
+        F.col("location").alias("_r_loc"),
+        F.col("from_date").alias("_r_from"),
+        *[F.col(c).alias(f"right_{c}") for c in cols],
+        F.lit(True).alias("_in_right"),
+    )
+    joined = lhs.join(
+        rhs,
+        F.col("_l_loc").eqNullSafe(F.col("_r_loc")) & F.col("_l_from").eqNullSafe(F.col("_r_from")),
+        "full",
+    )
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}"))
+    status = (
+        F.when(F.col("_in_right").isNull(), F.lit("only_left"))
+        .when(F.col("_in_left").isNull(), F.lit("only_right"))
+        .when(~same, F.lit("changed"))
+    )
+    return joined.select(
+        F.coalesce("_l_loc", "_r_loc").alias("location"),
+        F.coalesce("_l_from", "_r_from").alias("from_date"),
+        status.alias("status"),
+        *[F.col(f"left_{c}") for c in ("to_date", "duration_in_days", "max_temperature")],
+        *[F.col(f"right_{c}") for c in ("to_date", "duration_in_days", "max_temperature")],
+    ).where(F.col("status").isNotNull())

@@ -446,3 +446,40 @@ p AS (
 SELECT location, arg_min(nearest, (distance_km, nearest)) AS nearest, min(distance_km) AS distance_km
 FROM p GROUP BY 1
 """
+
+
+def station_name_history(observations: DataFrame) -> DataFrame:
+    """Each stored spelling of each station's name with its first and last reading.
+
+    One row per (LOCATION, NAME) with both non-null: location, name, rows,
+    first_reading and last_reading (smallest and largest non-null DTG), and
+    ``spelling`` (1 for the spelling seen first, 2 for the next, …; ties in
+    first reading go to the smaller name).  A rename shows as spellings whose
+    reading spans follow each other.
+    """
+    per_name = (
+        observations.where(F.col("LOCATION").isNotNull() & F.col("NAME").isNotNull())
+        .groupBy(F.col("LOCATION").alias("location"), F.col("NAME").alias("name"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("DTG").alias("first_reading"),
+            F.max("DTG").alias("last_reading"),
+        )
+    )
+    order = Window.partitionBy("location").orderBy(
+        F.col("first_reading").asc_nulls_last(), F.col("name")
+    )
+    return per_name.withColumn("spelling", F.row_number().over(order).cast("int"))
+
+
+# Name history as SQL over an ``observations`` view.
+STATION_NAME_HISTORY_SQL = """
+SELECT location, name, rows, first_reading, last_reading,
+       CAST(row_number() OVER (PARTITION BY location ORDER BY first_reading ASC NULLS LAST, name) AS INT)
+         AS spelling
+FROM (
+  SELECT LOCATION AS location, NAME AS name, count(*) AS rows, min(DTG) AS first_reading,
+         max(DTG) AS last_reading
+  FROM observations WHERE LOCATION IS NOT NULL AND NAME IS NOT NULL GROUP BY 1, 2
+)
+"""

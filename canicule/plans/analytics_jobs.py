@@ -271,3 +271,8 @@ def learned_heatwave_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into climate types by k-means on monthly profiles."""
     return L.station_clusters(_stored_daily(spark, data_dir))
+
+
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of each station's name with the span of readings that carry it."""
+    return S.station_name_history(read_observations(spark, data_dir))

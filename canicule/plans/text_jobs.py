@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canicule.operators.heatwaves import detect_heatwaves
+from canicule.operators.heatwaves import detect_heatwaves, reconcile_reports
 from canicule.schema import DEFAULT_CRITERIA, OBSERVATION_COLUMNS, HeatwaveCriteria
 from canicule.sources import fixed_width as FW
 from canicule.sources import text as TX
@@ -157,3 +157,17 @@ def upsert_text_into_observations(
         parsed.unpersist()
     merged = merge_observations(read_observations(spark, data_dir), staged)
     return write_parquet(merged, f"{out_dir}/observations")
+
+
+def report_reconciliation(
+    spark: SparkSession, data_dir: str, criteria: HeatwaveCriteria = DEFAULT_CRITERIA
+) -> DataFrame:
+    """Heatwaves that differ between the typed table and the raw text deliveries.
+
+    ``left`` is the report from the stored observation table, ``right`` the one
+    rebuilt from the fixed-width text lines (parsed, bad lines left out); rows
+    show heatwaves found by only one, or found by both with other extents.
+    """
+    typed = detect_heatwaves(read_observations(spark, data_dir), criteria)
+    texts = detect_heatwaves(FW.accepted(parsed_lines(spark, data_dir)), criteria)
+    return reconcile_reports(typed, texts)

@@ -151,3 +151,19 @@ def test_order_and_partitioning_change_nothing(readings):
     shuffled = readings.repartition(7).orderBy(F.rand(3))
     b = detect_heatwaves(shuffled).orderBy("location", "from_date").collect()
     assert [str(r) for r in a] == [str(r) for r in b]
+
+
+def test_reconcile_reports(spark):
+    from canicule.operators.heatwaves import reconcile_reports
+
+    left_rows = daily_series("a", "2003-07-01", [26.0, 31.0, 32.0, 33.0, 26.0]) + daily_series(
+        "b", "2003-07-01", [26.0, 31.0, 32.0, 33.0, 26.0]
+    )
+    right_rows = daily_series("a", "2003-07-01", [26.0, 31.0, 32.0, 33.0, 26.0, 27.0]) + daily_series(
+        "c", "2003-07-01", [26.0, 31.0, 32.0, 33.0, 26.0]
+    )
+    left = detect_heatwaves(observations(spark, left_rows))
+    right = detect_heatwaves(observations(spark, right_rows))
+    got = {(r.location, r.status) for r in reconcile_reports(left, right).collect()}
+    assert got == {("a", "changed"), ("b", "only_left"), ("c", "only_right")}
+    assert reconcile_reports(left, left).count() == 0
