@@ -15,6 +15,13 @@ the latest batch that touched it, so runs that later readings extend, merge,
 split or cancel appear only in their final form.  Re-applying a batch id
 overwrites its own partitions with the same content, which makes a rerun after
 a failure idempotent; stations no batch touched are never rewritten.
+
+Every ``snapshot_every`` batches the store also writes a snapshot under
+``base/batch=<id>`` (the daily series, the report and each station's latest
+batch as of that batch).  Readers start from the latest snapshot and add only
+the batch partitions after it, which Spark prunes by the ``batch`` column, so
+the work per batch stays bounded however long the stream runs.  Older
+partitions stay on storage untouched.
 """
 
 from __future__ import annotations
@@ -27,6 +34,12 @@ from canicule.operators.daily import daily_max
 from canicule.operators.heatwaves import qualify, run_summaries_from_daily
 from canicule.schema import DEFAULT_CRITERIA, STATION_REPORT_COLUMNS, HeatwaveCriteria
 
+DAILY_SCHEMA = "location string, date date, max_temperature double"
+REPORT_SCHEMA_DDL = (
+    "location string, from_date date, to_date date, duration_in_days bigint, "
+    "number_of_tropical_days bigint, max_temperature double"
+)
+
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The store table at ``path``, or an empty one before the first batch."""
@@ -36,22 +49,63 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", batch bigint")
 
 
-def current_daily(spark: SparkSession, store: str) -> DataFrame:
-    """The daily-maximum series over every batch applied so far."""
-    changes = _read(spark, f"{store}/daily", "location string, date date, max_temperature double")
+def _snapshot_id(spark: SparkSession, store: str, upto: int | None) -> int | None:
+    """The latest snapshot batch id (at most ``upto``), or None."""
+    marks = _read(spark, f"{store}/base/done", "ok boolean")
+    if upto is not None:
+        marks = marks.where(F.col("batch") <= upto)
+    return marks.agg(F.max("batch")).first()[0]
+
+
+def _since(spark: SparkSession, path: str, schema: str, after: int | None, upto: int | None):
+    table = _read(spark, path, schema)
+    if after is not None:
+        table = table.where(F.col("batch") > after)
+    if upto is not None:
+        table = table.where(F.col("batch") <= upto)
+    return table
+
+
+def current_daily(
+    spark: SparkSession, store: str, upto: int | None = None, snap_upto: int | None = None
+) -> DataFrame:
+    """The daily-maximum series over every batch applied so far (or up to ``upto``).
+
+    ``snap_upto`` limits which snapshot may be used (default: up to ``upto``).
+    """
+    snap = _snapshot_id(spark, store, upto if snap_upto is None else snap_upto)
+    changes = _since(spark, f"{store}/daily", DAILY_SCHEMA, snap, upto).select(
+        "location", "date", "max_temperature"
+    )
+    if snap is not None:
+        base = spark.read.parquet(f"{store}/base/daily/batch={snap}")
+        changes = base.select("location", "date", "max_temperature").unionByName(changes)
     return changes.groupBy("location", "date").agg(F.max("max_temperature").alias("max_temperature"))
 
 
-def current_report(spark: SparkSession, store: str) -> DataFrame:
-    """Per station, the report rows written by the latest batch that touched it."""
-    touched = _read(spark, f"{store}/touched", "location string")
-    latest = touched.groupBy("location").agg(F.max("batch").alias("batch"))
-    report = _read(
-        spark,
-        f"{store}/report",
-        "location string, from_date date, to_date date, duration_in_days bigint, "
-        "number_of_tropical_days bigint, max_temperature double",
+def _latest_batches(
+    spark: SparkSession, store: str, upto: int | None, snap_upto: int | None = None
+) -> DataFrame:
+    snap = _snapshot_id(spark, store, upto if snap_upto is None else snap_upto)
+    touched = _since(spark, f"{store}/touched", "location string", snap, upto).select(
+        "location", "batch"
     )
+    if snap is not None:
+        base = spark.read.parquet(f"{store}/base/latest/batch={snap}")
+        touched = base.select("location", "batch").unionByName(touched)
+    return touched.groupBy("location").agg(F.max("batch").alias("batch"))
+
+
+def current_report(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
+    """Per station, the report rows written by the latest batch that touched it."""
+    snap = _snapshot_id(spark, store, upto)
+    report = _since(spark, f"{store}/report", REPORT_SCHEMA_DDL, snap, upto)
+    if snap is not None:
+        base = spark.read.parquet(f"{store}/base/report/batch={snap}")
+        report = base.select(*STATION_REPORT_COLUMNS, "batch").unionByName(
+            report.select(*STATION_REPORT_COLUMNS, "batch")
+        )
+    latest = _latest_batches(spark, store, upto)
     keep = report.join(
         latest.withColumnRenamed("location", "_loc").withColumnRenamed("batch", "_batch"),
         report["location"].eqNullSafe(F.col("_loc")) & (report["batch"] == F.col("_batch")),
@@ -60,6 +114,37 @@ def current_report(spark: SparkSession, store: str) -> DataFrame:
     return keep.select(*STATION_REPORT_COLUMNS)
 
 
+def snapshot(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Write the snapshot of the store as of ``batch_id`` (replacing one of that id).
+
+    It builds on the latest earlier snapshot, never on one of the same id.
+    """
+    current_daily(spark, store, batch_id, batch_id - 1).write.mode("overwrite").parquet(
+        f"{store}/base/daily/batch={batch_id}"
+    )
+    _latest_batches(spark, store, batch_id, batch_id - 1).write.mode("overwrite").parquet(
+        f"{store}/base/latest/batch={batch_id}"
+    )
+    snap = _snapshot_id(spark, store, batch_id - 1)
+    report = _since(spark, f"{store}/report", REPORT_SCHEMA_DDL, snap, batch_id).select(
+        *STATION_REPORT_COLUMNS, "batch"
+    )
+    if snap is not None:
+        report = spark.read.parquet(f"{store}/base/report/batch={snap}").select(
+            *STATION_REPORT_COLUMNS, "batch"
+        ).unionByName(report)
+    latest = spark.read.parquet(f"{store}/base/latest/batch={batch_id}")
+    kept = report.join(
+        latest.withColumnRenamed("location", "_loc").withColumnRenamed("batch", "_batch"),
+        report["location"].eqNullSafe(F.col("_loc")) & (report["batch"] == F.col("_batch")),
+        "left_semi",
+    )
+    kept.write.mode("overwrite").parquet(f"{store}/base/report/batch={batch_id}")
+    spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(
+        f"{store}/base/done/batch={batch_id}"
+    )
+
+
 def apply_batch(
     readings: DataFrame,
     batch_id: int,
@@ -67,11 +152,12 @@ def apply_batch(
     criteria: HeatwaveCriteria = DEFAULT_CRITERIA,
     *,
     heatwaves_only: bool = True,
+    snapshot_every: int = 50,
 ) -> None:
     """Fold one batch of readings into the store at ``store``.
 
     With ``heatwaves_only`` the report keeps qualifying runs; otherwise every
-    warm run.
+    warm run.  Every ``snapshot_every`` batches a snapshot is written.
     """
     spark = readings.sparkSession
     partial = daily_max(readings)
@@ -80,7 +166,7 @@ def apply_batch(
     touched = written.select("location").distinct()
     touched.write.mode("overwrite").parquet(f"{store}/touched/batch={batch_id}")
     stations = spark.read.parquet(f"{store}/touched/batch={batch_id}")
-    daily = current_daily(spark, store)
+    daily = current_daily(spark, store, batch_id, batch_id - 1)
     mine = daily.join(
         stations.withColumnRenamed("location", "_loc"),
         daily["location"].eqNullSafe(F.col("_loc")),
@@ -90,6 +176,8 @@ def apply_batch(
     if heatwaves_only:
         runs = qualify(runs, criteria)
     runs.write.mode("overwrite").parquet(f"{store}/report/batch={batch_id}")
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        snapshot(spark, store, batch_id)
 
 
 def apply_deliveries(
@@ -97,6 +185,7 @@ def apply_deliveries(
     store: str,
     criteria: HeatwaveCriteria = DEFAULT_CRITERIA,
     first_batch_id: int = 0,
+    snapshot_every: int = 50,
 ) -> DataFrame:
     """Apply deliveries in order as batches ``first_batch_id``, ``+1``, …; return the report.
 
@@ -107,5 +196,7 @@ def apply_deliveries(
         raise ValueError("no deliveries to apply")
     spark = deliveries[0].sparkSession
     for offset, readings in enumerate(deliveries):
-        apply_batch(readings, first_batch_id + offset, store, criteria)
+        apply_batch(
+            readings, first_batch_id + offset, store, criteria, snapshot_every=snapshot_every
+        )
     return current_report(spark, store)

@@ -83,3 +83,15 @@ def test_stream_dedup_keeps_each_distinct_row_once(spark, scratch, batches, whol
     out = ST.streaming_dedup(spark, f"{landing}/*", f"{scratch}/table", f"{scratch}/c")
     again = ST.streaming_dedup(spark, f"{landing}/*", f"{scratch}/table", f"{scratch}/c")
     assert rows_of(again) == rows_of(out) == rows_of(whole.dropDuplicates())
+
+
+def test_snapshots_keep_the_report_and_daily_series(spark, scratch, batches, whole):
+    from canicule.streaming.store import current_daily
+
+    store = f"{scratch}/snap"
+    report = apply_deliveries(batches, store, snapshot_every=2)
+    assert rows_of(report) == rows_of(detect_heatwaves(whole))
+    assert rows_of(current_daily(spark, store)) == rows_of(daily_max(whole))
+    last = len(batches) - 1
+    again = apply_deliveries(batches[-1:], store, first_batch_id=last, snapshot_every=2)
+    assert rows_of(again) == rows_of(detect_heatwaves(whole))
