@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import re
 from collections import defaultdict
 
@@ -45,9 +46,16 @@ def read_num(cell: str):
     return float(cell) if NUMBER.fullmatch(cell) else None
 
 
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """The stored tables at sf0.01 and the small set with nulls and repeats."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def files(sf001):
-    table = pq.read_table(f"{sf001}/obs_lines.parquet").to_pylist()
+def files(tables):
+    table = pq.read_table(f"{tables}/obs_lines.parquet").to_pylist()
     out = defaultdict(list)
     for r in table:
         out[r["path"]].append((r["line_number"], r["line"]))
@@ -95,37 +103,37 @@ def _same(a, b):
     return a == b
 
 
-def test_header_layouts(spark, sf001, expected):
-    got = {r.path: (r.header_line, list(r.offsets)) for r in T.header_layouts(spark, sf001).collect()}
+def test_header_layouts(spark, tables, expected):
+    got = {r.path: (r.header_line, list(r.offsets)) for r in T.header_layouts(spark, tables).collect()}
     assert got == expected[0]
 
 
-def test_fixed_width_split(spark, sf001, expected):
-    got = {(r.path, r.line_number): list(r.cells) for r in T.fixed_width_split(spark, sf001).collect()}
+def test_fixed_width_split(spark, tables, expected):
+    got = {(r.path, r.line_number): list(r.cells) for r in T.fixed_width_split(spark, tables).collect()}
     assert got == expected[1]
 
 
-def test_typed_observations(spark, sf001, expected):
+def test_typed_observations(spark, tables, expected):
     got = {
         (r.path, r.line_number): [r[c] for c, _ in OBSERVATION_FIELDS]
-        for r in T.typed_observations(spark, sf001).collect()
+        for r in T.typed_observations(spark, tables).collect()
     }
     assert got.keys() == expected[2].keys()
     for key, row in expected[2].items():
         assert all(_same(a, b) for a, b in zip(got[key], row)), key
 
 
-def test_malformed_cells(spark, sf001, expected):
-    got = {(r.path, r.line_number, r.field, r.cell) for r in T.malformed_cells(spark, sf001).collect()}
+def test_malformed_cells(spark, tables, expected):
+    got = {(r.path, r.line_number, r.field, r.cell) for r in T.malformed_cells(spark, tables).collect()}
     assert got == expected[3]
 
 
-def test_text_scan_and_census(spark, sf001, files):
-    scan = {(r.path, r.line_number) for r in T.text_scan(spark, sf001).collect()}
+def test_text_scan_and_census(spark, tables, files):
+    scan = {(r.path, r.line_number) for r in T.text_scan(spark, tables).collect()}
     assert scan == {
         (p, n) for p, ls in files.items() if visible(p) for n, l in ls if not l.startswith("#")
     }
-    census = {r.path: r for r in T.file_line_census(spark, sf001).collect()}
+    census = {r.path: r for r in T.file_line_census(spark, tables).collect()}
     for p, ls in files.items():
         c = census[p]
         comments = sum(1 for _, l in ls if l.startswith("#"))
@@ -135,10 +143,10 @@ def test_text_scan_and_census(spark, sf001, files):
         )
 
 
-def test_duplicate_files(spark, sf001, files):
+def test_duplicate_files(spark, tables, files):
     groups = defaultdict(list)
     for p, ls in files.items():
         groups[tuple(ls)].append(p)
     want = {p: (min(ps), len(ps)) for ps in groups.values() if len(ps) > 1 for p in ps}
-    got = {r.path: (r.first_path, r.copies) for r in T.duplicate_files(spark, sf001).collect()}
+    got = {r.path: (r.first_path, r.copies) for r in T.duplicate_files(spark, tables).collect()}
     assert got == want
