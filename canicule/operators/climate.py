@@ -116,9 +116,9 @@ def station_year_extremes(daily: DataFrame, threshold: float = 25.0) -> DataFram
 def warmest_station_per_day(daily: DataFrame) -> DataFrame:
     """For each date, the station or stations with the highest daily maximum."""
     days = valid_days(daily)
-    top = F.max("max_temperature").over(Window.partitionBy("date"))
+    tops = days.groupBy("date").agg(F.max("max_temperature").alias("_top"))
     return (
-        days.withColumn("_top", top)
+        days.join(tops, "date")
         .where(F.col("max_temperature") == F.col("_top"))
         .select("date", "location", "max_temperature")
     )
