@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canicule.functions.cells import strip_ws
 from canicule.sources.fixed_width import is_comment, is_header, is_visible
+from canicule.sources.storage import stored
 
 
 def split_text_lines(text: Column) -> Column:
@@ -38,20 +39,58 @@ def explode_lines(files: DataFrame, keys: Sequence[str], text_col: str = "text")
     ).select(*keys, (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
 
 
+def number_lines(raw: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
+    """File line numbers for lines read split by split.
+
+    ``raw`` holds ``path``, ``_block`` (the split's start offset in the file),
+    ``_id`` (``monotonically_increasing_id()`` taken right after the scan) and
+    ``line``.  Within a split, lines arrive in file order with consecutive ids;
+    every line belongs to exactly one split.  A small table of per-split line
+    counts, summed in split order per file, gives each split's first line
+    number; it is stored, counted and broadcast below ``broadcast_limit``
+    splits, so the lines themselves are never shuffled.
+    """
+    splits = raw.groupBy("path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
+    )
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    starts = stored(
+        splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+            "path", "_block", "_first_id", "_offset"
+        )
+    )
+    if starts.count() <= broadcast_limit:
+        starts = F.broadcast(starts)
+    return raw.join(starts, ["path", "_block"]).select(
+        "path",
+        (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_number"),
+        "line",
+    )
+
+
+def scan_lines(files: DataFrame) -> DataFrame:
+    """Attach file path, split start and scan order to the rows of a text scan."""
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files into a line table ``(path, line_number, line)``.
 
-    Each file is read whole (one task per file), which gives exact line numbers
-    and keeps a file's lines together for the per-file header.  A text file here
-    is one station stretch, far below the 2 GiB a row can hold; bigger deliveries
-    should be cut into several files.  Spark's listing skips names starting with
+    Files are read line by line and split like any text source, so a file of
+    any size spreads over many tasks; line numbers come from
+    :func:`number_lines`.  Lines end at line feeds only, so carriage returns
+    stay in the line, as stored.  Spark's listing skips names starting with
     ``.`` or ``_`` and decompresses ``.gz`` files.
     """
-    files = (
-        spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
-    return explode_lines(files, ["path"])
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+    return number_lines(scan_lines(files))
 
 
 def text_scan(lines: DataFrame) -> DataFrame:

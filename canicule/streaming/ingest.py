@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from canicule.sources import fixed_width as FW
 from canicule.sources.archives import archive_lines
-from canicule.sources.text import explode_lines
+from canicule.sources.text import number_lines
 from canicule.streaming.readings import run_to_completion
 
 QUARANTINE_COLUMNS = ["line_number", "line", "status", "reason"]
@@ -46,8 +46,9 @@ def _write_parsed(parsed: DataFrame, keys: list[str], out: str, batch_id: int) -
         parsed.unpersist()
 
 
-def _ingest_text_batch(files: DataFrame, batch_id: int, out: str) -> None:
-    lines = explode_lines(files, ["path"])
+def _ingest_text_batch(scanned: DataFrame, batch_id: int, out: str) -> None:
+    ordered = scanned.withColumn("_id", F.monotonically_increasing_id())
+    lines = number_lines(ordered)
     _write_parsed(FW.parse_lines(lines, ["path"]), ["path"], out, batch_id)
 
 
@@ -69,13 +70,19 @@ def ingest_text_stream(
 ) -> DataFrame:
     """Load fixed-width text files landing under ``landing`` (any depth) into ``out``.
 
-    Each file is read whole, so its header and line numbers are exact.
-    Returns the observation table written so far.
+    Files are read line by line and split like any text source; each batch
+    numbers its files' lines exactly (see :func:`canicule.sources.text.number_lines`).
+    A file arrives whole, so a batch always holds all of its lines.  Returns the
+    observation table written so far.
     """
     files = (
         spark.readStream.option("recursiveFileLookup", True)
-        .text(landing, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+        .text(landing, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line"),
+        )
     )
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: _ingest_text_batch(batch, batch_id, out)
