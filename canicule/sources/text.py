@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canicule.functions.cells import strip_ws
@@ -18,27 +18,6 @@ from canicule.sources.fixed_width import is_comment, is_header, is_visible
 from canicule.sources.storage import stored
 
 
-def split_text_lines(text: Column) -> Column:
-    """The lines of a text as an array: split at line feeds, carriage returns kept.
-
-    A final line feed does not add an empty line, and an empty text has no lines.
-    """
-    parts = F.split(text, "\n", -1)
-    n = F.size(parts)
-    return (
-        F.when(text == F.lit(""), F.array().cast("array<string>"))
-        .when(text.endswith("\n"), F.slice(parts, F.lit(1), n - 1))
-        .otherwise(parts)
-    )
-
-
-def explode_lines(files: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
-    """One row per line of each file row: ``keys``, ``line_number``, ``line``."""
-    return files.select(
-        *keys, F.posexplode(split_text_lines(F.col(text_col))).alias("_pos", "line")
-    ).select(*keys, (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
-
-
 def number_lines(raw: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
     """File line numbers for lines read split by split.
 
