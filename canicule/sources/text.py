@@ -131,12 +131,12 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         .where(F.col("candidates") >= 2)
     )
     members = prints.join(groups, ["n", "h1", "h2"]).select("path", "first_path", "n", "h1", "h2")
-    reference = lines.select(
+    first_lines = lines.select(
         F.col("path").alias("first_path"), "line_number", F.col("line").alias("first_line")
     )
     matched = (
         lines.join(members.select("path", "first_path", "n"), "path")
-        .join(reference, ["first_path", "line_number"])
+        .join(first_lines, ["first_path", "line_number"])
         .where(F.col("line") == F.col("first_line"))
         .groupBy("path", "first_path", "n")
         .agg(F.count(F.lit(1)).alias("same"))

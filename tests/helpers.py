@@ -11,7 +11,10 @@ from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 
 def observations(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Observation rows from ``(DTG, LOCATION, TX_DRYB_10)`` tuples; other fields null."""
+    """Made-up observation rows for tests from ``(DTG, LOCATION, TX_DRYB_10)`` tuples.
+
+    The other fields are null.
+    """
     full = []
     for ts, loc, tx in rows:
         values = dict.fromkeys(OBSERVATION_COLUMNS)

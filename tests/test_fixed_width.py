@@ -12,6 +12,7 @@ from canicule.schema import OBSERVATION_COLUMNS
 from canicule.sources import fixed_width as FW
 from canicule.sources.text import file_line_census, read_text_files, text_scan
 
+# All lines below are made up for the tests, the malformed cells deliberately so.
 WIDTH = 22
 
 

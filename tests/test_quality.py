@@ -18,6 +18,7 @@ def _ts(day, h, m=0, s=0):
 
 
 def test_spikes_across_midnight_and_at_exactly_one_hour(spark):
+    # Made-up readings for the test.
     rows = [
         (_ts(1, 23, 30), "a", 20.0), (_ts(2, 0, 10), "a", 30.0),
         (_ts(1, 22, 30), "b", 20.0), (_ts(2, 0, 10), "b", 30.0),
