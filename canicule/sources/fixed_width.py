@@ -126,10 +126,12 @@ def spread(df: DataFrame) -> DataFrame:
     file cannot skew a task); inputs that already fill the cluster are left
     as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def attach_layouts(
