@@ -3,7 +3,11 @@
 The plan has two shuffles: the daily aggregate (on station and day, after a
 partial aggregate in every scan task) and the per-station window that numbers
 the runs.  The run summary groups by station and run key and reuses the
-window's partitioning.  The station filter, when given, is applied to the raw
+window's partitioning.  Shuffling the readings on the station alone would save
+the second shuffle, but every scan task would then send its partial maxima of a
+station holding a large share of the readings to one reducer; keyed by
+(station, day) that load spreads evenly, and the second shuffle moves only
+station-days, a small table.  The station filter, when given, is applied to the raw
 readings so that it reaches the Parquet scan.
 """
 
