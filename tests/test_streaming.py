@@ -95,3 +95,42 @@ def test_snapshots_keep_the_report_and_daily_series(spark, scratch, batches, who
     last = len(batches) - 1
     again = apply_deliveries(batches[-1:], store, first_batch_id=last, snapshot_every=2)
     assert rows_of(again) == rows_of(detect_heatwaves(whole))
+
+
+def test_text_ingest_stream_loads_each_file_once_across_restarts(spark, scratch):
+    import os
+
+    from canicule.sources import fixed_width as FW
+    from canicule.sources.text import read_text_files
+    from canicule.streaming.ingest import ingest_text_stream
+
+    # Made-up fixed-width deliveries for the test.
+    from canicule.schema import OBSERVATION_COLUMNS
+
+    header = "# DTG".ljust(22) + "".join(n.ljust(22) for n in OBSERVATION_COLUMNS[1:])
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "2021"))
+
+    def line(ts, tx):
+        cells = [""] * 17
+        cells[0], cells[1], cells[14] = ts, "W1", f"{tx:.1f}"
+        return "".join(c.ljust(22) for c in cells)
+
+    def land(name, day, temps):
+        body = [line(f"{day} {h:02d}:00:00", t) for h, t in temps]
+        with open(os.path.join(landing, "2021", name), "w") as fh:
+            fh.write("# made up\n" + header + "\n" + "\n".join(body) + "\n")
+
+    land("a.txt", "2021-07-01", [(0, 20.0), (12, 30.5)])
+    land("b.txt", "2021-07-02", [(0, 21.0), (12, 31.5)])
+    with open(os.path.join(landing, "2021", "_inprogress.txt"), "w") as fh:
+        fh.write("not yet\n")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    first = ingest_text_stream(spark, landing, out, ckpt).count()
+    land("c.txt", "2021-07-03", [(0, 22.0)])
+    loaded = ingest_text_stream(spark, landing, out, ckpt)
+    again = ingest_text_stream(spark, landing, out, ckpt)
+    batch = FW.parse_lines(read_text_files(spark, os.path.join(landing, "2021")))
+    assert first == 4
+    assert rows_of(loaded) == rows_of(again)
+    assert loaded.count() == FW.accepted(batch).count() == 5
