@@ -85,3 +85,18 @@ def test_heatwaves_are_the_qualifying_runs(spark, sf001):
         for r in runs
         if r.duration_in_days >= 5 and r.number_of_tropical_days >= 3
     }
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from canicule.plans import analytics_jobs as A
+
+    jobs = [J.heatwaves, J.daily_max, A.hourly_max, A.reading_spikes]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(map(str, job(spark, sf001).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1]
