@@ -18,7 +18,6 @@ WIDTH = 22
 
 def header(width: int = WIDTH, trailing: bool = True) -> str:
     names = OBSERVATION_COLUMNS
-    text = "# " + "".join(n.ljust(width) for n in names)[: -(width - len(names[-1]))]
     text = "# DTG".ljust(width) + "".join(n.ljust(width) for n in names[1:])
     return text if trailing else text.rstrip()
 
@@ -170,3 +169,25 @@ def test_text_files_on_storage(spark, scratch):
     got = sorted((r.line_number, r.line.endswith("\r")) for r in lines.collect())
     assert got == [(1, False), (2, True), (3, True)]
     assert FW.accepted(FW.parse_lines(lines)).count() == 1
+
+
+def test_layout_conflicts_group_files_by_layout(spark, monkeypatch):
+    from canicule.plans import text_jobs as TJ
+
+    lines = lines_df(
+        spark,
+        {
+            "b.txt": [header(), data_line(values())],
+            "a.txt": ["# c", header(), data_line(values())],
+            "w.txt": [header(24), data_line(values(), 24)],
+            "n.txt": [data_line(values())],
+        },
+    )
+    monkeypatch.setattr(TJ, "read_obs_lines", lambda spark, data_dir: lines)
+    got = {tuple(r.offsets): (r.file_count, list(r.paths)) for r in TJ.layout_conflicts(spark, "unused").collect()}
+    assert got == {
+        tuple([0] + [22 * i - 1 for i in range(1, 18)]): (2, ["a.txt", "b.txt"]),
+        tuple([0] + [24 * i - 1 for i in range(1, 18)]): (1, ["w.txt"]),
+    }
+    rows = {r.path: r.status for r in FW.parse_lines(lines).collect()}
+    assert rows == {"a.txt": "ok", "b.txt": "ok", "w.txt": "ok", "n.txt": "no_header"}
