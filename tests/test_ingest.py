@@ -51,3 +51,35 @@ def test_upsert_matches_a_plain_merge(spark, sf001, scratch):
     assert got == expected
     again = T.merge_observations(merged, spark.read.parquet(f"{scratch}/staged"))
     assert Counter(_key(tuple(r)) for r in again.collect()) == got
+
+
+def test_resent_text_files_change_nothing(spark, scratch):
+    import datetime as dt
+    import os
+
+    from canicule.schema import OBSERVATION_COLUMNS
+
+    # Made-up text deliveries: one file, then the same file sent again under a second name.
+    header = "# DTG".ljust(22) + "".join(n.ljust(22) for n in OBSERVATION_COLUMNS[1:])
+
+    def line(day, tx):
+        cells = [""] * 17
+        cells[0] = (dt.date(2022, 7, 1) + dt.timedelta(days=day)).isoformat() + " 12:00:00"
+        cells[1], cells[14] = "W9", tx
+        return "".join(c.ljust(22) for c in cells)
+
+    body = ["# made up", header] + [line(d, t) for d, t in enumerate(["31.0", "32.0", "33.0", "26.0", "27.0"])]
+
+    def tables(name, paths):
+        folder = os.path.join(scratch, name)
+        rows = [(p, i + 1, text) for p in paths for i, text in enumerate(body)]
+        spark.createDataFrame(rows, "path string, line_number bigint, line string").write.parquet(
+            os.path.join(folder, "obs_lines.parquet")
+        )
+        return folder
+
+    once = tables("once", ["obs/W9_1.txt"])
+    twice = tables("twice", ["obs/W9_1.txt", "obs/W9_1_resent.txt", "obs/._W9_1.txt"])
+    a = T.text_files_to_report(spark, once, os.path.join(scratch, "out1")).collect()
+    b = T.text_files_to_report(spark, twice, os.path.join(scratch, "out2")).collect()
+    assert a == b and len(a) == 1 and a[0].duration_in_days == 5
