@@ -167,3 +167,13 @@ def test_reconcile_reports(spark):
     got = {(r.location, r.status) for r in reconcile_reports(left, right).collect()}
     assert got == {("a", "changed"), ("b", "only_left"), ("c", "only_right")}
     assert reconcile_reports(left, left).count() == 0
+
+
+def test_null_dated_warm_day_is_a_predecessor(spark):
+    rows = daily_series("a", "2003-07-01", [30.0, 30.0]) + [(None, "a", 31.0)]
+    labels = label_runs(day_gaps(warm_days(daily_max(observations(spark, rows)))))
+    got = [
+        (None if r.date is None else r.date.day, r.prev_date, r.date_diff, r.flag_run, r.group_id)
+        for r in labels.orderBy(F.col("date").asc_nulls_first()).collect()
+    ]
+    assert got == [(None, None, None, 1, 1), (1, None, None, 1, 2), (2, dt.date(2003, 7, 1), 1, 0, 2)]
