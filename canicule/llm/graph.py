@@ -1,0 +1,48 @@
+"""Connected components of an edge table, by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from canicule.sources.storage import stored
+
+
+def _hang_on_smallest(pairs: DataFrame) -> DataFrame:
+    """Link each neighbour ``v`` of ``u`` to the smallest of ``u`` and its neighbours."""
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    return pairs.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(u, v)``; a component is named by its
+    smallest node.
+
+    Alternates two steps until nothing changes: every node hangs its larger
+    neighbours, then its smaller ones, on the smallest node it knows.  A component
+    of n nodes settles in O(log n) rounds; each round is checkpointed, and a node
+    with very many neighbours is only ever aggregated, never gathered.
+    """
+    links = stored(
+        edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    )
+    fingerprint = (F.count("*"), F.bit_xor(F.xxhash64("u", "v")))
+    seen = links.agg(*fingerprint).first()
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _hang_on_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _hang_on_smallest(large)
+        links = stored(
+            small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(small.select("u", F.col("m").alias("v")))
+            .where("u != v")
+            .distinct()
+        )
+        state = links.agg(*fingerprint).first()
+        if state == seen:
+            break
+        seen = state
+    centres = links.select(F.col("v").alias("node")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        centres.select("node", F.col("node").alias("component"))
+    )
