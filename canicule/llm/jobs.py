@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canicule.llm import decontamination, line_dedup, mixing, near_duplicates, quality
+from canicule.llm import (
+    decontamination,
+    fingerprints,
+    html_text,
+    language_model,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+)
 from canicule.llm.text import crc_bucket
 
 
@@ -54,3 +66,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "row.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learnt from six sevenths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(crc_bucket("doc_id", 7) == 2, F.lit(False))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = language_model.score_documents(docs, docs.where(~held_out), vocabulary)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document for the 32k piece vocabulary."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how well it survives an edit of half the text."""
+    return fingerprints.edit_resistance(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(table(spark, data_dir, "pages"))
