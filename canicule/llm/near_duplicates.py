@@ -9,6 +9,7 @@ similarity of their multisets decides.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
+# Texts that pivots left apart are compared one by one when that takes at most so many pairs
+# per text in a shared bucket.
+REST_PAIRS = 2
 
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
@@ -145,11 +149,13 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     ``signed(id, node, size, bands)`` has one row per distinct text, ``texts(id, node, text)``
     the texts themselves.
 
-    Within a band's bucket every text is first compared with the bucket's smallest
-    node, which settles dense groups in one comparison per text.  Where a bucket still
-    holds several components, every text outside the largest one is then compared
-    with all texts of the other components.  So each candidate pair is either compared
-    or already connected, and no group of copies is expanded into all its pairs.
+    Within a band's bucket every text is first compared with the bucket's smallest node.
+    Where that leaves several components, the texts outside the largest one are compared with
+    one pivot of it, another in every bucket and round: a dense group of copies grows
+    together at one comparison per text and bucket.  Once few texts remain apart, or pivots
+    find little more, each of them is compared with all texts of the other components.  So
+    every candidate pair is either compared or already connected, and no group of copies is
+    expanded into all its pairs.
     """
     buckets = signed.select("id", "node", "size", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
@@ -158,31 +164,60 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     items = stored(multisets(texts.join(nodes, ["node", "id"], "left_semi")).dropDuplicates(["node"]))
 
     to_first = members.where("node > first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
-    close = stored(similar(to_first, items, threshold))
-    components = connected_components(close)
+    components = connected_components(similar(to_first, items, threshold))
+    for step in itertools.count():
+        apart = stored(_apart(members, components, step))
+        outside = F.col("component") != F.col("largest")
+        rows, pairs = apart.groupBy("bucket").agg(
+            F.count("*").alias("rows"), F.count(F.when(outside, 1)).alias("outside")
+        ).agg(F.sum("rows"), F.sum(F.col("rows") * F.col("outside"))).first()
+        if not rows:
+            return components
+        settled = components.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        if pairs <= REST_PAIRS * rows:
+            break
+        to_pivot = apart.where(outside & _comparable("size", "pivot.size", threshold)).select(*_pair("node", "pivot.node"))
+        found = stored(similar(to_pivot.distinct(), items, threshold))
+        if found.count() * 20 < rows:
+            settled = settled.union(found)
+            break
+        components = connected_components(settled.union(found))
+    one, other = apart.where(outside).alias("one"), apart.alias("other")
+    rest = (
+        one.join(other, "bucket")
+        .where("one.component != other.component")
+        .where(_comparable("one.size", "other.size", threshold))
+        .select(*_pair("one.node", "other.node"))
+        .distinct()
+    )
+    return connected_components(settled.union(similar(rest, items, threshold)))
+
+
+def _comparable(a: str, b: str, threshold: float) -> Column:
+    """Whether two multisets of these sizes can be similar enough."""
+    return F.least(a, b) >= threshold * F.greatest(a, b)
+
+
+def _pair(a: str, b: str) -> tuple[Column, Column]:
+    return F.least(a, b).alias("u"), F.greatest(a, b).alias("v")
+
+
+def _apart(members: DataFrame, components: DataFrame, step: int) -> DataFrame:
+    """The members of buckets that hold several components, with the bucket's largest component
+    and a pivot of it that changes with ``step``."""
     placed = members.join(components, "node", "left").select(
         "bucket", "node", "size", F.coalesce("component", "node").alias("component")
     )
+    drawn = F.struct(F.xxhash64("node", "bucket", F.lit(step)).alias("draw"), "node", "size")
     largest = (
         placed.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("rows"), F.min(drawn).alias("pivot"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
+        .agg(F.max(F.struct("rows", "component", "pivot")).alias("top"), F.count("*").alias("components"))
         .where("components > 1")
-        .drop("components")
+        .select("bucket", F.col("top.component").alias("largest"), F.col("top.pivot").alias("pivot"))
     )
-    split = stored(placed.join(largest, "bucket"))
-    one, other = split.where("component != largest").alias("one"), split.alias("other")
-    rest = (
-        one.join(other, "bucket")
-        .where("one.component != other.component")
-        .where(F.least("one.size", "other.size") >= threshold * F.greatest("one.size", "other.size"))
-        .select(F.least("one.node", "other.node").alias("u"), F.greatest("one.node", "other.node").alias("v"))
-        .distinct()
-        .join(to_first, ["u", "v"], "left_anti")
-    )
-    settled = components.select(F.col("node").alias("u"), F.col("component").alias("v"))
-    return connected_components(settled.union(similar(rest, items, threshold)))
+    return placed.join(largest, "bucket")
 
 
 def text_key(text: Column) -> Column:
