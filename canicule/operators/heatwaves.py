@@ -115,7 +115,7 @@ def reconcile_reports(left: DataFrame, right: DataFrame) -> DataFrame:
 
     One row per heatwave present in either report and not identical in both:
     location, from_date, ``status`` (``only_left``, ``only_right`` or
-    ``changed``) and both versions' to_date, duration and maximum.  Stations
+    ``changed``) and both versions' to_date, duration, tropical days and maximum.  Stations
     and dates match null-safely; a NaN maximum equals a NaN maximum.
     """
     cols = ["to_date", "duration_in_days", "number_of_tropical_days", "max_temperature"]
@@ -148,6 +148,24 @@ def reconcile_reports(left: DataFrame, right: DataFrame) -> DataFrame:
         F.coalesce("_l_loc", "_r_loc").alias("location"),
         F.coalesce("_l_from", "_r_from").alias("from_date"),
         status.alias("status"),
-        *[F.col(f"left_{c}") for c in ("to_date", "duration_in_days", "max_temperature")],
-        *[F.col(f"right_{c}") for c in ("to_date", "duration_in_days", "max_temperature")],
+        *[F.col(f"left_{c}") for c in cols],
+        *[F.col(f"right_{c}") for c in cols],
     ).where(F.col("status").isNotNull())
+
+
+def diff_report_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed between an earlier and a later run of the report.
+
+    One row per heatwave that was ``added``, ``removed`` or ``changed``, with each run's
+    values side by side; a heatwave whose first day moved is one removed and one added.
+    """
+    kinds = F.create_map(
+        *map(F.lit, ("only_left", "removed", "only_right", "added", "changed", "changed"))
+    )
+    cols = ("to_date", "duration_in_days", "number_of_tropical_days", "max_temperature")
+    return reconcile_reports(before, after).select(
+        "location",
+        "from_date",
+        kinds[F.col("status")].alias("change"),
+        *(F.col(f"{side}_{c}").alias(f"{c}_{run}") for c in cols for side, run in (("left", "before"), ("right", "after"))),
+    )

@@ -32,10 +32,10 @@ def duplicate_reading_keys(observations: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(tx).alias("distinct_tx"),
-            F.count_distinct(F.struct(*OBSERVATION_COLUMNS)).alias("_variants"),
+            (F.min(F.struct(*OBSERVATION_COLUMNS)) == F.max(F.struct(*OBSERVATION_COLUMNS))).alias("identical"),
         )
         .where(F.col("rows") > 1)
-        .select("location", "dtg", "rows", "distinct_tx", (F.col("_variants") == 1).alias("identical"))
+        .select("location", "dtg", "rows", "distinct_tx", "identical")
     )
 
 
@@ -49,10 +49,9 @@ def conflicting_readings(observations: DataFrame) -> DataFrame:
         .agg(
             F.min(real).alias("min_tx"),
             F.max(real).alias("max_tx"),
-            F.count_distinct(real).alias("_values"),
             F.count(F.lit(1)).alias("rows"),
         )
-        .where(F.col("_values") >= 2)
+        .where(F.col("min_tx") < F.col("max_tx"))
         .select(
             "location",
             "dtg",
@@ -208,7 +207,7 @@ def reading_spikes(
     )
 
 
-def approx_stations_per_month(observations: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_stations_per_month(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Readings and approximate distinct stations per calendar month.
 
     The station count is a HyperLogLog++ estimate (``rsd`` relative standard

@@ -47,12 +47,12 @@ def nfc_casefold(names: Column) -> Column:
     return F.pandas_udf(_nfc_casefold_series, "string")(names)
 
 
-def _most_frequent(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Per ``key``, the most frequent non-null ``value``; ties to the smallest."""
+def _most_frequent(counted: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Per ``key``, the non-null ``value`` with the most ``rows``; ties to the smallest."""
     counts = (
-        df.where(value.isNotNull())
+        counted.where(value.isNotNull())
         .groupBy(key, value.alias(name))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("rows").alias("_n"))
     )
     rank = Window.partitionBy(key).orderBy(F.col("_n").desc(), F.col(name).asc())
     return (
@@ -62,6 +62,23 @@ def _most_frequent(df: DataFrame, key: str, value: Column, name: str) -> DataFra
     )
 
 
+def attribute_counts(observations: DataFrame) -> DataFrame:
+    """Every combination of a station's attributes with its readings, stored.
+
+    The one pass over the readings that the registry needs: attributes repeat on every
+    reading, so what is left has a few rows per station.
+    """
+    return stored(
+        observations.where(F.col("LOCATION").isNotNull() & (F.col("LOCATION") != ""))
+        .groupBy(F.col("LOCATION").alias("location"), "NAME", "LATITUDE", "LONGITUDE", "ALTITUDE")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("DTG").alias("first_reading"),
+            F.max("DTG").alias("last_reading"),
+        )
+    )
+
+
 def station_registry(observations: DataFrame) -> DataFrame:
     """One clean record per station code (null and empty codes left out).
 
@@ -70,28 +87,17 @@ def station_registry(observations: DataFrame) -> DataFrame:
     are normalised after a (station, name) count, so the Python step sees each
     distinct spelling once per task, not every reading.
     """
-    obs = observations.where(F.col("LOCATION").isNotNull() & (F.col("LOCATION") != ""))
-    obs = obs.withColumnRenamed("LOCATION", "location")
-    names = (
-        obs.where(F.col("NAME").isNotNull())
-        .groupBy("location", "NAME")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("name", nfc(F.col("NAME")))
-        .groupBy("location", "name")
-        .agg(F.sum("_n").alias("_n"))
-    )
-    rank = Window.partitionBy("location").orderBy(F.col("_n").desc(), F.col("name").asc())
-    name = names.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") == 1).select(
-        "location", "name"
-    )
-    base = obs.groupBy("location").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.min("DTG").alias("first_reading"),
-        F.max("DTG").alias("last_reading"),
+    counted = attribute_counts(observations)
+    names = counted.where(F.col("NAME").isNotNull()).groupBy("location", "NAME").agg(F.sum("rows").alias("rows"))
+    name = _most_frequent(names.select("location", nfc(F.col("NAME")).alias("_nfc"), "rows"), "location", F.col("_nfc"), "name")
+    base = counted.groupBy("location").agg(
+        F.sum("rows").alias("readings"),
+        F.min("first_reading").alias("first_reading"),
+        F.max("last_reading").alias("last_reading"),
         F.count_distinct("NAME").alias("name_variants"),
     )
     coords = [
-        _most_frequent(obs, "location", F.col(c), c.lower())
+        _most_frequent(counted, "location", F.col(c), c.lower())
         for c in ("LATITUDE", "LONGITUDE", "ALTITUDE")
     ]
     out = base.join(name, "location", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canicule.operators.heatwaves import diff_report_runs
 from canicule.plans.heatwave_jobs import heatwaves
 from canicule.schema import DEFAULT_CRITERIA, HeatwaveCriteria
 from canicule.sources.reports import (
@@ -13,6 +14,7 @@ from canicule.sources.reports import (
     write_partitioned_by_year,
 )
 from canicule.sources.storage import job_dir
+from canicule.sources.tables import read_table
 
 
 def json_report(
@@ -60,3 +62,10 @@ def partitioned_report_write(
     """Write the report partitioned by year, replacing only the years written."""
     out_dir = out_dir or job_dir(spark, "partitioned_report_write", data_dir)
     return write_partitioned_by_year(heatwaves(spark, data_dir, criteria), out_dir)
+
+
+def heatwave_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwaves added, removed or changed between two stored runs of the report."""
+    return diff_report_runs(
+        read_table(spark, data_dir, "report_before"), read_table(spark, data_dir, "report_after")
+    )

@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from canicule.sources.storage import job_dir
 from canicule.streaming import readings as ST
 
-# The files of the observation table inside the data folder.
-OBSERVATION_FILES = "observations.parquet"
+
+def observation_files(data_dir: str) -> str:
+    """The observation table as a file stream reads it, be it one file or a folder of part files.
+
+    A stream lists the contents of a plain path, which must be a folder; a pattern may also
+    name a file.
+    """
+    return f"{data_dir.rstrip('/')}/observations.parque[t]"
 
 
 def streaming_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily maxima maintained from a stream of readings, late ones included."""
     base = job_dir(spark, "streaming_daily_max", data_dir)
     return ST.streaming_daily_max(
-        spark, data_dir, f"{base}/store", f"{base}/checkpoint", files=OBSERVATION_FILES
+        spark, observation_files(data_dir), f"{base}/store", f"{base}/checkpoint"
     )
 
 
@@ -29,7 +35,7 @@ def streaming_heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatwaves kept current from a stream of readings."""
     base = job_dir(spark, "streaming_heatwaves", data_dir)
     return ST.streaming_heatwaves(
-        spark, data_dir, f"{base}/store", f"{base}/checkpoint", files=OBSERVATION_FILES
+        spark, observation_files(data_dir), f"{base}/store", f"{base}/checkpoint"
     )
 
 
@@ -37,7 +43,7 @@ def streaming_warm_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm runs kept current from a stream of readings."""
     base = job_dir(spark, "streaming_warm_runs", data_dir)
     return ST.streaming_warm_runs(
-        spark, data_dir, f"{base}/store", f"{base}/checkpoint", files=OBSERVATION_FILES
+        spark, observation_files(data_dir), f"{base}/store", f"{base}/checkpoint"
     )
 
 
@@ -45,5 +51,5 @@ def streaming_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading stored once from a stream with late copies."""
     base = job_dir(spark, "streaming_dedup_readings", data_dir)
     return ST.streaming_dedup(
-        spark, data_dir, f"{base}/table", f"{base}/checkpoint", files=OBSERVATION_FILES
+        spark, observation_files(data_dir), f"{base}/table", f"{base}/checkpoint"
     )

@@ -8,7 +8,6 @@ files on storage.  Hidden and temporary files (base name starting with ``.`` or
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,21 +78,19 @@ def strict_text_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return FW.strict_observations(read_obs_lines(spark, data_dir))
 
 
-def load_parsed(parsed: DataFrame, out_dir: str, keys: tuple[str, ...] = ("path",)) -> DataFrame:
-    """Write accepted rows to ``<out_dir>/observations`` and the rest to ``<out_dir>/quarantine``.
+def load_parsed(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Write every parsed line to ``<out_dir>/lines`` and return the accepted observations.
 
-    Both tables are replaced on every run.  The parse is persisted for the two
-    writes so that it runs once.  Returns the written observation table.
+    The lines are written in one pass, accepted and rejected ones in partitions of their own;
+    the table is replaced on every run.  :func:`written_lines` reads both sides.
     """
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(FW.quarantined(parsed, keys), f"{out_dir}/quarantine")
-        return write_parquet(
-            parsed.where(F.col("status") == "ok").select(*OBSERVATION_COLUMNS),
-            f"{out_dir}/observations",
-        )
-    finally:
-        parsed.unpersist()
+    return written_lines(parsed, out_dir).where("accepted").select(*OBSERVATION_COLUMNS)
+
+
+def written_lines(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """The parsed lines, stored under ``<out_dir>/lines`` by ``accepted`` and read back."""
+    marked = parsed.withColumn("accepted", F.col("status") == "ok")
+    return write_parquet(marked, f"{out_dir}/lines", partition_by=["accepted"], schema=marked.schema)
 
 
 def ingest_text_files(
@@ -143,19 +140,13 @@ def upsert_text_into_observations(
 ) -> DataFrame:
     """Merge newly parsed text deliveries into the observation table.
 
-    The parse quarantines bad lines as :func:`ingest_text_files` does and stages
-    the accepted rows (with path and line number) as a table; the merge then
-    starts from the stored rows, and the merged table is written to
+    The parse quarantines bad lines as :func:`ingest_text_files` does; the merge then
+    starts from the stored lines, and the merged table is written to
     ``<out_dir>/observations``.
     """
     out_dir = out_dir or job_dir(spark, "upsert_text_into_observations", data_dir)
-    parsed = parsed_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(FW.quarantined(parsed), f"{out_dir}/quarantine")
-        staged = write_parquet(FW.accepted(parsed), f"{out_dir}/staged")
-    finally:
-        parsed.unpersist()
-    merged = merge_observations(read_observations(spark, data_dir), staged)
+    lines = written_lines(parsed_lines(spark, data_dir), out_dir)
+    merged = merge_observations(read_observations(spark, data_dir), lines.where("accepted"))
     return write_parquet(merged, f"{out_dir}/observations")
 
 

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from canicule.functions.cells import cast_cell, is_malformed, is_readable, strip_ws
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_FIELDS
@@ -57,9 +58,10 @@ def is_comment(line: Column) -> Column:
     return line.startswith("#")
 
 
-def is_header(line: Column) -> Column:
-    """A header line: ``#``, optional white space, ``DTG`` and later ``LOCATION``."""
-    return line.rlike(HEADER_PATTERN)
+def is_header(line: Column, pattern: str = HEADER_PATTERN) -> Column:
+    """A header line: ``#``, optional white space, ``DTG`` and later ``LOCATION``, unless
+    ``pattern`` says otherwise."""
+    return line.rlike(pattern)
 
 
 def layout_offsets(header: Column) -> Column:
@@ -77,10 +79,12 @@ def layout_offsets(header: Column) -> Column:
     )
 
 
-def file_headers(lines: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
+def file_headers(
+    lines: DataFrame, keys: Sequence[str] = ("path",), pattern: str = HEADER_PATTERN
+) -> DataFrame:
     """Each file's header: ``keys``, ``header_line`` (its number) and ``header``."""
     return (
-        lines.where(is_header(F.col("line")))
+        lines.where(is_header(F.col("line"), pattern))
         .groupBy(*keys)
         .agg(
             F.min("line_number").alias("header_line"),
@@ -89,28 +93,30 @@ def file_headers(lines: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame
     )
 
 
-def file_layouts(lines: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
+def file_layouts(
+    lines: DataFrame, keys: Sequence[str] = ("path",), pattern: str = HEADER_PATTERN
+) -> DataFrame:
     """Each file's layout: ``keys``, ``header_line`` and ``offsets`` (ascending)."""
-    return file_headers(lines, keys).select(
+    return file_headers(lines, keys, pattern).select(
         *keys, "header_line", layout_offsets(F.col("header")).alias("offsets")
     )
 
 
-def layout_is_usable(offsets: Column) -> Column:
-    """Seventeen or eighteen offsets make a readable layout."""
+def layout_is_usable(offsets: Column, fields: int = N_FIELDS) -> Column:
+    """A readable layout has one offset per field, and maybe one for the end of the last."""
     n = F.size(offsets)
-    return (n == N_FIELDS) | (n == N_FIELDS + 1)
+    return (n == fields) | (n == fields + 1)
 
 
-def cut_cells(line: Column, offsets: Column) -> list[Column]:
-    """The seventeen stripped text cells of a data line, in field order.
+def cut_cells(line: Column, offsets: Column, fields: int = N_FIELDS) -> list[Column]:
+    """The stripped text cells of a data line, one per field and in their order.
 
     Field ``j`` is the text from offset ``j`` to offset ``j+1`` (the end of the
     line if there is no such offset).  Positions past a short line give ``''``.
     Lengths and positions count Unicode code points.
     """
     cells = []
-    for j in range(N_FIELDS):
+    for j in range(fields):
         start = F.try_element_at(offsets, F.lit(j + 1))
         end = F.try_element_at(offsets, F.lit(j + 2))
         length = F.coalesce(end - start, F.length(line) + F.lit(1))
@@ -126,12 +132,8 @@ def spread(df: DataFrame) -> DataFrame:
     file cannot skew a task); inputs that already fill the cluster are left
     as they are.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def attach_layouts(
@@ -152,17 +154,27 @@ def attach_layouts(
 
 
 def data_lines_with_layout(
-    lines: DataFrame, keys: Sequence[str] = ("path",), *, skip_hidden: bool = True
+    lines: DataFrame,
+    keys: Sequence[str] = ("path",),
+    *,
+    skip_hidden: bool = True,
+    header: str = HEADER_PATTERN,
+    offsets: Sequence[int] | None = None,
 ) -> DataFrame:
     """Non-comment lines with their file's ``header_line`` and ``offsets``.
 
+    Given ``offsets`` hold for every line, and no header is looked for.
+
     Files without a header keep their lines with null ``offsets``, so that
     callers can quarantine them rather than lose them silently.
     """
     if skip_hidden:
         lines = lines.where(is_visible(F.col(keys[-1])))
-    layouts = file_layouts(lines, keys)
     data = spread(lines.where(~is_comment(F.col("line"))))
+    if offsets is not None:
+        fixed = F.array(*map(F.lit, offsets))
+        return data.withColumns({"header_line": F.lit(None).cast("bigint"), "offsets": fixed})
+    layouts = file_layouts(lines, keys, header)
     return attach_layouts(data, layouts, keys)
 
 
@@ -177,30 +189,42 @@ def split_lines(
 
 
 def parse_lines(
-    lines: DataFrame, keys: Sequence[str] = ("path",), *, skip_hidden: bool = True
+    lines: DataFrame,
+    keys: Sequence[str] = ("path",),
+    *,
+    skip_hidden: bool = True,
+    fields: Sequence[tuple[str, DataType]] = OBSERVATION_FIELDS,
+    header: str = HEADER_PATTERN,
+    offsets: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Parse data lines into observations, classifying every line.
+    """Parse data lines into typed rows, classifying every line.
+
+    The rows are observations unless ``fields`` names other columns and types (strings,
+    doubles, timestamps).  Columns lie where each file's ``header`` line puts them, or at the
+    given ``offsets``.
 
     Returns ``keys``, ``line_number``, ``line``, ``status``, ``reason`` and the
-    seventeen typed fields.  ``status`` is ``ok`` for a readable line,
+    typed fields.  ``status`` is ``ok`` for a readable line,
     ``no_header`` for a line of a file without header, ``bad_layout`` when the
-    header yields neither 17 nor 18 offsets, and ``malformed`` when a non-empty
+    header does not yield one offset per field (and maybe one more), and ``malformed`` when a non-empty
     timestamp or number cell cannot be read; ``reason`` names the offending
     cells.  Comment lines are not returned.
     """
-    data = data_lines_with_layout(lines, keys, skip_hidden=skip_hidden)
-    offsets = F.col("offsets")
-    cells = cut_cells(F.col("line"), offsets)
-    cell_cols = [f"_c{j}" for j in range(N_FIELDS)]
+    data = data_lines_with_layout(
+        lines, keys, skip_hidden=skip_hidden, header=header, offsets=offsets
+    )
+    places, count = F.col("offsets"), len(fields)
+    cells = cut_cells(F.col("line"), places, count)
+    cell_cols = [f"_c{j}" for j in range(count)]
     cut = data.select(
         *keys,
         "line_number",
         "line",
-        offsets.isNotNull().alias("_has_header"),
-        F.coalesce(layout_is_usable(offsets), F.lit(False)).alias("_usable"),
+        places.isNotNull().alias("_has_header"),
+        F.coalesce(layout_is_usable(places, count), F.lit(False)).alias("_usable"),
         *[c.alias(name) for c, name in zip(cells, cell_cols)],
     )
-    ok_cols = [f"_ok{j}" for j in range(N_FIELDS)]
+    ok_cols = [f"_ok{j}" for j in range(count)]
     checked = cut.select(
         *keys,
         "line_number",
@@ -210,12 +234,12 @@ def parse_lines(
         *cell_cols,
         *[
             is_readable(F.col(name), dtype).alias(ok)
-            for name, ok, (_, dtype) in zip(cell_cols, ok_cols, OBSERVATION_FIELDS)
+            for name, ok, (_, dtype) in zip(cell_cols, ok_cols, fields)
         ],
     )
     bad = [
         F.when(~F.col(ok), F.concat(F.lit(f"{field}="), F.col(name)))
-        for name, ok, (field, _) in zip(cell_cols, ok_cols, OBSERVATION_FIELDS)
+        for name, ok, (field, _) in zip(cell_cols, ok_cols, fields)
     ]
     all_ok = F.lit(True)
     for ok in ok_cols:
@@ -231,7 +255,7 @@ def parse_lines(
         "*",
         *[
             F.when(F.col("_usable"), cast_cell(F.col(name), dtype)).alias(field)
-            for name, (field, dtype) in zip(cell_cols, OBSERVATION_FIELDS)
+            for name, (field, dtype) in zip(cell_cols, fields)
         ],
     )
     parsed = typed.select(
@@ -241,9 +265,9 @@ def parse_lines(
         status.alias("status"),
         F.when(status == "malformed", reason)
         .when(status == "no_header", F.lit("file has no header line"))
-        .when(status == "bad_layout", F.lit("header gives neither 17 nor 18 column offsets"))
+        .when(status == "bad_layout", F.lit(f"header gives neither {count} nor {count + 1} column offsets"))
         .alias("reason"),
-        *OBSERVATION_COLUMNS,
+        *(name for name, _ in fields),
     )
     # Callers filter on ``status``.  Catalyst would push such a filter below this
     # projection and cut every cell twice (once for the filter, once for the

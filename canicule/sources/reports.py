@@ -61,5 +61,7 @@ def write_partitioned_by_year(report: DataFrame, path: str) -> DataFrame:
     the table stay.  Returns the whole table read back, ``year`` first.
     """
     with_year = report.withColumn("year", F.year("from_date"))
-    table = write_parquet(with_year, path, partition_by=["year"], dynamic_partitions=True)
+    table = write_parquet(
+        with_year, path, partition_by=["year"], dynamic_partitions=True, schema=with_year.schema
+    )
     return table.select("year", *report.columns)

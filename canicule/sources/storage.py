@@ -10,11 +10,13 @@ the re-read of files.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,7 +46,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The folder of ``job`` reading from ``source``: one per job and source, so
     runs over different inputs never mix their output."""
-    return work_dir(spark, job, re.sub(r"[^A-Za-z0-9]+", "_", source).strip("_"))
+    readable = re.sub(r"[^A-Za-z0-9]+", "_", source).strip("_")
+    return work_dir(spark, job, f"{readable}-{hashlib.sha256(source.encode()).hexdigest()[:8]}")
 
 
 def write_parquet(
@@ -53,11 +56,13 @@ def write_parquet(
     *,
     partition_by: Sequence[str] = (),
     dynamic_partitions: bool = False,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing what was there; read it back.
 
     With ``dynamic_partitions`` only the partitions present in ``df`` are
-    replaced and the others stay as they are.
+    replaced and the others stay as they are.  With a ``schema`` nothing is inferred on
+    reading back, so a table without any rows can be partitioned too.
     """
     writer = df.write.mode("overwrite")
     if dynamic_partitions:
@@ -65,7 +70,8 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    return (reader.schema(schema) if schema else reader).parquet(path)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The file stream source records in its checkpoint which files each micro-batch
 read, so after a restart finished files are not read again and an unfinished
-batch is replayed with the same files.  Every batch writes its typed rows and
-its quarantined lines to partitions named by the batch id, replacing that
+batch is replayed with the same files.  Every batch writes its lines to
+a partition named by the batch id, replacing that
 partition on a replay: the tables end up holding each file's rows once.
 Hidden and temporary names (starting with ``.`` or ``_``) are skipped by the
 file listing itself.
@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from canicule.sources import fixed_width as FW
-from canicule.sources.archives import archive_lines
+from canicule.sources.archives import ARCHIVE_FILES, archive_lines
 from canicule.sources.text import number_lines
 from canicule.streaming.readings import run_to_completion
 
@@ -28,22 +29,10 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def _write_parsed(parsed: DataFrame, keys: list[str], out: str, batch_id: int) -> None:
-    parsed = parsed.persist()
-    try:
-        (
-            parsed.where(F.col("status") == "ok")
-            .select(*OBSERVATION_COLUMNS)
-            .write.mode("overwrite")
-            .parquet(f"{out}/observations/batch={batch_id}")
-        )
-        (
-            parsed.where(F.col("status") != "ok")
-            .select(*keys, *QUARANTINE_COLUMNS)
-            .write.mode("overwrite")
-            .parquet(f"{out}/quarantine/batch={batch_id}")
-        )
-    finally:
-        parsed.unpersist()
+    """Write a batch in one pass, accepted and rejected lines in partitions of their own."""
+    parsed.select(
+        *keys, *QUARANTINE_COLUMNS, *OBSERVATION_COLUMNS, (F.col("status") == "ok").alias("accepted")
+    ).write.mode("overwrite").partitionBy("accepted").parquet(f"{out}/lines/batch={batch_id}")
 
 
 def _ingest_text_batch(scanned: DataFrame, batch_id: int, out: str) -> None:
@@ -59,9 +48,12 @@ def _ingest_archive_batch(archives: DataFrame, batch_id: int, out: str) -> None:
 
 def read_loaded(spark: SparkSession, out: str) -> DataFrame:
     """The observation table written by an ingestion stream (empty before the first batch)."""
+    schema = StructType([*OBSERVATION_SCHEMA, StructField("accepted", BooleanType())])
     try:
-        return spark.read.parquet(f"{out}/observations").select(*OBSERVATION_COLUMNS)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(f"{out}/lines").where("accepted").drop("accepted")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], OBSERVATION_SCHEMA)
 
 
@@ -100,7 +92,7 @@ def ingest_archive_stream(
     archives = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.tgz")
+        .option("pathGlobFilter", ARCHIVE_FILES)
         .option("recursiveFileLookup", True)
         .load(landing)
     )

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from canicule.schema import DEFAULT_CRITERIA, OBSERVATION_SCHEMA, HeatwaveCriteria
 from canicule.streaming.store import apply_batch, current_daily, current_report
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_readings_stream(
     spark: SparkSession,
@@ -108,8 +111,9 @@ def streaming_dedup(
     ``dropDuplicates`` over all seventeen fields keeps the keys seen so far in
     the state store (checkpointed with the query), and the file sink commits
     each batch exactly once.  Without a watermark the state holds every
-    distinct reading; on large streams use the RocksDB state store provider.
+    distinct reading, so it is kept in RocksDB on disk rather than on the heap.
     """
+    spark.conf.set(STATE_STORE, ROCKSDB)
     stream = read_readings_stream(spark, source, files).dropDuplicates()
     query = (
         stream.writeStream.format("parquet")

@@ -45,7 +45,9 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The store table at ``path``, or an empty one before the first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch bigint")
 
 

@@ -191,3 +191,23 @@ def test_layout_conflicts_group_files_by_layout(spark, monkeypatch):
     }
     rows = {r.path: r.status for r in FW.parse_lines(lines).collect()}
     assert rows == {"a.txt": "ok", "b.txt": "ok", "w.txt": "ok", "n.txt": "no_header"}
+
+
+def test_any_schema_and_given_offsets(spark):
+    from pyspark.sql import types as T
+
+    fields = [("name", T.StringType()), ("surname", T.StringType()), ("age", T.DoubleType()), ("at", T.TimestampNTZType())]
+    rows = [
+        ("# name  surname  age  DateTime", 1),
+        ("John    Doe      30   2003-07-01 00:10:00", 2),
+        ("Jane    Roe      old  2003-07-01 00:10:00", 3),
+    ]
+    lines = spark.createDataFrame([("f", n, line) for line, n in rows], "path string, line_number long, line string")
+    expected = ("John", "Doe", 30.0, dt.datetime(2003, 7, 1, 0, 10))
+    for layout in ({"offsets": [0, 8, 17, 22]}, {"header": r"^#\s*name.*DateTime"}):
+        parsed = {r.line_number: r for r in FW.parse_lines(lines, fields=fields, **layout).collect()}
+        assert parsed[2].status == "ok" and parsed[3].status == "malformed"
+        if "offsets" in layout:
+            assert (parsed[2].name, parsed[2].surname, parsed[2].age, parsed[2]["at"]) == expected
+    two = FW.cut_cells(F.lit("John Doe  30"), F.array(F.lit(0), F.lit(9), F.lit(15)), 2)
+    assert list(spark.range(1).select(*two).first()) == ["John Doe", "30"]

@@ -22,7 +22,7 @@ def _key(row):
 def test_every_data_line_is_loaded_or_quarantined_once(spark, sf001, scratch):
     first = T.ingest_text_files(spark, sf001, scratch).count()
     table = T.ingest_text_files(spark, sf001, scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = spark.read.parquet(f"{scratch}/lines").where("not accepted")
     lines = read_obs_lines(spark, sf001)
     visible = lines.where(FW.is_visible(lines["path"]))
     data = visible.where(~lines["line"].startswith("#")).count()
@@ -49,7 +49,7 @@ def test_upsert_matches_a_plain_merge(spark, sf001, scratch):
     expected = Counter(_key(tuple(r[c] for c in OBSERVATION_COLUMNS)) for r in kept + list(winners.values()))
     got = Counter(_key(tuple(r)) for r in merged.collect())
     assert got == expected
-    again = T.merge_observations(merged, spark.read.parquet(f"{scratch}/staged"))
+    again = T.merge_observations(merged, spark.read.parquet(f"{scratch}/lines").where("accepted"))
     assert Counter(_key(tuple(r)) for r in again.collect()) == got
 
 

@@ -134,3 +134,15 @@ def test_text_ingest_stream_loads_each_file_once_across_restarts(spark, scratch)
     assert first == 4
     assert rows_of(loaded) == rows_of(again)
     assert loaded.count() == FW.accepted(batch).count() == 5
+
+
+def test_streaming_jobs_read_a_folder_of_part_files(spark, sf001, scratch):
+    from canicule.plans import heatwave_jobs, streaming_jobs
+
+    spark.read.parquet(f"{sf001}/observations.parquet").repartition(3).write.parquet(f"{scratch}/observations.parquet")
+    expected = heatwave_jobs.daily_max(spark, sf001).count()
+    assert expected > 0
+    for folder in (sf001, scratch):
+        assert streaming_jobs.streaming_daily_max(spark, folder).count() == expected
+    distinct = spark.read.parquet(f"{sf001}/observations.parquet").distinct().count()
+    assert streaming_jobs.streaming_dedup_readings(spark, scratch).count() == distinct
