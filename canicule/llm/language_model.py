@@ -25,7 +25,7 @@ FITTING_STEPS = 2
 # Words per lattice calculation.
 WORDS_AT_ONCE = 50_000
 # A word is common if it makes up at least one in so many tokens: there are no more such words.
-COMMON = 30_000
+COMMON = 100_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 END = ""  # stands for the end of a text; no word is empty
@@ -42,8 +42,10 @@ class Lattice:
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], 256 + order
+        # Marks of all beginnings of pieces, so that most substrings are dropped early.
+        starts = {p[:k] for p in pieces for k in range(2, len(p) + 1)}
         self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[keys >> np.uint64(42)] = True
+        self.maybe[np.array([self._key(p) for p in starts], np.uint64) >> np.uint64(42)] = True
         self.log_p = np.log(weights / weights.sum())
 
     @staticmethod
@@ -53,20 +55,22 @@ class Lattice:
         return total * int(BASE) % (1 << 64)
 
     def arcs(self, text: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """Per length, the piece that starts at each byte and has that length, or -1.
-        ``ends`` has the end of the word each byte belongs to."""
+        """Per length, up to the longest found, the piece that starts at each byte and has that
+        length, or -1.  ``ends`` has the end of the word each byte belongs to."""
         size = len(text)
         with np.errstate(over="ignore"):
             powers = np.cumprod(np.append(np.uint64(1), np.full(size, BASE)))
             inverses = np.cumprod(np.append(np.uint64(1), np.full(size, INVERSE)))
             sums = np.append(np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers[:-1]))
-            found = [text.astype(np.int64)]
+            found, at = [text.astype(np.int64)], np.arange(size)
             for length in range(2, self.longest + 1):
-                piece = np.full(size, -1)
-                at = np.flatnonzero(np.arange(size) + length <= ends)
+                at = at[at + length <= ends[at]]
                 key = (sums[at + length] - sums[at]) * inverses[at] * BASE
-                likely = self.maybe[key >> np.uint64(42)]
-                at, key = at[likely], key[likely]
+                begun = self.maybe[key >> np.uint64(42)]
+                at, key = at[begun], key[begun]
+                if not len(at):
+                    break
+                piece = np.full(size, -1)
                 place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 same = self.keys[place] == key
                 piece[at[same]] = self.ids[place[same]]
@@ -88,7 +92,7 @@ class Lattice:
         for end in range(1, int(sizes.max(initial=0)) + 1):
             live = int(np.searchsorted(-sizes, -end, side="right"))
             total = np.full(live, -np.inf)
-            for length in range(1, min(self.longest, end) + 1):
+            for length in range(1, min(len(arcs), end) + 1):
                 piece = arcs[length - 1][starts[:live] + end - length]
                 at = np.flatnonzero(piece >= 0)
                 total[at] = np.logaddexp(total[at], prefix[places[at] + end - length] + self.log_p[piece[at]])
@@ -118,7 +122,7 @@ class Lattice:
                 live = int(np.searchsorted(-sizes, -back, side="right"))
                 start = sizes[:live] - back
                 total = np.full(live, -np.inf)
-                for length in range(1, min(self.longest, back) + 1):
+                for length in range(1, min(len(arcs), back) + 1):
                     piece = arcs[length - 1][starts[:live] + start]
                     at = np.flatnonzero(piece >= 0)
                     rest = self.log_p[piece[at]] + suffix[places[at] + start[at] + length]
