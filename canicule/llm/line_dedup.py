@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canicule.sources.storage import stored
+
 MIN_WORDS = 50
 MASK = (1 << 64) - 1
 
@@ -95,7 +97,7 @@ def remove_repeated_passages(
     Chunks travel as 128-bit digests of their bytes, about a hundredth of the text; only
     the final cut brings the texts together with their line ranges.
     """
-    ranges = repeated_chunks(chunk_table(docs, min_words, spacing, id_col=id_col, text_col=text_col))
+    ranges = repeated_chunks(stored(chunk_table(docs, min_words, spacing, id_col=id_col, text_col=text_col)))
     packed = docs.select(F.struct("*").alias("row")).join(ranges, F.col("row")[id_col] == F.col("id"), "left")
     lines = F.split(F.col("row")[text_col], "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("ranges", lambda r: (r["first"] <= i) & (i < r["end"])))
