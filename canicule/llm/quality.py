@@ -45,9 +45,11 @@ def _sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Rows summed by key, into an array of ``size`` rows."""
     total = np.zeros((size, rows.shape[1]), np.float32)
     if len(keys):
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        total[keys[order][first]] = np.add.reduceat(rows[order], first)
+        if (np.diff(keys) < 0).any():  # words come in the order of their texts
+            order = np.argsort(keys, kind="stable")
+            keys, rows = keys[order], rows[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        total[keys[first]] = np.add.reduceat(rows, first)
     return total
 
 
@@ -208,7 +210,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
         index = index_vectors()
         for batch in batches:
             flat = batch.append_column("text", pc.struct_field(batch["row"], text_col))
-            for part in slices(flat, "text"):
+            for part in slices(flat, "text", 1 << 20):
                 rows = document_vectors(part["text"], model.word_vectors, index)
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(model.scores(rows))], ["row", "score"])
 
