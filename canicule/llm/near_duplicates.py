@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canicule.llm.graph import connected_components
@@ -25,9 +25,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
-# Texts that pivots left apart are compared one by one when that takes at most so many pairs
-# per text in a shared bucket.
-REST_PAIRS = 2
 
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
@@ -152,10 +149,10 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     Within a band's bucket every text is first compared with the bucket's smallest node.
     Where that leaves several components, the texts outside the largest one are compared with
     one pivot of it, another in every bucket and round: a dense group of copies grows
-    together at one comparison per text and bucket.  Once few texts remain apart, or pivots
-    find little more, each of them is compared with all texts of the other components.  So
-    every candidate pair is either compared or already connected, and no group of copies is
-    expanded into all its pairs.
+    together at one comparison per text and bucket.  Once pivots find little more, the texts
+    still apart are compared wherever they share one of their rarest shingles, which similar
+    texts always do (``rare_shingles``).  So no link between candidates is lost, and neither a
+    group of copies nor the many texts around one common passage are expanded into all pairs.
     """
     buckets = signed.select("id", "node", "size", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
@@ -165,32 +162,53 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
 
     to_first = members.where("node > first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
     components = connected_components(similar(to_first, items, threshold))
+    outside = F.col("component") != F.col("largest")
     for step in itertools.count():
-        apart = stored(_apart(members, components, step))
-        outside = F.col("component") != F.col("largest")
-        rows, pairs = apart.groupBy("bucket").agg(
-            F.count("*").alias("rows"), F.count(F.when(outside, 1)).alias("outside")
-        ).agg(F.sum("rows"), F.sum(F.col("rows") * F.col("outside"))).first()
-        if not rows:
-            return components
-        settled = components.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        if pairs <= REST_PAIRS * rows:
-            break
+        apart = stored(_apart(members.select("bucket", "node", "size"), components, step))
         to_pivot = apart.where(outside & _comparable("size", "pivot.size", threshold)).select(*_pair("node", "pivot.node"))
         found = stored(similar(to_pivot.distinct(), items, threshold))
-        if found.count() * 20 < rows:
-            settled = settled.union(found)
+        links = found.count()
+        if links:
+            components = _joined(components, found)
+        if links * 20 <= apart.count():
             break
-        components = connected_components(settled.union(found))
+
+    rare = stored(rare_shingles(items.join(apart.select("node").distinct(), "node", "left_semi"), threshold))
+    apart = stored(_apart(rare, components, 0))
     one, other = apart.where(outside).alias("one"), apart.alias("other")
+    most_shared = F.least("one.remaining", "other.remaining")
     rest = (
         one.join(other, "bucket")
         .where("one.component != other.component")
-        .where(_comparable("one.size", "other.size", threshold))
+        .where(most_shared >= threshold * (F.col("one.size") + F.col("other.size") - most_shared))
         .select(*_pair("one.node", "other.node"))
         .distinct()
     )
-    return connected_components(settled.union(similar(rest, items, threshold)))
+    return _joined(components, similar(rest, items, threshold))
+
+
+def rare_shingles(items: DataFrame, threshold: float) -> DataFrame:
+    """``(bucket, node, size, remaining)``: the rarest shingles of each text of ``items(node, items)``.
+
+    All texts order their shingles alike, from rare to common, and ``remaining`` counts those
+    from this one on.  Two texts share nothing before their first common shingle, so its
+    smaller ``remaining`` bounds their overlap: a pair is similar only if that bound is.  The
+    shingles of a passage that many texts hold come last and bring no pairs together.
+    """
+    each = items.select("node", F.size("items").alias("size"), F.explode("items").alias("bucket"))
+    texts = each.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    from_common = Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("bucket"))
+    return (
+        each.join(texts, "bucket")
+        .withColumn("remaining", F.row_number().over(from_common))
+        .where(F.col("remaining") >= threshold * F.col("size"))
+        .drop("texts")
+    )
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after joining those that ``links(u, v)`` connect."""
+    return connected_components(components.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
 
 
 def _comparable(a: str, b: str, threshold: float) -> Column:
@@ -205,9 +223,7 @@ def _pair(a: str, b: str) -> tuple[Column, Column]:
 def _apart(members: DataFrame, components: DataFrame, step: int) -> DataFrame:
     """The members of buckets that hold several components, with the bucket's largest component
     and a pivot of it that changes with ``step``."""
-    placed = members.join(components, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("component")
-    )
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     drawn = F.struct(F.xxhash64("node", "bucket", F.lit(step)).alias("draw"), "node", "size")
     largest = (
         placed.groupBy("bucket", "component")
