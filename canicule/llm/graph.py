@@ -14,11 +14,20 @@ def _hang_on_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each ``u`` hangs on one ``v`` alone, which hangs on nothing itself."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("above")), F.struct(F.col("v").alias("node"), F.lit(0).alias("above"))
+    )))
+    seen = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least"))
+    return seen.where("above > 1 or above = 1 and least = 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(u, v)``; a component is named by its
     smallest node.
 
-    Alternates two steps until nothing changes: every node hangs its larger
+    Alternates two steps until every node hangs on a centre: every node hangs its larger
     neighbours, then its smaller ones, on the smallest node it knows.  A component
     of n nodes settles in O(log n) rounds; each round is checkpointed, and a node
     with very many neighbours is only ever aggregated, never gathered.
@@ -26,22 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(
         edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
-    fingerprint = (F.count("*"), F.bit_xor(F.xxhash64("u", "v")))
-    seen = links.agg(*fingerprint).first()
-    while True:
+    while not _settled(links):
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _hang_on_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = _hang_on_smallest(large)
-        links = stored(
-            small.select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(small.select("u", F.col("m").alias("v")))
-            .where("u != v")
-            .distinct()
-        )
-        state = links.agg(*fingerprint).first()
-        if state == seen:
-            break
-        seen = state
+        large = _hang_on_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        hung = F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = stored(_hang_on_smallest(large).select(F.inline(hung)).where("u != v").distinct())
     centres = links.select(F.col("v").alias("node")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         centres.select("node", F.col("node").alias("component"))

@@ -167,11 +167,9 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
         apart = stored(_apart(members.select("bucket", "node", "size"), components, step))
         to_pivot = apart.where(outside & _comparable("size", "pivot.size", threshold)).select(*_pair("node", "pivot.node"))
         found = stored(similar(to_pivot.distinct(), items, threshold))
-        links = found.count()
-        if links:
-            components = _joined(components, found)
-        if links * 20 <= apart.count():
+        if found.count() * 20 <= apart.count():
             break
+        components = _joined(components, found)
 
     rare = stored(rare_shingles(items.join(apart.select("node").distinct(), "node", "left_semi"), threshold))
     apart = stored(_apart(rare, components, 0))
@@ -184,7 +182,7 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
         .select(*_pair("one.node", "other.node"))
         .distinct()
     )
-    return _joined(components, similar(rest, items, threshold))
+    return _joined(components, found.union(similar(rest, items, threshold)))
 
 
 def rare_shingles(items: DataFrame, threshold: float) -> DataFrame:

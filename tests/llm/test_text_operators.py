@@ -31,6 +31,7 @@ from canicule.llm import (
     token_counts,
 )
 from canicule.llm.fm_index import FmIndex
+from canicule.llm.graph import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
 
@@ -97,6 +98,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.class_size for r in found} == {i: parent.count(c) for i, c in enumerate(parent)}
 
 
+def test_connected_components_equal_union_find(spark):
+    rng = random.Random(1)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(200)] + [(i, i + 1) for i in range(500, 560)] + [(7, 7)]
+    parent = {x: x for edge in edges if edge[0] != edge[1] for x in edge}
+    for a, b in edges:
+        if a != b:
+            low, high = sorted((parent[a], parent[b]))
+            parent = {x: low if c == high else c for x, c in parent.items()}
+    found = connected_components(spark.createDataFrame(edges, "u long, v long")).collect()
+    assert sorted(map(tuple, found)) == sorted(parent.items())
+    assert connected_components(spark.createDataFrame([], "u long, v long")).isEmpty()
+
+
 def test_signature_agreement_is_weighted_jaccard():
     a, b = "x y z u v " * 40 + "a b c d e", "x y z u v " * 20 + "a b c d e"
     owner, value, count = near_duplicates.shingles(pa.array([a, b]))
