@@ -150,57 +150,61 @@ def located(registry: DataFrame) -> DataFrame:
     )
 
 
-def _lon_width_deg(max_abs_lat: float, radius_km: float) -> float:
-    """Longitude span that certainly contains every point within ``radius_km``.
+def _lat_cell(radius_km: float) -> float:
+    """Height in degrees of a latitude band that ``radius_km`` cannot cross."""
+    return min(180.0, math.degrees(radius_km / EARTH_RADIUS_KM) * 1.0001)
 
-    For points at |latitude| <= ``max_abs_lat``, a great-circle distance d
-    implies cos(lat_max) * sin(dlon / 2) <= sin(d / 2R).
+
+def _lon_cells(band: Column, radius_km: float) -> Column:
+    """How many longitude cells latitude band ``band`` has.
+
+    Each cell is at least as wide as the longitude span of any two points within
+    ``radius_km``, one in the band and one in it or next to it.  For points at
+    |latitude| <= lat_max, a great-circle distance d implies
+    cos(lat_max) * sin(dlon / 2) <= sin(d / 2R).  Only bands near a pole get few cells.
     """
-    c = math.cos(math.radians(min(max_abs_lat, 90.0)))
-    s = math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    if c <= s:
-        return 360.0
-    return min(360.0, math.degrees(2 * math.asin(s / c)))
+    height = _lat_cell(radius_km)
+    lat_max = F.least(F.lit(90.0), F.greatest(F.abs(band * height), F.abs((band + 1) * height)) + height)
+    c, s = F.cos(F.radians(lat_max)), math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    width = F.when(c > s, F.degrees(2 * F.asin(s / c))).otherwise(360.0)
+    return F.greatest(F.lit(1), F.floor(360.0 / width))
+
 
+def _lon_cell(longitude: Column, cells: Column) -> Column:
+    """The cell, of ``cells`` around the globe, that holds a longitude."""
+    return F.pmod(F.floor((longitude + 180.0) / (360.0 / cells)), cells)
 
-def _cells(stations: DataFrame, radius_km: float, max_lat: float) -> tuple[DataFrame, int]:
+
+def _cells(stations: DataFrame, radius_km: float) -> DataFrame:
     """Stations with grid cell indices ``_i`` (latitude) and ``_j`` (longitude).
 
-    Cells are sized so that every point within ``radius_km`` of a station lies
-    in the station's cell or one of the eight around it.
+    Every point within ``radius_km`` of a station lies in the station's band or a
+    neighbouring one, and there in the cell of the station's longitude or one beside it.
     """
-    lat_cell = min(180.0, math.degrees(radius_km / EARTH_RADIUS_KM) * 1.0001)
-    lon_cell = _lon_width_deg(max_lat + lat_cell, radius_km)
-    n_lon = max(1, int(math.floor(360.0 / lon_cell)))
-    lon_cell = 360.0 / n_lon
-    return (
-        stations.withColumn("_i", F.floor(F.col("latitude") / lat_cell)).withColumn(
-            "_j", F.pmod(F.floor((F.col("longitude") + 180.0) / lon_cell), F.lit(n_lon))
-        ),
-        n_lon,
+    return stations.withColumn("_i", F.floor(F.col("latitude") / _lat_cell(radius_km))).withColumn(
+        "_j", _lon_cell(F.col("longitude"), _lon_cells(F.col("_i"), radius_km))
     )
 
 
-def _block_pairs(
-    probes: DataFrame, candidates: DataFrame, radius_km: float, max_lat: float
-) -> DataFrame:
+def _block_pairs(probes: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:
     """Every (probe, candidate) pair of different stations in neighbouring cells.
 
     Returns ``location_a`` (probe), ``location_b`` (candidate) and
     ``distance_km``; all pairs within ``radius_km`` are among them.
     """
-    probe_cells, n_lon = _cells(probes, radius_km, max_lat)
-    build, _ = _cells(candidates, radius_km, max_lat)
+    build = _cells(candidates, radius_km)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     probe = (
-        probe_cells.withColumn("_di", F.explode(offsets))
+        probes.withColumn("_di", F.explode(offsets))
         .withColumn("_dj", F.explode(offsets))
+        .withColumn("_i", F.floor(F.col("latitude") / _lat_cell(radius_km)) + F.col("_di"))
+        .withColumn("_n", _lon_cells(F.col("_i"), radius_km))
         .select(
             F.col("location").alias("location_a"),
             F.col("latitude").alias("_lat_a"),
             F.col("longitude").alias("_lon_a"),
-            (F.col("_i") + F.col("_di")).alias("_i"),
-            F.pmod(F.col("_j") + F.col("_dj"), F.lit(n_lon)).alias("_j"),
+            "_i",
+            F.pmod(_lon_cell(F.col("longitude"), F.col("_n")) + F.col("_dj"), F.col("_n")).alias("_j"),
         )
         .dropDuplicates(["location_a", "_i", "_j"])
     )
@@ -219,42 +223,29 @@ def _block_pairs(
     )
 
 
-def _max_abs_lat(stations: DataFrame) -> float | None:
-    value = stations.agg(F.max(F.abs("latitude"))).first()[0]
-    return None if value is None else float(value)
-
-
 def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
     """Station pairs (a < b by code) at most ``radius_km`` apart, with the distance.
 
-    Latitude bands are wider than ``radius_km`` and longitude cells wider than
-    the widest longitude span such a distance can cover at the stations' most
-    poleward latitude, so each pair lies in the same or adjacent cells.  Each
-    station is joined with the stations of its 3 x 3 block of cells.
+    Each station is joined with the stations of its 3 x 3 block of cells, which are
+    sized per latitude band, so that each pair lies in the same or adjacent cells.
     """
-    max_lat = _max_abs_lat(stations)
-    if max_lat is None:
-        return stations.sparkSession.createDataFrame(
-            [], "location_a string, location_b string, distance_km double"
-        )
     return (
-        _block_pairs(stations, stations, radius_km, max_lat)
+        _block_pairs(stations, stations, radius_km)
         .where(F.col("location_a") < F.col("location_b"))
         .where(F.col("distance_km") <= radius_km)
     )
 
 
 def _start_radius(
-    positions: DataFrame, max_lat: float, base_km: float, max_per_cell: int, levels: int = 24
+    positions: DataFrame, base_km: float, max_per_cell: int, levels: int = 24
 ) -> float:
     """The largest radius ``base_km / 2**k`` whose grid holds at most ``max_per_cell``
     positions in any cell; all levels are counted in one job."""
     radii = [base_km / 2**k for k in range(levels)]
     per_level = None
     for k, r in enumerate(radii):
-        cells, _ = _cells(positions, r, max_lat)
         counts = (
-            cells.groupBy("_i", "_j")
+            _cells(positions, r).groupBy("_i", "_j")
             .agg(F.count(F.lit(1)).alias("n"))
             .agg(F.max("n").alias("n"))
             .withColumn("k", F.lit(k))
@@ -304,11 +295,10 @@ def nearest_station(
     pending = stored(
         stations.join(groups.where(F.col("_n") == 1).select(*coords), coords, "left_semi")
     )
-    max_lat = _max_abs_lat(positions)
-    radius = _start_radius(positions, max_lat, start_radius_km, max_per_cell)
+    radius = _start_radius(positions, start_radius_km, max_per_cell)
     found = [colocated]
     while pending.count() > 0:
-        pairs = _block_pairs(pending, positions, radius, max_lat).where(
+        pairs = _block_pairs(pending, positions, radius).where(
             F.col("distance_km") <= radius
         )
         best = stored(

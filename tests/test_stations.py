@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from canicule.operators import stations as S
 from canicule.plans import analytics_jobs as A
 
 
@@ -168,3 +170,37 @@ def test_nearest_station_on_hard_layouts(spark):
         best = min((haversine((la, lo), (lb, lob)), b) for b, lb, lob in points if b != a)
         want[a] = (best[1], round(best[0], 6))
     assert got == want
+
+
+def test_pairs_within_equal_brute_force_with_a_station_at_the_pole(spark):
+    rng = random.Random(4)
+    points = [("pole", 89.95, 10.0), ("south", -90.0, 0.0), ("east", 10.0, 179.99), ("west", 10.0, -179.99)]
+    points += [(f"n{k}", rng.uniform(87, 90), rng.uniform(-180, 180)) for k in range(40)]
+    points += [(f"m{k}", rng.uniform(-3, 60), rng.choice([-1, 1]) * rng.uniform(176, 180)) for k in range(200)]
+
+    stations = spark.createDataFrame(points, "location string, latitude double, longitude double")
+    got = {r.location: (r.nearest, round(r.distance_km, 6)) for r in nearest_station(stations, max_per_cell=16).collect()}
+    want = {}
+    for a, la, lo in points:
+        best = min((haversine((la, lo), (lb, lob)), b) for b, lb, lob in points if b != a)
+        want[a] = (best[1], round(best[0], 6))
+    assert got == want
+
+
+def test_pairs_within_equal_brute_force_with_a_station_at_the_pole(spark):
+    rng = random.Random(4)
+    points = [("pole", 89.95, 10.0), ("south", -90.0, 0.0), ("east", 10.0, 179.99), ("west", 10.0, -179.99)]
+    points += [(f"n{k}", rng.uniform(87, 90), rng.uniform(-180, 180)) for k in range(40)]
+    points += [(f"m{k}", rng.uniform(-3, 60), rng.choice([-1, 1]) * rng.uniform(176, 180)) for k in range(200)]
+
+    def distance(a, b):
+        (p, x), (q, y) = ((math.radians(v) for v in c[1:]) for c in (a, b))
+        h = math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((x - y) / 2) ** 2
+        return 2 * S.EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+
+    stations = spark.createDataFrame(points, "location string, latitude double, longitude double")
+    for radius in (60.0, 700.0):
+        expected = {(a[0], b[0]) for a in points for b in points if a[0] < b[0] and haversine(a[1:], b[1:]) <= radius}
+        assert {(r.location_a, r.location_b) for r in S.pairs_within(stations, radius).collect()} == expected
+    southern = S._cells(stations, 60.0).where("latitude < 60")
+    assert southern.select("_j").distinct().count() > 5  # one polar station leaves the other cells small
