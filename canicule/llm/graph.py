@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canicule.sources.storage import stored
+from canicule.sources.storage import work_dir, write_parquet
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the session's shared folder, and read back.
+
+    Unlike a checkpoint it comes back with a known size and with small files packed
+    together, so joins can broadcast a small table and the next shuffle has few map
+    tasks.  A checkpoint is better where later joins use its partitioning.
+    """
+    return write_parquet(df, work_dir(df.sparkSession, "steps", uuid.uuid4().hex), schema=df.schema)
 
 
 def _hang_on_smallest(pairs: DataFrame) -> DataFrame:
@@ -29,17 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until every node hangs on a centre: every node hangs its larger
     neighbours, then its smaller ones, on the smallest node it knows.  A component
-    of n nodes settles in O(log n) rounds; each round is checkpointed, and a node
+    of n nodes settles in O(log n) rounds; each round is written out, and a node
     with very many neighbours is only ever aggregated, never gathered.
     """
-    links = stored(
+    links = written(
         edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
     while not _settled(links):
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _hang_on_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         hung = F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = stored(_hang_on_smallest(large).select(F.inline(hung)).where("u != v").distinct())
+        links = written(_hang_on_smallest(large).select(F.inline(hung)).where("u != v").distinct())
     centres = links.select(F.col("v").alias("node")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         centres.select("node", F.col("node").alias("component"))

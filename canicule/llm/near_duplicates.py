@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canicule.llm.graph import connected_components
+from canicule.llm.graph import connected_components, written
 from canicule.llm.text import SPACED, mix, slices, split_words
 from canicule.sources.storage import stored
 
@@ -156,7 +156,7 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     """
     buckets = signed.select("id", "node", "size", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = stored(buckets.join(shared.select("bucket", "first"), "bucket"))
+    members = written(buckets.join(shared.select("bucket", "first"), "bucket"))
     nodes = members.groupBy("node").agg(F.first("id").alias("id"))
     items = stored(multisets(texts.join(nodes, ["node", "id"], "left_semi")).dropDuplicates(["node"]))
 
@@ -164,15 +164,15 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     components = connected_components(similar(to_first, items, threshold))
     outside = F.col("component") != F.col("largest")
     for step in itertools.count():
-        apart = stored(_apart(members.select("bucket", "node", "size"), components, step))
+        apart = written(_apart(members.select("bucket", "node", "size"), components, step))
         to_pivot = apart.where(outside & _comparable("size", "pivot.size", threshold)).select(*_pair("node", "pivot.node"))
-        found = stored(similar(to_pivot.distinct(), items, threshold))
+        found = written(similar(to_pivot.distinct(), items, threshold))
         if found.count() * 20 <= apart.count():
             break
         components = _joined(components, found)
 
-    rare = stored(rare_shingles(items.join(apart.select("node").distinct(), "node", "left_semi"), threshold))
-    apart = stored(_apart(rare, components, 0))
+    rare = written(rare_shingles(items.join(apart.select("node").distinct(), "node", "left_semi"), threshold))
+    apart = written(_apart(rare, components, 0))
     one, other = apart.where(outside).alias("one"), apart.alias("other")
     most_shared = F.least("one.remaining", "other.remaining")
     rest = (
