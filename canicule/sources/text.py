@@ -131,9 +131,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         .where(F.col("candidates") >= 2)
     )
     members = prints.join(groups, ["n", "h1", "h2"]).select("path", "first_path", "n", "h1", "h2")
+    # Only the lines of files that others may copy take part in the comparison.
     first_lines = lines.select(
         F.col("path").alias("first_path"), "line_number", F.col("line").alias("first_line")
-    )
+    ).join(groups.select("first_path"), "first_path", "left_semi")
     matched = (
         lines.join(members.select("path", "first_path", "n"), "path")
         .join(first_lines, ["first_path", "line_number"])

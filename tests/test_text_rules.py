@@ -13,6 +13,7 @@ import pytest
 
 from canicule.plans import text_jobs as T
 from canicule.schema import OBSERVATION_FIELDS
+from canicule.sources import text
 
 HEADER = re.compile(r"#\s*DTG.*LOCATION")
 TIMESTAMP = re.compile(r"\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}")
@@ -150,3 +151,13 @@ def test_duplicate_files(spark, tables, files):
     want = {p: (min(ps), len(ps)) for ps in groups.values() if len(ps) > 1 for p in ps}
     got = {r.path: (r.first_path, r.copies) for r in T.duplicate_files(spark, tables).collect()}
     assert got == want
+
+
+def test_duplicate_files_finds_copies_only(spark):
+    # Made-up files: b and c copy a; the others differ in order, length or one letter.
+    files = {"a": "xyz", "b": "xyz", "c": "xyz", "order": "xzy", "short": "xy", "letter": "xyw", "e": "q", "f": "q"}
+    rows = [(path, n, line) for path, lines in files.items() for n, line in enumerate(lines, 1)]
+    found = text.duplicate_files(spark.createDataFrame(rows, "path string, line_number long, line string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("e", "e", 2), ("f", "e", 2)
+    ]
