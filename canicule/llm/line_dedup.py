@@ -1,8 +1,8 @@
 """Remove passages that repeat across documents, found by content-defined line chunks.
 
-A rolling hash over the hashes of consecutive lines chooses where chunks begin; a
-chunk then runs on to the first line that brings it to ``min_words`` words.  Both
-ends depend only on the lines of the chunk itself, so inserting or deleting text
+A rolling hash over the hashes of consecutive lines chooses where chunks begin or end; a
+chunk then runs on, or back, to the nearest line that brings it to ``min_words`` words.
+Both ends depend only on the lines of the chunk itself, so inserting or deleting text
 elsewhere never shifts them.  A chunk found in several documents stays in the one
 with the smallest id and is cut from the others.
 """
@@ -23,24 +23,44 @@ MASK = (1 << 64) - 1
 
 
 def line_chunks(text: str, min_words: int, spacing: int) -> Iterator[tuple[int, int, bytes]]:
-    """``(first line, end line, digest of the bytes)`` of each chunk of a text."""
+    """``(first line, end line, digest of the bytes)`` of each chunk of a text.
+
+    From every chosen line one chunk runs on, and one back, to the nearest line that brings it to
+    ``min_words`` words.  With all lines chosen, the chunks inside a run of lines cover the whole run.
+    """
     lines = text.split("\n")
     words = [len(line.split()) for line in lines]
     if sum(words) < min_words:
         return
     hashes = [int.from_bytes(hashlib.blake2b(line.encode(), digest_size=8).digest()) for line in lines]
+
+    def chosen(line: int, inner: int) -> bool:
+        """Whether a chunk has its edge at ``line``; ``inner`` is the next line inside."""
+        if not words[line] or words[line] >= min_words:
+            return words[line] > 0
+        return (hashes[line] + (hashes[inner] << 8) & MASK) % spacing == 0
+
+    found = set()
     total, end = 0, 0
     for first in range(len(lines)):
-        rolling = sum(h << 8 * k for k, h in enumerate(hashes[first : first + 2])) & MASK
         while end < len(lines) and total < min_words:
             total += words[end]
             end += 1
         if total < min_words:
-            return
-        if words[first] and (words[first] >= min_words or rolling % spacing == 0):
-            body = "\n".join(lines[first:end]).encode()
-            yield first, end, hashlib.blake2b(body, digest_size=16).digest()
+            break
+        if chosen(first, first + 1):
+            found.add((first, end))
         total -= words[first]
+    total, first = 0, 0
+    for last in range(len(lines)):
+        total += words[last]
+        while total - words[first] >= min_words:
+            total -= words[first]
+            first += 1
+        if total >= min_words and chosen(last, last - 1):
+            found.add((first, last + 1))
+    for first, end in sorted(found):
+        yield first, end, hashlib.blake2b("\n".join(lines[first:end]).encode(), digest_size=16).digest()
 
 
 def chunk_table(
@@ -91,7 +111,7 @@ def remove_repeated_passages(
     of lines with at least ``min_words`` words.  Every row stays: a text that only
     repeats others becomes empty, null and short texts are unchanged, and so are rows
     without an id.  Rows that share an id count as one document, so they keep each
-    other's text.  ``spacing`` thins the chunk starts to one line in so many: less to
+    other's text.  ``spacing`` thins the chunk edges to one line in so many: less to
     shuffle, but passages shorter than a few chunks may be missed.
 
     Chunks travel as 128-bit digests of their bytes, about a hundredth of the text; only

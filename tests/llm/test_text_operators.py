@@ -71,6 +71,25 @@ def test_line_dedup_cuts_the_passage_and_nothing_else(spark):
     assert found[4].text == f"{own[0]}\n{own[5]}"  # one shared line of 30 words is no passage
 
 
+def test_line_dedup_cuts_the_short_last_lines_of_a_passage(spark):
+    rng = random.Random(2)
+    long, short, own, other = (" ".join(words(rng, n)) for n in (60, 30, 30, 30))
+    docs = documents(spark, [f"{long}\n{short}", f"{long}\n{short}", f"{own}\n{long}\n{short}\n{own}", f"{short}\n{other}"])
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {0: f"{long}\n{short}", 1: "", 2: f"{own}\n{own}", 3: f"{short}\n{other}"}
+
+
+def test_line_chunks_cover_every_shared_run():
+    rng = random.Random(3)
+    for _ in range(200):
+        run = [" ".join(words(rng, rng.choice([1, 5, 20, 45, 60]))) for _ in range(rng.randrange(1, 9))]
+        chunks = list(line_dedup.line_chunks("\n".join(run), 50, 1))
+        covered = {line for first, end, _ in chunks for line in range(first, end)}
+        assert covered == (set(range(len(run))) if len(" ".join(run).split()) >= 50 else set())
+        around = {digest for *_, digest in line_dedup.line_chunks("\n".join(["before it", *run, "after it"]), 50, 1)}
+        assert {digest for *_, digest in chunks} <= around
+
+
 def multiset(text: str) -> Counter:
     w = text.lower().split()
     return Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4)))
