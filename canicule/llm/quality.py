@@ -1,7 +1,7 @@
 """Score documents for quality: random-indexing word vectors and a small network.
 
 Every word has a sparse random index vector; its word vector is the sum of the index
-vectors of its neighbours in a training sample.  A document is the mean of its word
+vectors of its neighbours in all documents.  A document is the mean of its word
 vectors and of the index vectors of its punctuation, with a few measures of repetition
 and shape.  A two-layer network learns from labelled documents, and a temperature
 fitted on documents that it did not learn from calibrates its probabilities.
@@ -53,16 +53,62 @@ def _sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def context_sums(texts: pa.Array, index: np.ndarray) -> np.ndarray:
-    """Per bucket of words, the summed index vectors of the words around them."""
+def context_sums(texts: pa.Array, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the words in ``texts``, and for each the summed index vectors of the words around them."""
     words = split_words(texts, ALPHANUMERIC)
     bucket, text = _buckets(words), words.text_of_word()
-    around = np.zeros((len(bucket), WIDTH), np.float32)
+    order = np.argsort(bucket.astype(np.uint16), kind="stable")
+    # Small integers keep the rows short; the last row stands for a neighbour beyond the text.
+    short = np.vstack([index, np.zeros((1, WIDTH))]).astype(np.int8)
+    around = np.zeros((len(bucket), WIDTH), np.int8)
     for k in range(1, NEIGHBOURS + 1):
-        together = (text[k:] == text[:-k])[:, None]
-        around[k:] += index[bucket[:-k]] * together
-        around[:-k] += index[bucket[k:]] * together
-    return _sum_by(bucket, around, BUCKETS)
+        together = text[k:] == text[:-k]
+        before, after = np.full((2, len(bucket)), BUCKETS)
+        before[k:][together] = bucket[:-k][together]
+        after[:-k][together] = bucket[k:][together]
+        around += short[before[order]]
+        around += short[after[order]]
+    bucket = bucket[order]
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    if not len(first):
+        return bucket, np.zeros((0, WIDTH), np.float32)
+    return bucket[first], np.add.reduceat(around.astype(np.float32), first)
+
+
+def word_vectors(docs: DataFrame, *, text_col: str = "text") -> np.ndarray:
+    """One vector of length 1 per bucket of words, from the neighbours of its words in all ``docs``.
+
+    Each task sums its own texts; the partial sums then meet by bucket, so the driver gets one
+    row per bucket however many tasks there are.
+    """
+
+    def sums(total: np.ndarray) -> pa.RecordBatch:
+        found = np.flatnonzero(total.any(axis=1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()), pa.array([row.tobytes() for row in total[found]], pa.binary())], ["bucket", "sums"]
+        )
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, total = index_vectors(), np.zeros((BUCKETS, WIDTH), np.int64)
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                bucket, around = context_sums(part["text"], index)
+                total[bucket] += around.astype(np.int64)
+        yield sums(total)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((BUCKETS, WIDTH), np.int64)
+        for batch in batches:
+            rows = np.frombuffer(b"".join(batch["sums"].to_pylist()), np.int64).reshape(-1, WIDTH)
+            np.add.at(total, batch["bucket"].to_numpy(), rows)
+        yield sums(total)
+
+    kind = "bucket int, sums binary"
+    partial = docs.select(F.col(text_col).alias("text")).mapInArrow(contexts, kind)
+    vectors = np.zeros((BUCKETS, WIDTH))
+    for row in partial.repartition("bucket").mapInArrow(merged, kind).collect():
+        vectors[row["bucket"]] = np.frombuffer(row["sums"], np.int64)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
 
 def document_vectors(texts: pa.Array, word_vectors: np.ndarray, index: np.ndarray) -> np.ndarray:
@@ -149,10 +195,11 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels(id_col, label_col)`` names, ``max_sample`` at most.
 
+    The word vectors come from all of ``docs``; the network and its temperature from the sample.
     Only vectors of fixed size reach the driver: the summed word vectors and one row per
     sampled document.  Labels other than 0 and 1 are ignored.
     """
-    index = index_vectors()
+    index, vectors = index_vectors(), word_vectors(docs, text_col=text_col)
     chosen = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("id"))
@@ -163,18 +210,6 @@ def fit_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = stored(texts.join(F.broadcast(chosen), "id").select("text", "label").repartition(8))
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((BUCKETS, WIDTH), np.float32)
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                total += context_sums(part["text"], index)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
-
-    vectors = np.zeros((BUCKETS, WIDTH), np.float32)
-    for row in sample.mapInArrow(contexts, "sums binary").toLocalIterator():
-        vectors += np.frombuffer(row["sums"], np.float32).reshape(BUCKETS, WIDTH)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):

@@ -312,6 +312,24 @@ def test_quality_on_held_out_documents(spark):
     assert {r.score for r in quality.score_quality(docs, empty).select("score").collect()} == {0.5}
 
 
+def test_word_vectors_come_from_all_documents(spark):
+    rng = random.Random(10)
+    texts = [" ".join(words(rng, 40)) for _ in range(30)] + [None, "", "alone"]
+    docs = documents(spark, texts)
+    index = quality.index_vectors()
+    bucket = {w: quality._buckets(quality.split_words(pa.array([w]), quality.ALPHANUMERIC))[0] for t in texts if t for w in t.split()}
+    expected = np.zeros_like(index)
+    for text in filter(None, texts):
+        w = [bucket[x] for x in text.split()]
+        for i, j in itertools.permutations(range(len(w)), 2):
+            if abs(i - j) <= quality.NEIGHBOURS:
+                expected[w[i]] += index[w[j]]
+    expected /= np.maximum(np.linalg.norm(expected, axis=1, keepdims=True), 1e-6)
+    labels = docs.where("doc_id < 4").select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    for parts in (1, 5):
+        assert quality.fit_quality_model(docs.repartition(parts), labels).word_vectors == pytest.approx(expected, abs=1e-6)
+
+
 def test_odd_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "one"), (2, None)], "item_id long, text string")
     for docs in (documents(spark, ODD), documents(spark, ODD).limit(0)):
