@@ -20,6 +20,8 @@ from canicule.sources.storage import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the white space after it; the first one also has what stands before it.
+SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 BLOCK_WORDS = 1024
 # Slots per output shard.
 SHARD_SLOTS = 4096
@@ -217,7 +219,7 @@ def mixed_texts(
     """The mix itself: ``(shard, slot, source, id_col, first_word, text)``.
 
     The texts of a (shard, source, slot), in the order of their words, make one block; words
-    are joined by single spaces.  Rows that share an id count once; rows without an id are left out.
+    keep the white space around them.  Rows that share an id count once; rows without an id are left out.
     """
     docs = docs.select(id_col, text_col, source_col).where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
     streams = stored(source_streams(docs, id_col=id_col, text_col=text_col, source_col=source_col))
@@ -227,7 +229,7 @@ def mixed_texts(
         .groupBy("id")
         .agg(F.collect_list(F.struct("shard", "slot", "first", "end")).alias("parts"))
     )
-    words = F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all(text_col, F.lit(SPACED_WORD), F.lit(0))
     return (
         docs.join(parts, F.col(id_col) == F.col("id"))
         .select(id_col, source_col, words.alias("words"), F.explode("parts").alias("part"))
@@ -237,6 +239,6 @@ def mixed_texts(
             source_col,
             id_col,
             F.col("part.first").alias("first_word"),
-            F.array_join(F.slice("words", F.col("part.first") + 1, F.col("part.end") - F.col("part.first")), " ").alias(text_col),
+            F.array_join(F.slice("words", F.col("part.first") + 1, F.col("part.end") - F.col("part.first")), "").alias(text_col),
         )
     )

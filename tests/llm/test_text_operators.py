@@ -192,7 +192,14 @@ def test_mix_meets_its_targets(spark):
         assert target <= 2 * size + 1e-6
         assert sum(taken) == pytest.approx(target, rel=0.02)
     texts = mixing.mixed_texts(docs, block_words=64)
-    assert texts.select(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(r.taken for r in rows)
+    assert texts.select(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0] == sum(r.taken for r in rows)
+
+
+def test_mix_keeps_white_space(spark):
+    texts = ["  def f(x):\n\treturn x\n\n", "one\r\n\r\n  two ", "\n" + "a  b\n" * 32]
+    mix = mixing.mixed_texts(documents(spark, texts), weights=(1.0,), budget=1.0, cap=1.0, block_words=16).collect()
+    for i, text in enumerate(texts):
+        assert "".join(r.text for r in sorted(mix, key=lambda r: r.first_word) if r.doc_id == i) == text
 
 
 def test_targets_reshare_the_excess(spark):
