@@ -8,13 +8,15 @@ files on storage.  Hidden and temporary files (base name starting with ``.`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canicule.operators.heatwaves import detect_heatwaves, reconcile_reports
 from canicule.schema import DEFAULT_CRITERIA, OBSERVATION_COLUMNS, HeatwaveCriteria
 from canicule.sources import fixed_width as FW
 from canicule.sources import text as TX
+from canicule.sources.observation_table import ObservationTable, latest_readings
 from canicule.sources.storage import job_dir, write_parquet
 from canicule.sources.tables import read_obs_lines, read_observations
 
@@ -113,41 +115,49 @@ def text_files_to_report(
     return write_parquet(detect_heatwaves(observations, criteria), f"{out_dir}/report")
 
 
-def merge_observations(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert parsed text rows into an observation table, keyed by station and time.
-
-    ``source`` has ``path``, ``line_number`` and the observation fields.  Per
-    key (``LOCATION``, ``DTG``, both non-null) the winner is the row from the
-    greatest path, then the greatest line number.  Every target row with a
-    source key is replaced by that one winner; other target rows (null keys
-    included) stay as they are.  Merging the result again with the same source
-    gives the same rows.
-    """
-    keys = ["LOCATION", "DTG"]
-    order = F.struct("path", "line_number")
-    winners = (
-        source.where(F.col("LOCATION").isNotNull() & F.col("DTG").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*OBSERVATION_COLUMNS), order).alias("row"))
-        .select("row.*")
-    )
-    kept = target.select(*OBSERVATION_COLUMNS).join(winners.select(*keys), keys, "left_anti")
-    return kept.select(*OBSERVATION_COLUMNS).unionByName(winners.select(*OBSERVATION_COLUMNS))
-
-
 def upsert_text_into_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge newly parsed text deliveries into the observation table.
+    """Merge newly parsed text deliveries into the observation table, in place.
 
-    The parse quarantines bad lines as :func:`ingest_text_files` does; the merge then
-    starts from the stored lines, and the merged table is written to
-    ``<out_dir>/observations``.
+    The table in ``<out_dir>/observations`` starts from the stored observations on the first
+    run; each later run merges its own texts into what is there.  Where texts repeat a
+    station and time, the greatest path counts, then the greatest line number.  Bad lines are
+    quarantined as in :func:`ingest_text_files`.
     """
     out_dir = out_dir or job_dir(spark, "upsert_text_into_observations", data_dir)
+    table = ObservationTable(spark, f"{out_dir}/observations").open(read_observations(spark, data_dir))
     lines = written_lines(parsed_lines(spark, data_dir), out_dir)
-    merged = merge_observations(read_observations(spark, data_dir), lines.where("accepted"))
-    return write_parquet(merged, f"{out_dir}/observations")
+    table.merge(latest_readings(lines.where("accepted"), ["path", "line_number"]))
+    return table.read()
+
+
+# Eight fields of a reading under names of their own, for files read by given offsets.
+STATION_AIR_FIELDS = [
+    ("measured_at", T.TimestampNTZType()),
+    ("station", T.StringType()),
+    ("station_name", T.StringType()),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+    ("altitude", T.DoubleType()),
+    ("flag", T.StringType()),
+    ("air_temperature", T.DoubleType()),
+]
+
+
+def station_air_offsets(header: Column) -> Column:
+    """Nine column offsets: columns are 24 characters wide where the header has its second
+    name there, else, and in files without a header, 22."""
+    width = F.when(F.instr(header, "LOCATION") == 25, 24).otherwise(22)
+    return F.transform(F.sequence(F.lit(0), F.lit(len(STATION_AIR_FIELDS))), lambda i: i * width)
+
+
+def fixed_width_by_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text read by given fields and offsets, so that files without a header load too."""
+    parsed = FW.parse_lines(
+        read_obs_lines(spark, data_dir), fields=STATION_AIR_FIELDS, offsets=station_air_offsets
+    )
+    return FW.accepted(parsed, columns=[name for name, _ in STATION_AIR_FIELDS])
 
 
 def report_reconciliation(

@@ -23,7 +23,7 @@ broadcast below a bound on the number of files (see :func:`attach_layouts`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ from canicule.sources.storage import stored
 # A header line: '#', optional white space, 'DTG', later 'LOCATION'; case matters.
 HEADER_PATTERN = r"(?sU)^#\s*DTG.*LOCATION"
 
+# Column offsets for all files, or how to get a file's from its header line.
+Offsets = Sequence[int] | Callable[[Column], Column]
+
 # One field per header label: a layout has one offset per field plus the end
 # of the last column (18), or only the starts (17, the last field then runs to
 # the end of the line).
@@ -159,23 +162,31 @@ def data_lines_with_layout(
     *,
     skip_hidden: bool = True,
     header: str = HEADER_PATTERN,
-    offsets: Sequence[int] | None = None,
+    offsets: Offsets | None = None,
 ) -> DataFrame:
-    """Non-comment lines with their file's ``header_line`` and ``offsets``.
+    """Non-comment lines with the column ``offsets`` of their file.
 
-    Given ``offsets`` hold for every line, and no header is looked for.
+    Offsets that the lines bring along are kept.  Otherwise they come from each file's
+    header; a given list holds for every line, and no header is looked for; a given function
+    turns a file's header line, null if it has none, into its offsets.
 
-    Files without a header keep their lines with null ``offsets``, so that
-    callers can quarantine them rather than lose them silently.
+    Files without a header keep their lines, with null ``offsets`` unless the function says
+    otherwise, so that callers can quarantine them rather than lose them silently.
     """
     if skip_hidden:
         lines = lines.where(is_visible(F.col(keys[-1])))
-    data = spread(lines.where(~is_comment(F.col("line"))))
-    if offsets is not None:
-        fixed = F.array(*map(F.lit, offsets))
-        return data.withColumns({"header_line": F.lit(None).cast("bigint"), "offsets": fixed})
-    layouts = file_layouts(lines, keys, header)
-    return attach_layouts(data, layouts, keys)
+    data = lines.where(~is_comment(F.col("line")))
+    if "offsets" in lines.columns:
+        return data
+    data = spread(data)
+    if offsets is not None and not callable(offsets):
+        return data.withColumn("offsets", F.array(*map(F.lit, offsets)))
+    layout = offsets or layout_offsets
+    layouts = file_headers(lines, keys, header).select(*keys, layout(F.col("header")).alias("offsets"))
+    found = attach_layouts(data, layouts, keys)
+    if offsets is None:
+        return found
+    return found.withColumn("offsets", F.coalesce("offsets", layout(F.lit(None).cast("string"))))
 
 
 def split_lines(
@@ -195,13 +206,15 @@ def parse_lines(
     skip_hidden: bool = True,
     fields: Sequence[tuple[str, DataType]] = OBSERVATION_FIELDS,
     header: str = HEADER_PATTERN,
-    offsets: Sequence[int] | None = None,
+    offsets: Offsets | None = None,
 ) -> DataFrame:
     """Parse data lines into typed rows, classifying every line.
 
     The rows are observations unless ``fields`` names other columns and types (strings,
     doubles, timestamps).  Columns lie where each file's ``header`` line puts them, or at the
-    given ``offsets``.
+    given ``offsets``: a rising list for all files, or a function from a file's header line
+    (null if it has none) to its list.  n offsets cut n - 1 cells; with n - 1 offsets the last
+    cell runs to the end of the line.
 
     Returns ``keys``, ``line_number``, ``line``, ``status``, ``reason`` and the
     typed fields.  ``status`` is ``ok`` for a readable line,
@@ -276,9 +289,11 @@ def parse_lines(
     return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
-def accepted(parsed: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
-    """Readable lines as observation rows, led by the file key and line number."""
-    return parsed.where(F.col("status") == "ok").select(*keys, "line_number", *OBSERVATION_COLUMNS)
+def accepted(
+    parsed: DataFrame, keys: Sequence[str] = ("path",), columns: Sequence[str] = OBSERVATION_COLUMNS
+) -> DataFrame:
+    """Readable lines as observation rows (or other ``columns``), led by the file key and line number."""
+    return parsed.where(F.col("status") == "ok").select(*keys, "line_number", *columns)
 
 
 def quarantined(parsed: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:

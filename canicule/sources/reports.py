@@ -1,8 +1,9 @@
 """Report sinks: JSON Lines text and Parquet tables partitioned by year.
 
 JSON objects carry the report columns in order, dates as ``yyyy-MM-dd``,
-counts as integers and the maximum with its stored value (a NaN maximum is
-written as the bare token ``NaN``); null values are left out.  Reading a
+counts as integers and the maximum with its stored value; a NaN or infinite
+maximum, which JSON has no number for, is the quoted string ``"NaN"`` or
+``"Infinity"``.  Null values are left out.  Reading a
 report folder back uses a fixed schema, so nothing is inferred and omitted
 keys come back as null.
 """
@@ -20,19 +21,8 @@ from canicule.sources.storage import write_parquet
 
 
 def to_json_lines(report: DataFrame) -> DataFrame:
-    """One JSON object per report row, in a single ``value`` column.
-
-    ``to_json`` quotes non-finite doubles; the maximum is a number, so a
-    non-finite one is written as the bare token (``NaN``, ``Infinity``), as
-    lenient JSON readers, Spark's included, read it back.  Quotes inside string
-    values are escaped, so only the number field can match the pattern.
-    """
-    text = F.to_json(F.struct(*report.columns))
-    if "max_temperature" in report.columns:
-        text = F.regexp_replace(
-            text, r'"max_temperature":"(NaN|Infinity|-Infinity)"', '"max_temperature":$1'
-        )
-    return report.select(text.alias("value"))
+    """One JSON object per report row, in a single ``value`` column."""
+    return report.select(F.to_json(F.struct(*report.columns)).alias("value"))
 
 
 def write_json_report(report: DataFrame, path: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from canicule.sources import fixed_width as FW
-from canicule.sources.archives import ARCHIVE_FILES, archive_lines
+from canicule.sources.archives import ARCHIVE_FILES, archive_text
 from canicule.sources.text import number_lines
 from canicule.streaming.readings import run_to_completion
 
@@ -43,7 +43,7 @@ def _ingest_text_batch(scanned: DataFrame, batch_id: int, out: str) -> None:
 
 def _ingest_archive_batch(archives: DataFrame, batch_id: int, out: str) -> None:
     keys = ["archive", "member"]
-    _write_parsed(FW.parse_lines(archive_lines(archives), keys), keys, out, batch_id)
+    _write_parsed(FW.parse_lines(archive_text(archives), keys), keys, out, batch_id)
 
 
 def read_loaded(spark: SparkSession, out: str) -> DataFrame:

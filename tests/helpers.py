@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
+import tarfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,31 @@ def rows_of(df: DataFrame) -> list[tuple]:
         (tuple(canon(v) for v in r) for r in df.collect()),
         key=lambda t: tuple((x is not None, str(x)) for x in t),
     )
+
+
+def tgz(members: dict[str, bytes]) -> bytes:
+    """A made-up delivery archive for the tests."""
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tar:
+        d = tarfile.TarInfo("data")
+        d.type = tarfile.DIRTYPE
+        tar.addfile(d)
+        for name, content in members.items():
+            info = tarfile.TarInfo(name)
+            info.size = len(content)
+            tar.addfile(info, io.BytesIO(content))
+        link = tarfile.TarInfo("data/latest.txt")
+        link.type = tarfile.SYMTYPE
+        link.linkname = "a.txt"
+        tar.addfile(link)
+    return buf.getvalue()
+
+
+def delivery_text(readings: list[tuple]) -> str:
+    """A made-up text file of (station, time, maximum) readings, the other cells empty."""
+    lines = ["# made up", "# DTG".ljust(22) + "".join(c.ljust(22) for c in OBSERVATION_COLUMNS[1:])]
+    for station, time, value in readings:
+        cells = dict.fromkeys(OBSERVATION_COLUMNS, "")
+        cells.update(DTG=time, LOCATION=station, TX_DRYB_10="" if value is None else str(value))
+        lines.append("".join(cells[c].ljust(22) for c in OBSERVATION_COLUMNS))
+    return "\n".join(lines) + "\n"

@@ -49,7 +49,7 @@ def test_upsert_matches_a_plain_merge(spark, sf001, scratch):
     expected = Counter(_key(tuple(r[c] for c in OBSERVATION_COLUMNS)) for r in kept + list(winners.values()))
     got = Counter(_key(tuple(r)) for r in merged.collect())
     assert got == expected
-    again = T.merge_observations(merged, spark.read.parquet(f"{scratch}/lines").where("accepted = true"))
+    again = T.upsert_text_into_observations(spark, sf001, scratch)
     assert Counter(_key(tuple(r)) for r in again.collect()) == got
 
 

@@ -38,11 +38,16 @@ def test_one_station_json_matches_the_documented_object(spark):
     ]
 
 
-def test_json_omits_nulls_and_writes_nan(spark):
-    lines = [r.value for r in to_json_lines(_report(spark)).collect()]
+def test_json_omits_nulls_and_quotes_numbers_json_lacks(spark, scratch):
+    rows = daily_series("e", "2003-07-01", [26.0, float("inf"), 26.0])
+    report = _report(spark).union(detect_heatwaves(observations(spark, rows), HeatwaveCriteria(25.0, 30.0, 1, 0)))
+    lines = [r.value for r in to_json_lines(report).collect()]
     values = {json.loads(v)["location"]: v for v in lines}
-    assert values["b"].endswith('"max_temperature":NaN}')
-    assert math.isnan(json.loads(values["b"])["max_temperature"])
+    assert values["b"].endswith('"max_temperature":"NaN"}')
+    assert values["e"].endswith('"max_temperature":"Infinity"}')
+    write_json_report(report, f"{scratch}/odd")
+    back = {r.location: r.max_temperature for r in read_json_report(spark, f"{scratch}/odd").collect()}
+    assert math.isnan(back["b"]) and back["e"] == math.inf
     assert "from_date" not in values["d"] and "to_date" not in values["d"]
 
 
