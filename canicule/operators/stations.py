@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from canicule.functions.geo import EARTH_RADIUS_KM, haversine_km
 from canicule.functions.shipping import ship_by_value
+from canicule.operators.components import connected_components
 from canicule.sources.storage import stored
 
 ship_by_value(__name__)
@@ -223,17 +224,18 @@ def _block_pairs(probes: DataFrame, candidates: DataFrame, radius_km: float) ->
     )
 
 
-def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Station pairs (a < b by code) at most ``radius_km`` apart, with the distance.
+def pairs_around(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Every station with every other at most ``radius_km`` away, with the distance.
 
     Each station is joined with the stations of its 3 x 3 block of cells, which are
     sized per latitude band, so that each pair lies in the same or adjacent cells.
     """
-    return (
-        _block_pairs(stations, stations, radius_km)
-        .where(F.col("location_a") < F.col("location_b"))
-        .where(F.col("distance_km") <= radius_km)
-    )
+    return _block_pairs(stations, stations, radius_km).where(F.col("distance_km") <= radius_km)
+
+
+def pairs_within(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Station pairs (a < b by code) at most ``radius_km`` apart, with the distance."""
+    return pairs_around(stations, radius_km).where(F.col("location_a") < F.col("location_b"))
 
 
 def _start_radius(
@@ -374,25 +376,45 @@ def grid_heatwave_days(stations: DataFrame, hw_days: DataFrame, size: float = 0.
     )
 
 
+# Days per time bucket of the overlap join; most heatwaves lie in one or two.
+OVERLAP_BUCKET_DAYS = 32
+
+
+def _bucket(date: str) -> Column:
+    return F.floor(F.unix_date(F.col(date)) / OVERLAP_BUCKET_DAYS)
+
+
 def concurrent_heatwave_pairs(pairs: DataFrame, heatwaves: DataFrame) -> DataFrame:
-    """Heatwaves of nearby stations (pairs from :func:`pairs_within`) that share dates."""
-    hw = heatwaves.where(F.col("from_date").isNotNull()).select("location", "from_date", "to_date")
+    """Heatwaves of nearby stations (pairs from :func:`pairs_within`) that share dates.
+
+    Each heatwave stands in every time bucket it touches, and those of two stations meet
+    per bucket, so heatwaves of different seasons never do.  A pair counts in the bucket
+    where its overlap starts, which both touch.
+    """
+    hw = (
+        heatwaves.where(F.col("from_date").isNotNull())
+        .select("location", "from_date", "to_date")
+        .withColumn("_bucket", F.explode(F.sequence(_bucket("from_date"), _bucket("to_date"))))
+    )
     a = hw.select(
         F.col("location").alias("location_a"),
         F.col("from_date").alias("from_date_a"),
         F.col("to_date").alias("_to_a"),
+        "_bucket",
     )
     b = hw.select(
         F.col("location").alias("location_b"),
         F.col("from_date").alias("from_date_b"),
         F.col("to_date").alias("_to_b"),
+        "_bucket",
     )
     start = F.greatest("from_date_a", "from_date_b")
     end = F.least("_to_a", "_to_b")
+    first_bucket = F.greatest(_bucket("from_date_a"), _bucket("from_date_b"))
     return (
         pairs.join(a, "location_a")
-        .join(b, "location_b")
-        .where(start <= end)
+        .join(b, ["location_b", "_bucket"])
+        .where((start <= end) & (F.col("_bucket") == first_bucket))
         .select(
             "location_a",
             "from_date_a",
@@ -404,6 +426,105 @@ def concurrent_heatwave_pairs(pairs: DataFrame, heatwaves: DataFrame) -> DataFra
     )
 
 
+def regional_heat_events(links: DataFrame, heatwaves: DataFrame) -> DataFrame:
+    """Heatwaves joined into events by ``links`` (:func:`concurrent_heatwave_pairs`).
+
+    An event holds all heatwaves connected by links, through however many others; one
+    without links is an event alone.  Events are named by station and first day of their
+    earliest heatwave, ties by the smallest station code.  Returns first_location,
+    from_date, to_date, heatwaves, stations, station_days and max_temperature.
+    """
+    own = F.struct("from_date", "location")
+    edges = links.select(
+        F.struct(F.col("from_date_a").alias("from_date"), F.col("location_a").alias("location")).alias("u"),
+        F.struct(F.col("from_date_b").alias("from_date"), F.col("location_b").alias("location")).alias("v"),
+    )
+    event = connected_components(edges).select(
+        F.col("node.from_date").alias("from_date"), F.col("node.location").alias("location"), "component"
+    )
+    return (
+        heatwaves.join(event, ["location", "from_date"], "left")
+        .groupBy(F.coalesce("component", own).alias("event"))
+        .agg(
+            F.max("to_date").alias("to_date"),
+            F.count(F.lit(1)).alias("heatwaves"),
+            F.greatest(F.count_distinct("location"), F.lit(1)).cast("bigint").alias("stations"),
+            F.sum("duration_in_days").alias("station_days"),
+            F.max("max_temperature").alias("max_temperature"),
+        )
+        .select(
+            F.col("event.location").alias("first_location"),
+            F.col("event.from_date").alias("from_date"),
+            "to_date",
+            "heatwaves",
+            "stations",
+            "station_days",
+            "max_temperature",
+        )
+    )
+
+
+def neighbour_departures(
+    stations: DataFrame, days: DataFrame, radius_km: float, min_neighbours: int = 3
+) -> DataFrame:
+    """Each station-day's maximum against the median of its neighbours' on that date.
+
+    ``stations`` has coordinates (:func:`located`), ``days`` valid station-days.  Neighbours
+    are the other stations within ``radius_km`` that have the date; station-days with fewer
+    than ``min_neighbours`` have no row.
+
+    Stations at one place share their surroundings, so these are counted once per place,
+    date and temperature, the station itself included.  Without one copy of a value x, the
+    i-th smallest of a list is its i-th where that is below x, else its next.  So the
+    ranks around the middle give every station its exact median, and no list is gathered.
+    """
+    place = ["latitude", "longitude"]
+    places = stored(stations.groupBy(*place).agg(F.min("location").alias("place")))
+    near = pairs_around(places.withColumnRenamed("place", "location"), radius_km).select(
+        F.col("location_a").alias("place"), F.col("location_b").alias("other")
+    )
+    near = near.unionByName(places.select("place", F.col("place").alias("other")))
+    here = stored(
+        days.join(stations.join(places, place).select("location", "place"), "location").select(
+            "location", "place", "date", "max_temperature"
+        )
+    )
+    counts = here.groupBy(F.col("place").alias("other"), "date", F.col("max_temperature").alias("t")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    around = near.join(counts, "other").groupBy("place", "date", "t").agg(F.sum("n").alias("n"))
+    here_and_then = Window.partitionBy("place", "date")
+    ranked = around.select(
+        "place",
+        "date",
+        "t",
+        F.sum("n").over(here_and_then).alias("all"),
+        F.sum("n").over(here_and_then.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        "n",
+    )
+    # The middle two of the all - 1 neighbours (the same one where their number is odd).
+    low, high = F.floor((F.col("all") - 2) / 2), F.floor((F.col("all") - 1) / 2)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("t")))
+
+    middle = (
+        ranked.where(F.col("all") > min_neighbours)
+        .groupBy("place", "date", "all")
+        .agg(at(low).alias("low"), at(low + 1).alias("after_low"), at(high).alias("high"), at(high + 1).alias("after_high"))
+    )
+    own = F.col("max_temperature")
+    median = (
+        F.when(F.col("low") < own, F.col("low")).otherwise(F.col("after_low"))
+        + F.when(F.col("high") < own, F.col("high")).otherwise(F.col("after_high"))
+    ) / 2
+    return (
+        here.join(middle, ["place", "date"])
+        .select("location", "date", "max_temperature", (F.col("all") - 1).alias("neighbours"), median.alias("neighbour_median"))
+        .withColumn("departure", F.round(own - F.col("neighbour_median"), 3))
+    )
+
+
 # Registry and neighbour queries as SQL over an ``observations`` view (all pairs:
 # only for checking results on small tables).
 STATION_REGISTRY_SQL = """
@@ -444,6 +565,27 @@ FROM p GROUP BY 1
 """
 
 
+# Departures from the neighbours' median as SQL over an ``observations`` view.
+NEIGHBOUR_DEPARTURES_SQL = """
+WITH s AS (SELECT location, latitude, longitude FROM ({registry})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+near AS (
+  SELECT a.location, b.location AS other FROM s a JOIN s b ON a.location <> b.location
+  WHERE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= {radius_km}
+), days AS (
+  SELECT LOCATION AS location, CAST(DTG AS DATE) AS date, max(TX_DRYB_10) AS t FROM observations
+  WHERE LOCATION IS NOT NULL AND DTG IS NOT NULL GROUP BY 1, 2
+  HAVING max(TX_DRYB_10) IS NOT NULL AND NOT isnan(max(TX_DRYB_10))
+)
+SELECT mine.location, mine.date, mine.t AS max_temperature, count(*) AS neighbours,
+       median(others.t) AS neighbour_median, round(mine.t - median(others.t), 3) AS departure
+FROM days mine JOIN near USING (location) JOIN days others ON others.location = near.other AND others.date = mine.date
+GROUP BY 1, 2, 3 HAVING count(*) >= {least}
+"""
+
+
 def station_name_history(observations: DataFrame) -> DataFrame:
     """Each stored spelling of each station's name with its first and last reading.
 

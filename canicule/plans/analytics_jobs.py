@@ -239,6 +239,18 @@ def concurrent_heatwave_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.concurrent_heatwave_pairs(pairs, _heatwaves(spark, data_dir))
 
 
+def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatwaves of nearby stations joined into regional events across the network."""
+    found = stored(_heatwaves(spark, data_dir))
+    pairs = S.pairs_within(_located(spark, data_dir), NEARBY_KM)
+    return S.regional_heat_events(S.concurrent_heatwave_pairs(pairs, found), found)
+
+
+def neighbour_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily maxima against the median of the stations within 50 km, to find faulty sensors."""
+    return S.neighbour_departures(_located(spark, data_dir), valid_days(_daily(spark, data_dir)), NEARBY_KM)
+
+
 def station_heatwave_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per station summing up its heatwaves."""
     daily = _stored_daily(spark, data_dir)

@@ -211,3 +211,62 @@ def test_any_schema_and_given_offsets(spark):
             assert (parsed[2].name, parsed[2].surname, parsed[2].age, parsed[2]["at"]) == expected
     two = FW.cut_cells(F.lit("John Doe  30"), F.array(F.lit(0), F.lit(9), F.lit(15)), 2)
     assert list(spark.range(1).select(*two).first()) == ["John Doe", "30"]
+
+
+def test_offsets_by_file_and_fields_of_the_caller(spark):
+    from pyspark.sql import types as T
+
+    fields = [("seen", T.TimestampNTZType()), ("who", T.StringType()), ("degrees", T.DoubleType())]
+
+    def row(width, *cells):
+        return "".join(c.ljust(width) for c in cells)
+
+    # Made-up files: one with narrow columns, one with wide ones, one without a header.
+    files = {
+        "narrow": [row(20, "# SEEN", "WHO"), row(20, "2020-01-02 03:04:05", "ä", "1.5", "ignored")],
+        "wide": [row(24, "# SEEN", "WHO"), row(24, "2020-01-02 03:04:05", "b", "x"), row(24, "", "c", "2")],
+        "bare": [row(20, "2020-1-2 3:4:5", "d", ""), "", "# a comment"],
+    }
+    lines = spark.createDataFrame(
+        [(path, i + 1, line) for path, text in files.items() for i, line in enumerate(text)],
+        "path string, line_number bigint, line string",
+    )
+
+    def offsets(header):
+        width = F.when(F.instr(header, "WHO") == 25, 24).otherwise(20)
+        return F.array(*(width * i for i in range(4)))
+
+    parsed = FW.parse_lines(lines, fields=fields, header="^# SEEN", offsets=offsets)
+    time = dt.datetime(2020, 1, 2, 3, 4, 5)
+    got = sorted(tuple(r) for r in FW.accepted(parsed, columns=["seen", "who", "degrees"]).collect())
+    assert got == [
+        ("bare", 1, time, "d", None),
+        ("bare", 2, None, "", None),
+        ("narrow", 2, time, "ä", 1.5),
+        ("wide", 3, None, "c", 2.0),
+    ]
+    assert [(r.path, r.reason) for r in FW.quarantined(parsed).collect()] == [("wide", "degrees=x")]
+
+
+def test_stored_files_by_offsets_match_a_direct_cut(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from canicule.plans.text_jobs import fixed_width_by_offsets
+
+    table = pq.read_table(f"{sf001}/obs_lines.parquet").to_pylist()
+    heads = {r["path"]: r["line"] for r in sorted(table, key=lambda r: -r["line_number"]) if r["line"].startswith("# DTG")}
+    got = {(r.path, r.line_number): r for r in fixed_width_by_offsets(spark, sf001).collect()}
+    left_out = 0
+    for r in table:
+        if r["line"].startswith("#") or r["path"].rsplit("/", 1)[-1][0] in "._":
+            continue
+        width = 24 if heads.get(r["path"], "").find("LOCATION") == 24 else 22
+        cells = [r["line"][i * width : (i + 1) * width].strip() for i in range(8)]
+        row = got.pop((r["path"], r["line_number"]), None)
+        if row is None:
+            left_out += 1
+            continue
+        assert (row.station, row.station_name, row.flag) == (cells[1], cells[2], cells[6])
+        for value, cell in zip((row.latitude, row.longitude, row.altitude, row.air_temperature), (*cells[3:6], cells[7])):
+            assert value is None if cell == "" else cell == "nan" or value == float(cell)
+    assert not got and left_out < 10
