@@ -12,8 +12,11 @@ Each module holds one operation on a table of documents, pages or conversations:
 * ``fingerprints``      – I-Match fingerprints over randomised lexicons
 * ``html_text``         – the main text of web pages
 * ``language_model``    – document log-probabilities over all subword segmentations
+* ``merkle``            – a dataset manifest: one root, and a witness for each row
+* ``token_files``       – token ids in compressed binary files, with checkpoints and checksums
+* ``spelling``          – words one edit apart, grouped under their frequent spelling
 
-``jobs`` applies them to the stored tables; ``text`` and ``graph`` hold shared helpers.
+``jobs`` applies them to the stored tables; ``text`` holds shared helpers.
 """
 
 from canicule.functions.shipping import ship_by_value

@@ -17,6 +17,7 @@ from canicule.llm import (
     near_duplicates,
     quality,
     token_counts,
+    token_files,
 )
 from canicule.llm.text import crc_bucket
 
@@ -83,6 +84,16 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary)
 
 
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of every document, written to compressed token files and read back."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = token_files.new_folder(spark)
+    token_files.write_token_files(table(spark, data_dir, "documents"), folder, vocabulary, end_id=1)
+    return token_files.read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and how well it survives an edit of half the text."""
     return fingerprints.edit_resistance(table(spark, data_dir, "documents"))

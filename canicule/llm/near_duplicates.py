@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canicule.llm.graph import connected_components, written
 from canicule.llm.text import SPACED, mix, slices, split_words
-from canicule.sources.storage import stored
+from canicule.operators.components import connected_components
+from canicule.sources.storage import stored, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
