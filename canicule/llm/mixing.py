@@ -20,14 +20,19 @@ from canicule.sources.storage import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
-# A word with the white space after it; the first one also has what stands before it.
-SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
+# So many words that writing the mix takes from a text at a time.
+STRIDE = 64
+# Up to so many words, each with the white space after it; the first of all also has what
+# stands before it.
+STRETCH = r"(?:\A[\x20\x09-\x0D]+)?(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,%d}"
 BLOCK_WORDS = 1024
 # Slots per output shard.
 SHARD_SLOTS = 4096
 # Documents per step of the running sums, and slots made from one row.
 GROUP_ROWS = 8192
 SEED = 17
+# Rounds of the pseudorandom permutation.
+ROUNDS = 32
 
 
 def source_targets(
@@ -65,57 +70,53 @@ def source_targets(
 def permuted(number: Column, count: Column, seed: int) -> Column:
     """``number`` under a pseudorandom permutation of 0 .. ``count`` - 1.
 
-    A Feistel network on a grid just larger than ``count``; a result outside is sent
-    through again, which leads back inside after at most as many steps as there are
-    cells outside.
+    Each round pairs every number with another and swaps some of the pairs, as a hash of
+    the pair decides, so the work per number does not depend on ``count``.
     """
-    rows = F.ceil(F.sqrt(count)).cast("long")
-    columns = F.ceil(count / rows).cast("long")
 
-    def bound(value: Column, use) -> Column:
-        """``use(value)`` with ``value`` computed once."""
-        return F.transform(F.array(value), lambda v: use(v))[0]
+    def swap(x: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(F.lit(seed), turn), count) - x, count)
+        return F.when(F.xxhash64(F.greatest(x, partner), turn, F.lit(seed)) % 2 == 0, x).otherwise(partner)
 
-    def shifted(value: Column, by: Column, step: int, size: Column) -> Column:
-        return F.pmod(value + F.pmod(F.xxhash64(by, F.lit(seed + step)), size), size)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), number.cast("long"), swap)
 
-    def once(x: Column) -> Column:
-        cell = F.array(F.floor(x / columns), x % columns)
-        for step in (0, 2):
-            cell = bound(cell, lambda c: F.array(shifted(c[0], c[1], step, rows), c[1]))
-            cell = bound(cell, lambda c: F.array(c[0], shifted(c[1], c[0], step + 1, columns)))
-        return bound(cell, lambda c: c[0] * columns + c[1])
 
-    tries = F.sequence(F.lit(0).cast("long"), rows * columns - count)
-    return F.aggregate(tries, once(number), lambda x, _: F.when(x < count, x).otherwise(once(x)))
+def row_key(*columns: str) -> Column:
+    """One string for each different row of ``columns``; equal rows share it."""
+    fields = [F.coalesce(F.concat(F.lit("="), F.md5(F.col(c).cast("string"))), F.lit("-")) for c in columns]
+    return F.md5(F.concat(*fields))
 
 
 def source_streams(docs: DataFrame, *, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """``(id, source, size, start)``: each document's words and where they begin in its source.
+    """``(row, id, source, size, start)``: each document's words and where they begin in its source.
 
-    Running sums go in two steps, over groups of about ``GROUP_ROWS`` documents and over the
-    groups, so a source with most of the documents is still spread over many tasks.
+    ``row`` is the :func:`row_key` of its id, source and text, by which the documents of a source are
+    ordered.  Running sums go in two steps, over groups of about ``GROUP_ROWS`` documents and
+    over the groups, so a source with most of the documents is still spread over many tasks.
     """
     size = F.when(F.col(text_col).isNull(), 0).otherwise(F.regexp_count(text_col, F.lit(WORD))).cast("long")
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")))
+    row = row_key(id_col, source_col, text_col)
+    sizes = stored(
+        docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    )
     groups = 1 + sizes.count() // GROUP_ROWS
-    grouped = sizes.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)))
+    grouped = sizes.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
         grouped.groupBy("source", "part")
         .agg(F.sum("size").alias("words"))
         .select(F.col("source").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
     )
-    within = Window.partitionBy("source", "part").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     return (
         grouped.withColumn("upto", F.sum("size").over(within))
         .join(bases, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-        .select("id", "source", "size", (F.col("base") + F.col("upto") - F.col("size")).alias("start"))
+        .select("row", "id", "source", "size", (F.col("base") + F.col("upto") - F.col("size")).alias("start"))
     )
 
 
 def mix_plan(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """Which words go where: ``(shard, slot, source_no, id, start, size, first, end)``.
+    """Which words go where: ``(shard, slot, source_no, row, start, first, end)``.
 
     One row per stretch of a document's words (``first`` to ``end``, exclusive) in an output
     slot.  ``start`` is the document's place in its source.  Blocks of a source differ in length by
@@ -130,7 +131,7 @@ def mix_plan(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
         streams.where("size > 0")
         .join(numbered, streams["source"].eqNullSafe(numbered["source"]))
         .select(
-            "id", "start", "size", "source_no", "source_size", "blocks",
+            "row", "start", "size", "source_no", "source_size", "blocks",
             F.explode(
                 F.sequence(
                     F.greatest(F.floor(F.col("start") * F.col("blocks") / F.col("source_size")) - 1, F.lit(0)),
@@ -147,6 +148,7 @@ def mix_plan(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
         .where("from_word < to_word")
         .drop("source_size", "blocks")
     )
+    tasks = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots_needed = F.ceil(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
     all_slots = F.sum("needed").over(Window.partitionBy())
     slots = (
@@ -154,7 +156,8 @@ def mix_plan(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
         .withColumn("shards", F.ceil(all_slots / SHARD_SLOTS).cast("long"))
         .where("needed > 0")
         .withColumn("batch", F.explode(F.expr(f"sequence(0, (needed - 1) div {GROUP_ROWS})")))
-        .repartition("source_no", "batch")
+        # A fixed number of tasks: the few rows here become very many below.
+        .repartition(tasks, "source_no", "batch")
         .withColumn(
             "slot", F.explode(F.expr(f"sequence(batch * {GROUP_ROWS}, least(needed, (batch + 1) * {GROUP_ROWS}) - 1)"))
         )
@@ -168,11 +171,12 @@ def mix_plan(streams: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
         )
     )
     return (
-        slots.join(pieces, ["source_no", "block"])
+        # Spark takes the slots for as few rows as they were made from, and would broadcast them.
+        slots.hint("merge").join(pieces, ["source_no", "block"])
         .withColumn("to_word", F.least("to_word", F.col("block_start") + F.col("open")))
         .where("from_word < to_word")
         .select(
-            "shard", "slot", "source_no", "id", "start", "size",
+            "shard", "slot", "source_no", "row", "start",
             (F.col("from_word") - F.col("start")).alias("first"),
             (F.col("to_word") - F.col("start")).alias("end"),
         )
@@ -219,26 +223,27 @@ def mixed_texts(
     """The mix itself: ``(shard, slot, source, id_col, first_word, text)``.
 
     The texts of a (shard, source, slot), in the order of their words, make one block; words
-    keep the white space around them.  Rows that share an id count once; rows without an id are left out.
+    keep the white space around them.  Rows without an id or source, and rows that share an
+    id, are mixed like all others.
     """
-    docs = docs.select(id_col, text_col, source_col).where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
+    docs = docs.select(id_col, text_col, source_col)
     streams = stored(source_streams(docs, id_col=id_col, text_col=text_col, source_col=source_col))
     targets = stored(source_targets(streams, weights, budget, cap))
-    parts = (
-        mix_plan(streams, targets, block_words)
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("shard", "slot", "first", "end")).alias("parts"))
+    plan = mix_plan(streams, targets, block_words).select("row", "shard", "slot", "first", "end")
+    texts = (
+        docs.withColumn("row", row_key(id_col, source_col, text_col))
+        .dropDuplicates(["row"])
+        .withColumn("stretches", F.regexp_extract_all(text_col, F.lit(STRETCH % STRIDE), F.lit(0)))
+        .drop(text_col)
     )
-    words = F.regexp_extract_all(text_col, F.lit(SPACED_WORD), F.lit(0))
+    first, end = F.col("first"), F.col("end")
+    before = F.floor(first / STRIDE)
+    # The stretches that hold the words wanted, then those words of them.
+    near = F.array_join(F.slice("stretches", (before + 1).cast("int"), (F.ceil(end / STRIDE) - before).cast("int")), "")
+    inside = F.regexp_extract_all(F.col("near"), F.lit(STRETCH % 1), F.lit(0))
+    wanted = F.array_join(F.slice(inside, (first % STRIDE + 1).cast("int"), (end - first).cast("int")), "")
     return (
-        docs.join(parts, F.col(id_col) == F.col("id"))
-        .select(id_col, source_col, words.alias("words"), F.explode("parts").alias("part"))
-        .select(
-            "part.shard",
-            "part.slot",
-            source_col,
-            id_col,
-            F.col("part.first").alias("first_word"),
-            F.array_join(F.slice("words", F.col("part.first") + 1, F.col("part.end") - F.col("part.first")), "").alias(text_col),
-        )
+        texts.join(plan, "row")
+        .select("shard", "slot", source_col, id_col, "first", "end", near.alias("near"))
+        .select("shard", "slot", source_col, id_col, first.alias("first_word"), wanted.alias(text_col))
     )

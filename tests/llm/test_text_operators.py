@@ -21,7 +21,6 @@ from canicule.llm import (
     chat,
     decontamination,
     fingerprints,
-    graph,
     html_text,
     language_model,
     line_dedup,
@@ -52,7 +51,7 @@ ODD = [None, "", " ", "one", (7, "twice"), (7, "twice"), (None, "no id"), "long
 
 def test_connected_components(spark):
     edges = [(1, 2), (2, 3), (10, 9), (9, 8), (8, 7), (3, 30), (5, 5)]
-    found = graph.connected_components(spark.createDataFrame(edges, "u long, v long"))
+    found = connected_components(spark.createDataFrame(edges, "u long, v long"))
     assert {r.node: r.component for r in found.collect()} == {1: 1, 2: 1, 3: 1, 30: 1, 7: 7, 8: 7, 9: 7, 10: 7}
 
 
@@ -202,6 +201,21 @@ def test_mix_keeps_white_space(spark):
         assert "".join(r.text for r in sorted(mix, key=lambda r: r.first_word) if r.doc_id == i) == text
 
 
+def test_mix_loses_no_row(spark):
+    # Rows that share an id, have none, or are the same throughout; texts of several stretches.
+    texts = [(1, "one two"), (1, "three"), (None, "four  five "), (None, "six"), (2, "twin twin"), (2, "twin twin"), (3, " " + "long \n" * 1_000)]
+    mix = mixing.mixed_texts(documents(spark, texts, SCHEMA), weights=(1.0,), budget=1.0, cap=1.0, block_words=100)
+    assert Counter(" ".join(r.text for r in mix.collect()).split()) == Counter(" ".join(t for _, t in texts).split())
+    assert "".join(r.text for r in mix.where("doc_id = 3").orderBy("first_word").collect()) == texts[-1][1]
+
+
+def test_slots_are_neither_broadcast_nor_made_in_one_task(spark):
+    docs = documents(spark, ["some words here"] * 5)
+    streams = mixing.source_streams(docs, id_col="doc_id", text_col="text", source_col="source")
+    plan = mixing.mix_plan(streams, mixing.source_targets(streams))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin" and "REPARTITION_BY_NUM" in plan
+
+
 def test_targets_reshare_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 90)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
