@@ -14,10 +14,12 @@ of the ids guards each block.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from canicule.llm.text import WHITE_SPACE, byte_table, slices, split_words
 from canicule.sources.storage import work_dir, write_parquet, written
 
-LANES = 256
-CHECKPOINT = 128
+LANES = 1024
+CHECKPOINT = 64
 # A block closes with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 18
 
@@ -40,38 +42,70 @@ WORD = U64(32)
 
 # White space only parts words here: it never reaches a token.
 SPACED = byte_table(WHITE_SPACE, lower=False)
+LOWER_CASED = byte_table(WHITE_SPACE)
 # Words whose ids a task remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 500_000
+# Distinct words that one call encodes, and what stands between them there.
+CALL_WORDS = 10_000
+BETWEEN = "\x01"
 
 
-def word_encoder(definition: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def id_type(definition: str, end_id: int) -> np.dtype:
+    """The smallest unsigned type for a vocabulary's ids: two bytes where they fit, else four."""
+    import tokenizers
+
+    return np.dtype(np.uint16 if max(tokenizers.Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32)
+
+
+def word_encoder(definition: str, end_id: int, kind: np.dtype) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """All ids of some texts, each text's followed by ``end_id``, and how many each has.
 
-    For ``tokenizers`` files that drop white space, where a text's ids are those of its
-    words in turn.  Each distinct word is encoded once.
+    For ``tokenizers`` files that lower-case texts and drop white space, where a text's ids
+    are those of its words in turn.  Each distinct word is encoded once, many in one string
+    with a control character between them that is a token of its own.
     """
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, np.ndarray] = {}
+    (between,) = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    # Special tokens are found before lower-casing, so texts that may hold one keep their case.
+    sign = os.path.commonprefix(special)
+    known: dict[str, bytes] = {}
+
+    def ids_of(text: str) -> np.ndarray:
+        (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, kind)
+
+    def learn(words: list[str]) -> None:
+        ids = ids_of(f" {BETWEEN} ".join(words))
+        ends = np.append(np.flatnonzero(ids == between), len(ids))
+        if len(ends) == len(words):
+            starts = np.append(0, ends[:-1] + 1)
+            raw = ids.tobytes()
+            places = zip((starts * kind.itemsize).tolist(), (ends * kind.itemsize).tolist(), strict=True)
+            known.update(zip(words, (raw[i:j] for i, j in places), strict=True))
+        else:  # a word holds the character between them
+            known.update((word, ids_of(word).tobytes()) for word in words)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, SPACED)
+        cased = not special or pc.any(pc.match_substring(texts, sign)).as_py()
+        words = split_words(texts, SPACED if cased else LOWER_CASED)
         vocabulary = words.vocabulary.to_pylist()
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = [word for word in vocabulary if word not in known]
-        for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, np.uint32)
-        ids = [known[word] for word in vocabulary] + [np.array([end_id], np.uint32)]
-        sizes = np.array([len(i) for i in ids])
+        for i in range(0, len(new), CALL_WORDS):
+            learn(new[i : i + CALL_WORDS])
+        found = [known[word] for word in vocabulary] + [np.array(end_id, kind).tobytes()]
+        ids, sizes = np.frombuffer(b"".join(found), kind), np.array([len(raw) for raw in found]) // kind.itemsize
         codes = np.insert(words.codes, words.starts[1:], len(vocabulary))
         count = sizes[codes]
         ends = np.cumsum(count)
         first = (np.cumsum(sizes) - sizes)[codes]
-        flat = np.concatenate(ids)[np.repeat(first - (ends - count), count) + np.arange(count.sum())]
+        flat = ids[np.repeat(first - (ends - count), count) + np.arange(count.sum())]
         text_ends = ends[words.starts[1:] + np.arange(len(texts))]
         return flat, np.diff(text_ends, prepend=0)
 
@@ -95,17 +129,29 @@ class Frequencies:
         share[np.argmax(share)] += (1 << scale) - share.sum()
         return cls(ids, share.astype(U64), scale)
 
+    @cached_property
     def before(self) -> np.ndarray:
         return np.cumsum(self.share) - self.share
 
+    @cached_property
+    def symbol_of_id(self) -> np.ndarray:
+        places = np.zeros(int(self.ids[-1]) + 1, np.int64)
+        places[self.ids] = np.arange(len(self.ids))
+        return places
+
+    @cached_property
+    def symbol_at(self) -> np.ndarray:
+        """The symbol at each of the ``2 ** scale`` places."""
+        return np.repeat(np.arange(len(self.ids)), self.share.astype(np.int64))
+
 
 def encode_block(ids: np.ndarray, table: Frequencies) -> tuple[bytes, bytes, np.ndarray]:
     """The coded words of a block, and the states and word places at its checkpoints."""
     steps = -(-len(ids) // LANES)
     symbols = np.full(steps * LANES, np.argmax(table.share))
-    symbols[: len(ids)] = np.searchsorted(table.ids, ids)
+    symbols[: len(ids)] = table.symbol_of_id[ids]
     share = table.share[symbols].reshape(steps, LANES)
-    before = table.before()[symbols].reshape(steps, LANES)
+    before = table.before[symbols].reshape(steps, LANES)
     full = share << U64(63 - table.scale)
     scale = U64(table.scale)
     x = np.full(LANES, LOW)
@@ -114,8 +160,8 @@ def encode_block(ids: np.ndarray, table: Frequencies) -> tuple[bytes, bytes, np.
         out = x >= full[step]
         words.append(x[out].astype(np.uint32))
         x = np.where(out, x >> WORD, x)
-        whole, rest = np.divmod(x, share[step])
-        x = (whole << scale) + rest + before[step]
+        whole = x // share[step]
+        x = (whole << scale) + (x - whole * share[step]) + before[step]
         if step % CHECKPOINT == 0:
             states.append(x)
     sizes = np.array([len(w) for w in words[::-1]])
@@ -128,8 +174,7 @@ def decode_block(n_ids: int, words: bytes, states: bytes, places: np.ndarray, ta
     steps = -(-n_ids // LANES)
     coded = np.append(np.frombuffer(words, np.uint32), np.uint32(0)).astype(U64)
     x = np.frombuffer(states, U64).reshape(-1, LANES).copy()
-    symbol_at = np.repeat(np.arange(len(table.ids)), table.share.astype(np.int64))
-    before, scale = table.before(), U64(table.scale)
+    before, scale = table.before, U64(table.scale)
     mask = U64((1 << table.scale) - 1)
     place = np.array(places, np.int64)
     out = np.empty((len(x), CHECKPOINT, LANES), np.int64)
@@ -137,7 +182,7 @@ def decode_block(n_ids: int, words: bytes, states: bytes, places: np.ndarray, ta
         # The last stretch may be shorter than the others.
         on = len(x) - ((len(x) - 1) * CHECKPOINT + step >= steps)
         slot = x[:on] & mask
-        symbol = symbol_at[slot.astype(np.int64)]
+        symbol = table.symbol_at[slot.astype(np.int64)]
         out[:on, step] = symbol
         now = table.share[symbol] * (x[:on] >> scale) + slot - before[symbol]
         short = now < LOW
@@ -153,13 +198,13 @@ def _binary(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``(id, ids)`` of every row: its token ids as little-endian unsigned 32-bit integers."""
-    with open(vocabulary, encoding="utf-8") as file:
-        definition = file.read()
+def encode_texts(
+    docs: DataFrame, definition: str, end_id: int, kind: np.dtype, id_col: str, text_col: str
+) -> DataFrame:
+    """``(id, ids)`` of every row: its token ids as integers of type ``kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(definition, end_id)
+        encode = word_encoder(definition, end_id, kind)
         for batch in batches:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part["id"], _binary(*encode(pc.fill_null(part["text"], "")))], ["id", "ids"])
@@ -168,13 +213,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, tex
     return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, ids binary")
 
 
-def count_ids(coded: DataFrame) -> Frequencies | None:
+def count_ids(coded: DataFrame, kind: np.dtype) -> Frequencies | None:
     """How often each id occurs in all of ``coded``; at most one row per id of the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), np.uint32))
+            counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind))
             total, counts = sorted((total, counts), key=len, reverse=True)
             total[: len(counts)] += counts
         found = np.flatnonzero(total)
@@ -191,24 +236,25 @@ def write_token_files(
 
     A null text counts as empty; rows without an id come first; rows that share an id stand
     side by side, ordered by their ids' hash.  ``vocabulary`` is a ``tokenizers`` ``.json``
-    file that drops white space.
+    file that lower-cases texts and drops white space.
     """
     spark = docs.sparkSession
+    with open(vocabulary, encoding="utf-8") as file:
+        definition = file.read()
+    kind = id_type(definition, end_id)
     coded = written(
-        encode_texts(docs, vocabulary, end_id, id_col, text_col).withColumn("copy", F.monotonically_increasing_id())
+        encode_texts(docs, definition, end_id, kind, id_col, text_col).withColumn("copy", F.monotonically_increasing_id())
     )
-    table = count_ids(coded)
-    kind = coded.schema["id"].dataType.simpleString()
+    table = count_ids(coded, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         names, documents, held = [], [], 0
 
         def block() -> pa.RecordBatch:
-            raw = b"".join(documents)
-            ids = np.frombuffer(raw, np.uint32)
+            ids = np.frombuffer(b"".join(documents), kind).astype(np.uint32)
             words, states, places = encode_block(ids, table)
-            row = [part, start, names, [len(d) // 4 for d in documents], len(ids), words, states, places, zlib.crc32(raw)]
+            row = [part, start, names, [len(d) // kind.itemsize for d in documents], len(ids), words, states, places, zlib.crc32(ids)]
             return pa.RecordBatch.from_arrays([pa.array([value], f.type) for value, f in zip(row, arrow, strict=True)], schema=arrow)
 
         arrow = None
@@ -221,7 +267,7 @@ def write_token_files(
             for name, ids in zip(batch["id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 names.append(name)
                 documents.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // kind.itemsize
                 if held >= BLOCK_IDS:
                     yield block()
                     start += held
@@ -232,7 +278,7 @@ def write_token_files(
     order = ["id", F.xxhash64("ids"), "copy"]
     blocks = coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         run,
-        f"part int, start long, names array<{kind}>, sizes array<long>, n_ids long, words binary, states binary, "
+        f"part int, start long, names array<{coded.schema['id'].dataType.simpleString()}>, sizes array<long>, n_ids long, words binary, states binary, "
         "places array<long>, checksum long",
     )
     stored_blocks = write_parquet(blocks, f"{folder}/blocks", schema=blocks.schema)
