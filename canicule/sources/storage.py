@@ -16,7 +16,9 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -95,3 +97,31 @@ def written(df: DataFrame) -> DataFrame:
     tasks.  A checkpoint is better where later joins use its partitioning.
     """
     return write_parquet(df, work_dir(df.sparkSession, "steps", uuid.uuid4().hex), schema=df.schema)
+
+
+def write_turn(df: DataFrame, folder: str, turn: int) -> None:
+    """Write a small table as version ``turn``, beside the version before it.
+
+    Versions take two folders by turns, so the one being replaced is never the one in force.
+    """
+    df.withColumn("turn", F.lit(turn)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{turn % 2}")
+
+
+def latest_turn(spark: SparkSession, folder: str, schema: str) -> tuple[int, DataFrame]:
+    """The newest version of a table written by :func:`write_turn`: its number and rows.
+
+    Without any it is -1 and no rows.  A version that was not written to its end has no rows
+    and does not count, so tables kept this way must never be empty.
+    """
+    found = -1, spark.createDataFrame([], schema)
+    for slot in (0, 1):
+        try:
+            rows = spark.read.schema(f"{schema}, turn int").parquet(f"{folder}/{slot}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        turn = rows.agg(F.max("turn")).first()[0]
+        if turn is not None and turn > found[0]:
+            found = turn, rows.drop("turn")
+    return found

@@ -50,7 +50,7 @@ def read_loaded(spark: SparkSession, out: str) -> DataFrame:
     """The observation table written by an ingestion stream (empty before the first batch)."""
     schema = StructType([*OBSERVATION_SCHEMA, StructField("accepted", BooleanType())])
     try:
-        return spark.read.schema(schema).parquet(f"{out}/lines").where("accepted").drop("accepted")
+        return spark.read.schema(schema).parquet(f"{out}/lines").where("accepted").select(*OBSERVATION_COLUMNS)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -85,21 +85,28 @@ def ingest_text_stream(
     return read_loaded(spark, out)
 
 
-def ingest_archive_stream(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, *, available_now: bool = True
-) -> DataFrame:
-    """Load ``.tgz`` deliveries landing under ``landing`` into ``out``, members read in place."""
-    archives = (
+def read_archive_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """``.tgz`` deliveries landing under ``landing`` (any depth) as a stream of archive rows."""
+    return (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", ARCHIVE_FILES)
         .option("recursiveFileLookup", True)
         .load(landing)
     )
+
+
+def ingest_archive_stream(
+    archives: DataFrame, out: str, checkpoint: str, *, available_now: bool = True
+) -> DataFrame:
+    """Load a stream of archive rows (path, content) into ``out``, members read in place.
+
+    The rows come from :func:`read_archive_stream` or from a stored archive table.
+    """
     writer = archives.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: _ingest_archive_batch(batch, batch_id, out)
     )
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         run_to_completion(query)
-    return read_loaded(spark, out)
+    return read_loaded(archives.sparkSession, out)

@@ -1,150 +1,86 @@
 """A heatwave store kept current batch by batch.
 
-Each applied batch (a streaming micro-batch or a delivery) writes three small
-Parquet partitions named by its batch id:
-
-* ``daily/batch=<id>``   – the batch's partial daily maxima per station-day;
-* ``touched/batch=<id>`` – the stations the batch touched;
-* ``report/batch=<id>``  – the runs (or heatwaves) of those stations,
-  recomputed from their whole stored daily series.
-
-Because a maximum of maxima is the maximum, the current daily series is the
-per-key maximum over all ``daily`` partitions, whatever the batching and in
-any arrival order.  The current report holds, for every station, the rows of
-the latest batch that touched it, so runs that later readings extend, merge,
-split or cancel appear only in their final form.  Re-applying a batch id
-overwrites its own partitions with the same content, which makes a rerun after
-a failure idempotent; stations no batch touched are never rewritten.
-
-Every ``snapshot_every`` batches the store also writes a snapshot under
-``base/batch=<id>`` (the daily series, the report and each station's latest
-batch as of that batch).  Readers start from the latest snapshot and add only
-the batch partitions after it, which Spark prunes by the ``batch`` column, so
-the work per batch stays bounded however long the stream runs.  Older
-partitions stay on storage untouched.
+Each applied batch (a streaming micro-batch or a delivery) writes three small Parquet
+tables, in folders named by its id:
+
+* ``daily/<id>``   – the batch's partial daily maxima per station-day;
+* ``touched/<id>`` – the stations the batch touched;
+* ``report/<id>``  – the runs (or heatwaves) of those stations, recomputed from their
+  whole stored daily series.
+
+Because a maximum of maxima is the maximum, the current daily series is the per-key
+maximum over the parts, whatever the batching and in any arrival order.  The current
+report holds, for every station, the rows of the latest batch that touched it, so runs
+that later readings extend, merge, split or cancel appear only in their final form.
+
+After every ``snapshot_every`` batches their parts and the snapshot before are put together
+into a new snapshot, in folders of the same kind.  A small state table names the parts in
+force, so a batch or a reader opens at most ``snapshot_every`` folders of each kind by name
+and lists none, however long the stream runs.  Older folders stay on storage untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canicule.operators.daily import daily_max
 from canicule.operators.heatwaves import qualify, run_summaries_from_daily
 from canicule.schema import DEFAULT_CRITERIA, STATION_REPORT_COLUMNS, HeatwaveCriteria
+from canicule.sources.storage import latest_turn, write_turn
 
-DAILY_SCHEMA = "location string, date date, max_temperature double"
-REPORT_SCHEMA_DDL = (
-    "location string, from_date date, to_date date, duration_in_days bigint, "
-    "number_of_tropical_days bigint, max_temperature double"
-)
+SCHEMAS = {
+    "daily": "location string, date date, max_temperature double",
+    "touched": "location string, batch bigint",
+    "report": (
+        "location string, from_date date, to_date date, duration_in_days bigint, "
+        "number_of_tropical_days bigint, max_temperature double, batch bigint"
+    ),
+}
 
+# The last batch, the parts in force with it, and those in force before it.
+STATE_SCHEMA = "batch bigint, parts array<string>, earlier array<string>"
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The store table at ``path``, or an empty one before the first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema + ", batch bigint")
 
+def parts_in_force(spark: SparkSession, store: str) -> list[str]:
+    """Names of the folders that make up each table of the store."""
+    state = latest_turn(spark, f"{store}/state", STATE_SCHEMA)[1].first()
+    return state.parts if state else []
 
-def _snapshot_id(spark: SparkSession, store: str, upto: int | None) -> int | None:
-    """The latest snapshot batch id (at most ``upto``), or None."""
-    marks = _read(spark, f"{store}/base/done", "ok boolean")
-    if upto is not None:
-        marks = marks.where(F.col("batch") <= upto)
-    return marks.agg(F.max("batch")).first()[0]
 
+def _table(spark: SparkSession, store: str, name: str, parts: Iterable[str]) -> DataFrame:
+    paths = [f"{store}/{name}/{part}" for part in parts]
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
-def _since(spark: SparkSession, path: str, schema: str, after: int | None, upto: int | None):
-    table = _read(spark, path, schema)
-    if after is not None:
-        table = table.where(F.col("batch") > after)
-    if upto is not None:
-        table = table.where(F.col("batch") <= upto)
-    return table
 
+def _daily(spark: SparkSession, store: str, parts: Iterable[str]) -> DataFrame:
+    found = _table(spark, store, "daily", parts)
+    return found.groupBy("location", "date").agg(F.max("max_temperature").alias("max_temperature"))
 
-def current_daily(
-    spark: SparkSession, store: str, upto: int | None = None, snap_upto: int | None = None
-) -> DataFrame:
-    """The daily-maximum series over every batch applied so far (or up to ``upto``).
 
-    ``snap_upto`` limits which snapshot may be used (default: up to ``upto``).
-    """
-    snap = _snapshot_id(spark, store, upto if snap_upto is None else snap_upto)
-    changes = _since(spark, f"{store}/daily", DAILY_SCHEMA, snap, upto).select(
-        "location", "date", "max_temperature"
-    )
-    if snap is not None:
-        base = spark.read.parquet(f"{store}/base/daily/batch={snap}")
-        changes = base.select("location", "date", "max_temperature").unionByName(changes)
-    return changes.groupBy("location", "date").agg(F.max("max_temperature").alias("max_temperature"))
-
-
-def _latest_batches(
-    spark: SparkSession, store: str, upto: int | None, snap_upto: int | None = None
-) -> DataFrame:
-    snap = _snapshot_id(spark, store, upto if snap_upto is None else snap_upto)
-    touched = _since(spark, f"{store}/touched", "location string", snap, upto).select(
-        "location", "batch"
-    )
-    if snap is not None:
-        base = spark.read.parquet(f"{store}/base/latest/batch={snap}")
-        touched = base.select("location", "batch").unionByName(touched)
-    return touched.groupBy("location").agg(F.max("batch").alias("batch"))
+def _touched(spark: SparkSession, store: str, parts: Iterable[str]) -> DataFrame:
+    """Every station with the latest batch that touched it."""
+    return _table(spark, store, "touched", parts).groupBy("location").agg(F.max("batch").alias("batch"))
 
 
-def current_report(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame:
-    """Per station, the report rows written by the latest batch that touched it."""
-    snap = _snapshot_id(spark, store, upto)
-    report = _since(spark, f"{store}/report", REPORT_SCHEMA_DDL, snap, upto)
-    if snap is not None:
-        base = spark.read.parquet(f"{store}/base/report/batch={snap}")
-        report = base.select(*STATION_REPORT_COLUMNS, "batch").unionByName(
-            report.select(*STATION_REPORT_COLUMNS, "batch")
-        )
-    latest = _latest_batches(spark, store, upto)
-    keep = report.join(
-        latest.withColumnRenamed("location", "_loc").withColumnRenamed("batch", "_batch"),
-        report["location"].eqNullSafe(F.col("_loc")) & (report["batch"] == F.col("_batch")),
-        "left_semi",
-    )
-    return keep.select(*STATION_REPORT_COLUMNS)
+def _report(spark: SparkSession, store: str, parts: Iterable[str]) -> DataFrame:
+    latest = _touched(spark, store, parts).select(F.col("location").alias("_loc"), F.col("batch").alias("_batch"))
+    same = F.col("location").eqNullSafe(F.col("_loc")) & (F.col("batch") == F.col("_batch"))
+    return _table(spark, store, "report", parts).join(latest, same, "left_semi")
 
 
-def snapshot(spark: SparkSession, store: str, batch_id: int) -> None:
-    """Write the snapshot of the store as of ``batch_id`` (replacing one of that id).
+def current_daily(spark: SparkSession, store: str) -> DataFrame:
+    """The daily-maximum series over every batch applied so far."""
+    return _daily(spark, store, parts_in_force(spark, store))
 
-    It builds on the latest earlier snapshot, never on one of the same id.
-    """
-    current_daily(spark, store, batch_id, batch_id - 1).write.mode("overwrite").parquet(
-        f"{store}/base/daily/batch={batch_id}"
-    )
-    _latest_batches(spark, store, batch_id, batch_id - 1).write.mode("overwrite").parquet(
-        f"{store}/base/latest/batch={batch_id}"
-    )
-    snap = _snapshot_id(spark, store, batch_id - 1)
-    report = _since(spark, f"{store}/report", REPORT_SCHEMA_DDL, snap, batch_id).select(
-        *STATION_REPORT_COLUMNS, "batch"
-    )
-    if snap is not None:
-        report = spark.read.parquet(f"{store}/base/report/batch={snap}").select(
-            *STATION_REPORT_COLUMNS, "batch"
-        ).unionByName(report)
-    latest = spark.read.parquet(f"{store}/base/latest/batch={batch_id}")
-    kept = report.join(
-        latest.withColumnRenamed("location", "_loc").withColumnRenamed("batch", "_batch"),
-        report["location"].eqNullSafe(F.col("_loc")) & (report["batch"] == F.col("_batch")),
-        "left_semi",
-    )
-    kept.write.mode("overwrite").parquet(f"{store}/base/report/batch={batch_id}")
-    spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(
-        f"{store}/base/done/batch={batch_id}"
-    )
+
+def current_report(spark: SparkSession, store: str) -> DataFrame:
+    """Per station, the report rows written by the latest batch that touched it."""
+    return _report(spark, store, parts_in_force(spark, store)).select(*STATION_REPORT_COLUMNS)
 
 
 def apply_batch(
@@ -158,28 +94,38 @@ def apply_batch(
 ) -> None:
     """Fold one batch of readings into the store at ``store``.
 
-    With ``heatwaves_only`` the report keeps qualifying runs; otherwise every
-    warm run.  Every ``snapshot_every`` batches a snapshot is written.
+    Batch ids rise.  The last batch may come again after a failure and replaces itself; one
+    before it was applied in full and is passed over.  With ``heatwaves_only`` the report
+    keeps qualifying runs; otherwise every warm run.
     """
     spark = readings.sparkSession
-    partial = daily_max(readings)
-    partial.write.mode("overwrite").parquet(f"{store}/daily/batch={batch_id}")
-    written = spark.read.parquet(f"{store}/daily/batch={batch_id}")
-    touched = written.select("location").distinct()
-    touched.write.mode("overwrite").parquet(f"{store}/touched/batch={batch_id}")
-    stations = spark.read.parquet(f"{store}/touched/batch={batch_id}")
-    daily = current_daily(spark, store, batch_id, batch_id - 1)
-    mine = daily.join(
-        stations.withColumnRenamed("location", "_loc"),
-        daily["location"].eqNullSafe(F.col("_loc")),
-        "left_semi",
-    )
+    turn, found = latest_turn(spark, f"{store}/state", STATE_SCHEMA)
+    state = found.first()
+    if state and batch_id < state.batch:
+        return
+    earlier = [] if not state else state.earlier if batch_id == state.batch else state.parts
+    part = str(batch_id)
+
+    def write(table: DataFrame, name: str, part: str) -> None:
+        table.write.mode("overwrite").parquet(f"{store}/{name}/{part}")
+
+    write(daily_max(readings), "daily", part)
+    stations = _table(spark, store, "daily", [part]).select("location").distinct()
+    write(stations.withColumn("batch", F.lit(batch_id).cast("bigint")), "touched", part)
+    stations = _table(spark, store, "touched", [part]).select(F.col("location").alias("_loc"))
+    daily = _daily(spark, store, [*earlier, part])
+    mine = daily.join(stations, daily["location"].eqNullSafe(F.col("_loc")), "left_semi")
     runs = run_summaries_from_daily(mine, criteria)
     if heatwaves_only:
         runs = qualify(runs, criteria)
-    runs.write.mode("overwrite").parquet(f"{store}/report/batch={batch_id}")
-    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-        snapshot(spark, store, batch_id)
+    write(runs.withColumn("batch", F.lit(batch_id).cast("bigint")), "report", part)
+    parts = [*earlier, part]
+    if len(parts) > snapshot_every:
+        snapshot = f"upto-{batch_id}"
+        for name, table in (("daily", _daily), ("touched", _touched), ("report", _report)):
+            write(table(spark, store, parts), name, snapshot)
+        parts = [snapshot]
+    write_turn(spark.createDataFrame([(batch_id, parts, earlier)], STATE_SCHEMA), f"{store}/state", turn + 1)
 
 
 def apply_deliveries(

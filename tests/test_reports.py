@@ -84,3 +84,25 @@ def test_dates_read_back_as_dates(spark, scratch):
     write_json_report(_report(spark), f"{scratch}/r2")
     back = read_json_report(spark, f"{scratch}/r2")
     assert {r.from_date for r in back.collect()} == {dt.date(2003, 7, 1), dt.date(2004, 7, 1), None}
+
+
+def test_changes_between_two_runs(spark):
+    from canicule.operators.heatwaves import diff_report_runs
+    from canicule.schema import REPORT_SCHEMA
+
+    def day(n):
+        return dt.date(2020, 7, n)
+
+    # Made-up reports: a null station, a maximum that is no number, one row of each change.
+    before = [("a", day(1), day(5), 5, 3, 33.0), (None, day(1), day(6), 6, 3, NAN), ("b", day(1), day(5), 5, 3, 31.0), ("c", day(1), day(5), 5, 3, 31.0)]
+    after = [("a", day(1), day(5), 5, 3, 33.0), (None, day(1), day(6), 6, 3, NAN), ("b", day(1), day(7), 7, 4, NAN), ("c", day(2), day(5), 4, 3, 31.0)]
+    runs = [spark.createDataFrame(rows, REPORT_SCHEMA) for rows in (before, after)]
+    found = diff_report_runs(*runs)
+    assert found.columns == [
+        "location", "from_date", "change", "to_date_before", "to_date_after", "duration_in_days_before", "duration_in_days_after",
+        "number_of_tropical_days_before", "number_of_tropical_days_after", "max_temperature_before", "max_temperature_after",
+    ]
+    got = sorted((r.location, r.from_date.day, r.change, r.duration_in_days_before, r.duration_in_days_after) for r in found.collect())
+    assert got == [("b", 1, "changed", 5, 7), ("c", 1, "removed", 5, None), ("c", 2, "added", None, 4)]
+    swapped = {r.change for r in diff_report_runs(*runs[::-1]).where("location = 'c' and day(from_date) = 1").collect()}
+    assert swapped == {"added"}

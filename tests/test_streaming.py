@@ -146,3 +146,43 @@ def test_streaming_jobs_read_a_folder_of_part_files(spark, sf001, scratch):
         assert streaming_jobs.streaming_daily_max(spark, folder).count() == expected
     distinct = spark.read.parquet(f"{sf001}/observations.parquet").distinct().count()
     assert streaming_jobs.streaming_dedup_readings(spark, scratch).count() == distinct
+
+
+def test_reads_stay_level_over_many_batches(spark, scratch):
+    from canicule.streaming.store import apply_batch, current_daily, parts_in_force
+
+    store, opened = f"{scratch}/long", []
+    rows = [(dt.datetime(2020, 7, 1) + dt.timedelta(days=day), "a", 31.0) for day in range(9)]
+    for batch_id, row in enumerate(rows):
+        for _ in range(1 + (batch_id in (3, 4))):  # two batches come again
+            apply_batch(observations(spark, [row]), batch_id, store, snapshot_every=3)
+        opened.append(len(parts_in_force(spark, store)))
+        assert current_daily(spark, store).count() == batch_id + 1
+    assert opened == [1, 2, 3, 1, 2, 3, 1, 2, 3]
+    apply_batch(observations(spark, rows[:1]), 0, store, snapshot_every=3)
+    assert rows_of(current_report(spark, store)) == rows_of(detect_heatwaves(observations(spark, rows)))
+
+
+def test_archive_stream_loads_each_archive_once_across_restarts(spark, scratch):
+    from canicule.streaming.ingest import ingest_archive_stream, read_archive_stream
+    from canicule.schema import OBSERVATION_COLUMNS
+    from tests.helpers import delivery_text, tgz
+
+    def land(name, *readings):
+        with open(f"{scratch}/landing/{name}.tgz", "wb") as file:
+            file.write(tgz({f"data/{name}.txt": delivery_text(readings).encode()}))
+
+    def load():
+        return ingest_archive_stream(read_archive_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt")
+
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    land("a", ("W1", "2021-07-01 00:00:00", 20.0), ("W1", "2021-07-01 12:00:00", "warm"))
+    first = load().count()
+    land("b", ("W2", "2021-07-01 00:00:00", 21.0))
+    assert first == 1 and load().count() == 2
+    assert load().columns == OBSERVATION_COLUMNS
+    assert sorted(r.LOCATION for r in load().collect()) == ["W1", "W2"]
+    bad = spark.read.parquet(f"{scratch}/out/lines").where("not accepted").collect()
+    assert [(r.member, r.reason) for r in bad] == [("data/a.txt", "TX_DRYB_10=warm")]
