@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canicule.llm.fm_index import FmIndex
-from canicule.llm.text import ALPHANUMERIC, slices, split_words
+from canicule.llm.text import ALPHANUMERIC, map_texts, slices, split_words
 
 WINDOW = 10
 # Characters of benchmark text searched per pass; each pass sends one such block to every task.
@@ -140,7 +140,7 @@ def find_benchmark_passages(
     schema = found.schema
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        found = found.mapInArrow(_search(Windows([tuple(r) for r in part], window), text_col), schema)
+        found = map_texts(found, _search(Windows([tuple(r) for r in part], window), text_col), schema)
     return found
 
 

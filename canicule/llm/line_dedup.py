@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canicule.llm.text import map_texts
 from canicule.sources.storage import stored
 
 MIN_WORDS = 50
@@ -85,7 +86,7 @@ def chunk_table(
         "id is not null and text is not null"
     )
     kind = docs.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(chunks, f"id {kind}, first int, end int, digest binary")
+    return map_texts(source, chunks, f"id {kind}, first int, end int, digest binary")
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canicule.llm.text import SPACED, mix, slices, split_words
+from canicule.llm.text import SPACED, map_texts, mix, slices, split_words
 from canicule.operators.components import connected_components
 from canicule.sources.storage import stored, written
 
@@ -110,8 +110,8 @@ def banded(texts: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataF
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "node", "text").mapInArrow(
-        sign, f"id {kind}, node binary, size long, bands array<long>"
+    return map_texts(
+        texts.select("id", "node", "text"), sign, f"id {kind}, node binary, size long, bands array<long>"
     )
 
 
@@ -128,7 +128,7 @@ def multisets(texts: DataFrame) -> DataFrame:
                 starts = np.append(0, np.cumsum(np.bincount(owner, count, len(part)))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([part["node"], _list_column(each, starts)], ["node", "items"])
 
-    return texts.select("node", "text").mapInArrow(items, "node binary, items array<long>")
+    return map_texts(texts.select("node", "text"), items, "node binary, items array<long>")
 
 
 def similar(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from canicule.llm.text import ALPHANUMERIC, Words, byte_table, mix, slices, split_words
+from canicule.llm.text import ALPHANUMERIC, Words, byte_table, map_texts, mix, slices, split_words
 from canicule.sources.storage import stored
 
 # Labelled documents that the model learns from, at most; chosen by a hash of their id.
@@ -104,7 +104,7 @@ def word_vectors(docs: DataFrame, *, text_col: str = "text") -> np.ndarray:
         yield sums(total)
 
     kind = "bucket int, sums binary"
-    partial = docs.select(F.col(text_col).alias("text")).mapInArrow(contexts, kind)
+    partial = map_texts(docs.select(F.col(text_col).alias("text")), contexts, kind)
     vectors = np.zeros((BUCKETS, WIDTH))
     for row in partial.repartition("bucket").mapInArrow(merged, kind).collect():
         vectors[row["bucket"]] = np.frombuffer(row["sums"], np.int64)
@@ -250,4 +250,4 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(model.scores(rows))], ["row", "score"])
 
     packed = docs.select(F.struct("*").alias("row"))
-    return packed.mapInArrow(score, StructType([*packed.schema, StructField("score", DoubleType())]))
+    return map_texts(packed, score, StructType([*packed.schema, StructField("score", DoubleType())]))

@@ -8,15 +8,19 @@ bytes of non-ASCII characters are never touched, so they stay valid text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARKS_BOUND = "67108864b"
 
 WHITE_SPACE = b"\t\n\v\f\r "
 
@@ -24,6 +28,22 @@ WHITE_SPACE = b"\t\n\v\f\r "
 SLICE_BYTES = 4 << 20
 
 
+# Texts that Spark hands to a Python function at a time, in bytes, or one text if that is longer.
+BATCH_BYTES = 8 << 20
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow`` with batches bounded by their size, not by their rows alone.
+
+    Ten thousand long texts at a time, Spark's default, would take much of an executor's
+    memory beside its heap.  The bound then holds for the session, unless that has its own.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING) == SPARKS_BOUND:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def byte_table(separators: bytes, lower: bool = True) -> bytes:
     """A translation table: separators become a space, A-Z optionally a-z."""
     table = bytearray(range(256))
