@@ -49,6 +49,9 @@ def piece_counter(model: bytes) -> Callable[[pa.Array], np.ndarray]:
         totals = np.diff(np.append(0, np.cumsum(each))[offsets - offsets[0]])
         for i in np.flatnonzero(pc.match_substring_regex(texts, "^ |  | $").to_numpy(zero_copy_only=False)):
             totals[i] = spaced(texts[int(i)].as_py())
+        # The encoder writes a space as this character, so a text that holds it has no safe cuts.
+        for i in np.flatnonzero(pc.match_substring(texts, "▁").to_numpy(zero_copy_only=False)):
+            totals[i] = lengths([texts[int(i)].as_py()])[0]
         return totals
 
     return count

@@ -362,3 +362,14 @@ def test_odd_and_empty_tables(spark):
         assert mixing.mixed_sizes(docs).count() == n
         assert mixing.mixed_texts(docs).count() >= 0
         assert fingerprints.edit_resistance(docs).count() == n
+
+
+@needs_vocabulary
+def test_counts_of_texts_with_the_encoders_own_space():
+    import sentencepiece
+
+    with open(PIECES, "rb") as file:
+        model = file.read()
+    texts = ["a▁ ", "▁", " ▁▁ b", "x ▁ y▁", "plain text", ""]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert token_counts.piece_counter(model)(pa.array(texts)).tolist() == [len(ids) for ids in library.encode(texts)]
