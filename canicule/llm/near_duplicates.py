@@ -25,6 +25,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
+# Power of the number of texts that a text meets in its buckets, by which it is drawn as pivot.
+FAVOUR = 8
+# Members of a bucket that its largest component does not hold.
+OUTSIDE = "component != largest"
 
 U64 = np.uint64
 GOLDEN = U64(0x9E3779B97F4A7C15)
@@ -149,31 +153,34 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     Within a band's bucket every text is first compared with the bucket's smallest node.
     Where that leaves several components, the texts outside the largest one are compared with
     one pivot of it, another in every bucket and round: a dense group of copies grows
-    together at one comparison per text and bucket.  Once pivots find little more, the texts
-    still apart are compared wherever they share one of their rarest shingles, which similar
-    texts always do (``rare_shingles``).  So no link between candidates is lost, and neither a
+    together at one comparison per text and bucket.  Pivots are drawn among the texts whose
+    buckets are the fullest: in a group of texts edited apart from one original those are the
+    least edited, which even the most edited ones still resemble.  Once pivots find little
+    more, the texts still apart are compared wherever they share one of their rarest shingles,
+    which similar texts always do (``rare_shingles``).  So no link between candidates is lost, and neither a
     group of copies nor the many texts around one common passage are expanded into all pairs.
     """
     buckets = signed.select("id", "node", "size", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = written(buckets.join(shared.select("bucket", "first"), "bucket"))
-    nodes = members.groupBy("node").agg(F.first("id").alias("id"))
+    shared = (
+        buckets.groupBy("bucket")
+        .agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("texts"))
+        .where("first < last")
+    )
+    members = written(buckets.join(shared.drop("last"), "bucket"))
+    nodes = written(members.groupBy("node").agg(F.first("id").alias("id"), F.sum("texts").alias("met")))
+    drawn_from = written(members.select("bucket", "node", "size").join(nodes.select("node", "met"), "node"))
     items = stored(multisets(texts.join(nodes, ["node", "id"], "left_semi")).dropDuplicates(["node"]))
 
     to_first = members.where("node > first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
     components = connected_components(similar(to_first, items, threshold))
-    outside = F.col("component") != F.col("largest")
-    for step in itertools.count():
-        apart = written(_apart(members.select("bucket", "node", "size"), components, step))
-        to_pivot = apart.where(outside & _comparable("size", "pivot.size", threshold)).select(*_pair("node", "pivot.node"))
-        found = written(similar(to_pivot.distinct(), items, threshold))
-        if found.count() * 20 <= apart.count():
-            break
-        components = _joined(components, found)
-
-    rare = written(rare_shingles(items.join(apart.select("node").distinct(), "node", "left_semi"), threshold))
+    components = _grown(drawn_from, components, items, threshold)
+
+    apart = _apart(drawn_from, components, 0).select("node").distinct()
+    rare = rare_shingles(items.join(apart, "node", "left_semi"), threshold)
+    rare = written(rare.join(nodes.select("node", "met"), "node"))
+    components = _grown(rare, components, items, threshold)
     apart = written(_apart(rare, components, 0))
-    one, other = apart.where(outside).alias("one"), apart.alias("other")
+    one, other = apart.where(OUTSIDE).alias("one"), apart.alias("other")
     most_shared = F.least("one.remaining", "other.remaining")
     rest = (
         one.join(other, "bucket")
@@ -182,7 +189,21 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
         .select(*_pair("one.node", "other.node"))
         .distinct()
     )
-    return _joined(components, found.union(similar(rest, items, threshold)))
+    return _joined(components, similar(rest, items, threshold))
+
+
+def _grown(members: DataFrame, components: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """``components`` after comparing texts outside their bucket's largest component with pivots of
+    it, round by round, until a round links few of them."""
+    for step in itertools.count():
+        apart = _apart(members, components, step).where(F.expr(OUTSIDE) & _comparable("size", "pivot.size", threshold))
+        pairs = written(apart.select(*_pair("node", "pivot.node")).distinct())
+        found = written(similar(pairs, items, threshold))
+        links = found.count()
+        if links:
+            components = _joined(components, found)
+        if links * 20 <= pairs.count():
+            return components
 
 
 def rare_shingles(items: DataFrame, threshold: float) -> DataFrame:
@@ -222,7 +243,8 @@ def _apart(members: DataFrame, components: DataFrame, step: int) -> DataFrame:
     """The members of buckets that hold several components, with the bucket's largest component
     and a pivot of it that changes with ``step``."""
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    drawn = F.struct(F.xxhash64("node", "bucket", F.lit(step)).alias("draw"), "node", "size")
+    chance = (F.pmod(F.xxhash64("node", "bucket", F.lit(step)), F.lit(1 << 30)) + 1) / (1 << 30)
+    drawn = F.struct((-F.log(chance) / F.pow("met", F.lit(FAVOUR))).alias("draw"), "node", "size")
     largest = (
         placed.groupBy("bucket", "component")
         .agg(F.count("*").alias("rows"), F.min(drawn).alias("pivot"))
@@ -239,17 +261,9 @@ def text_key(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
-def near_duplicate_groups(
-    docs: DataFrame, threshold: float = SIMILARITY, *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: ``id_col``, ``class_id`` (the smallest id of its group) and ``class_size``.
-
-    Documents are grouped when a chain of texts, each at least ``threshold`` similar to
-    the next, connects them; equal texts always are.  A text without a near-copy is a
-    group of its own; null texts count as empty and all empty texts are one group.  Rows
-    without an id take part, and a group of only such rows has a null ``class_id``.
-    Repeated rows are each returned.
-    """
+def _classed(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """``(id, node, class_id, class_size, kept)`` per row of ``docs``; ``kept(no_id, id, node)``
+    names the one text of the class that stands for all."""
     keyed = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn(
         "node", text_key(F.col("text"))
     )
@@ -261,24 +275,42 @@ def near_duplicate_groups(
     placed = chosen.join(components, "node", "left").select(
         "node", "id", "copies", F.coalesce("component", "node").alias("component")
     )
-    classes = placed.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
-    return (
-        signed.select("id", "node")
-        .join(placed.select("node", "component"), "node")
-        .join(classes, "component")
-        .select(F.col("id").alias(id_col), "class_id", "class_size")
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "node")
+    classes = placed.groupBy("component").agg(
+        F.min("id").alias("class_id"), F.sum("copies").alias("class_size"), F.min(first).alias("kept")
     )
+    # Classes meet their texts first and the rows after that, so copies spread by text.
+    texts = placed.select("node", "component").join(classes, "component").drop("component")
+    return signed.select("id", "node").join(texts, "node")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, threshold: float = SIMILARITY, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: ``id_col``, ``class_id`` (the smallest id of its group) and ``class_size``.
+
+    Documents are grouped when a chain of texts, each at least ``threshold`` similar to
+    the next, connects them; equal texts always are.  A text without a near-copy is a
+    group of its own; null texts count as empty and all empty texts are one group.  Rows
+    without an id take part, and a group of only such rows has a null ``class_id``.
+    Repeated rows are each returned.
+    """
+    classed = _classed(docs, threshold, id_col, text_col)
+    return classed.select(F.col("id").alias(id_col), "class_id", "class_size")
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = SIMILARITY, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group of near-copies.
+    """One row of ``docs`` per group of near-copies: that with the smallest id.
 
-    A row repeated with its id and text stays once.  Rows without an id are kept, once per
-    text: nothing names them as a near-copy of another row.
+    Rows are told apart by id and text, so one that shares only its id with a near-copy stays.
+    Rows without an id stay where their group has no other; a repeated row stays once.
     """
-    groups = near_duplicate_groups(docs, threshold, id_col=id_col, text_col=text_col)
-    copies = groups.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("copy")).distinct()
+    key = F.struct("id", "node").alias("key")
+    rest = F.col("node") != F.col("kept.node")
+    later = ~F.col("id").eqNullSafe(F.col("kept.id"))
+    copies = _classed(docs, threshold, id_col, text_col).where(rest | later).select(key).distinct()
     packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("node"))
-    return packed.join(copies, F.col("id") == F.col("copy"), "left_anti").dropDuplicates(["id", "node"]).select("row.*")
+    keyed = packed.select("row", key)
+    return keyed.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")

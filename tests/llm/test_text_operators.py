@@ -116,6 +116,39 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.class_size for r in found} == {i: parent.count(c) for i, c in enumerate(parent)}
 
 
+def test_near_duplicates_compare_few_pairs_in_a_large_group(spark, monkeypatch):
+    """Copies edited apart from one text: comparisons grow with the group, not with its square."""
+    compared = []
+    check = near_duplicates.similar
+
+    def counting(pairs, items, threshold):
+        compared.append(pairs.count())
+        return check(pairs, items, threshold)
+
+    monkeypatch.setattr(near_duplicates, "similar", counting)
+    totals = []
+    for size in (150, 300):
+        rng = random.Random(3)
+        base, texts = words(rng, 150, 5_000), []
+        for _ in range(size):
+            copy = list(base)
+            for at in rng.sample(range(150), rng.choice([1, 2, 3, 4, 5])):
+                copy[at] = f"new{rng.random()}"
+            texts.append(" ".join(copy))
+        compared.clear()
+        near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+        totals.append(sum(compared))
+    assert totals[1] < 3 * totals[0]
+    assert totals[1] < 300 * 299 / 2 / 4
+
+
+def test_near_copies_are_dropped_by_id_and_text(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(3, text), (5, text + " more"), (5, "an unrelated text under the same id"), (None, text), (None, "alone"), (3, text)]
+    kept = near_duplicates.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone"), (3, text), (5, rows[2][1])]
+
+
 def test_connected_components_equal_union_find(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(200)] + [(i, i + 1) for i in range(500, 560)] + [(7, 7)]
