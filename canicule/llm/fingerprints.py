@@ -45,7 +45,8 @@ def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHAR
 
 def subset_hashes(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
     """``(*keys, hashes)`` per row of ``texts(*keys, text)``: one hash per subset, 0 where the
-    text has none of its terms.  ``keys`` must name a row.
+    text has none of its terms.  ``keys`` must name a row.  A text with terms in no subset, such
+    as one of a single common word, has the hash of all its terms in each.
 
     The hash of a set of terms is the exclusive or of their hashes: the same in any order, so
     nothing is sorted, and combined within each task before anything is shuffled.
@@ -58,13 +59,18 @@ def subset_hashes(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFr
 
     marked = terms.union(terms.sparkSession.range(1).select("id"))  # term 0 keeps texts without any other
     own = F.concat(F.array(F.lit(0).cast("long")), distinct_terms(F.col("text")))
+    real = F.filter("own", lambda term: (term != 0) & (term != F.xxhash64(F.lit(""))))
+    every = F.aggregate(real, F.lit(0).cast("long"), lambda total, term: total.bitwiseXOR(F.xxhash64(term)))
     found = (
-        texts.select(*keys, F.explode(own).alias("term"))
+        texts.select(*keys, own.alias("own"))
+        .select(*keys, every.alias("every"), F.explode("own").alias("term"))
         .join(F.broadcast(marked), "term")
         .groupBy(*keys)
-        .agg(*(subset_hash(i, density).alias(f"h{i}") for i, density in enumerate(DENSITIES)))
+        .agg(F.first("every").alias("every"), *(subset_hash(i, density).alias(f"h{i}") for i, density in enumerate(DENSITIES)))
     )
-    return found.select(*keys, F.array(*(f"h{i}" for i in range(len(DENSITIES)))).alias("hashes"))
+    hashes = F.array(*(f"h{i}" for i in range(len(DENSITIES))))
+    unmarked = F.forall(hashes, lambda h: h == 0)
+    return found.select(*keys, F.when(unmarked, F.array_repeat("every", len(DENSITIES))).otherwise(hashes).alias("hashes"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -304,10 +304,15 @@ def test_page_text(spark):
         ("http://b.com/2", f"<body>{chrome}<p>Something else.</p>{repeated}"),
         ("http://c.com/1", "<main><p>cut off in the mid<p cla"),
         (None, None), ("not a url", ""),
+        ("http://d.com/1", "<form id=page><nav>Home</nav><article>In a form<form>Sign up</form></article></form>"),
+        ("http://d.com/2", "<div class='content-sidebar-wrap'><main>In a frame</main><div class=sidebar><article>Teaser</article></div></div>"),
+        ("http://d.com/3", "<article>Text<div class='comments-wrap'><article>Nice!</article></div></article>"),
     ]
     frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_text.extract_main_text(frame).collect()}
-    assert found == {0: "A & B One two three", 1: "Only here.", 2: "Something else.", 3: "cut off in the mid", 4: "", 5: ""}
+    assert found == {0: "A & B One two three", 1: "Only here.", 2: "Something else.", 3: "cut off in the mid", 4: "", 5: ""} | {
+        6: "In a form", 7: "In a frame", 8: "Text"
+    }
 
 
 def test_fingerprints(spark):
@@ -320,6 +325,9 @@ def test_fingerprints(spark):
     assert found[0].fingerprint == found[60].fingerprint
     edited = texts[5][: len(texts[5]) - len(texts[5]) // 2] + texts[4][: len(texts[5]) // 2]
     assert found[5].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    short = fingerprints.edit_resistance(documents(spark, ["This.", "Re.", "this", "", " "])).collect()
+    prints = {r.doc_id: r.fingerprint for r in short}
+    assert prints[0] == prints[2] != prints[1] and prints[3] == prints[4] not in (prints[0], prints[1])
     ordinary = [found[i] for i in range(1, 60)]
     assert sum(r.near_edited for r in ordinary) > 3 * sum(r.near_next for r in ordinary)
 
