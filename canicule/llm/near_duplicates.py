@@ -157,8 +157,9 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     buckets are the fullest: in a group of texts edited apart from one original those are the
     least edited, which even the most edited ones still resemble.  Once pivots find little
     more, the texts still apart are compared wherever they share one of their rarest shingles,
-    which similar texts always do (``rare_shingles``).  So no link between candidates is lost, and neither a
-    group of copies nor the many texts around one common passage are expanded into all pairs.
+    which similar texts always do (``rare_shingles``); there too pivots go first.  So no link
+    between candidates is lost, and neither a group of copies nor the many texts around one
+    common passage are expanded into all pairs.
     """
     buckets = signed.select("id", "node", "size", F.explode("bands").alias("bucket"))
     shared = (
