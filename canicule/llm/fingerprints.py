@@ -63,7 +63,8 @@ def subset_hashes(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFr
     every = F.aggregate(real, F.lit(0).cast("long"), lambda total, term: total.bitwiseXOR(F.xxhash64(term)))
     found = (
         texts.select(*keys, own.alias("own"))
-        .select(*keys, every.alias("every"), F.explode("own").alias("term"))
+        .select(*keys, "own", every.alias("every"))  # before the explosion: once a text, not once a term
+        .select(*keys, "every", F.explode_outer("own").alias("term"))
         .join(F.broadcast(marked), "term")
         .groupBy(*keys)
         .agg(F.first("every").alias("every"), *(subset_hash(i, density).alias(f"h{i}") for i, density in enumerate(DENSITIES)))

@@ -332,6 +332,13 @@ def test_fingerprints(spark):
     assert sum(r.near_edited for r in ordinary) > 3 * sum(r.near_next for r in ordinary)
 
 
+def test_fingerprints_hash_a_text_once_not_once_a_term(spark, capsys):
+    texts = spark.createDataFrame([(1, "one two three")], "id long, text string")
+    fingerprints.subset_hashes(texts, spark.range(5).select(F.col("id").alias("term")), ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("explode(") < plan.index("aggregate(")  # the plan is printed from its last step to its first
+
+
 def test_lattice_sums_all_segmentations():
     pieces = [b" a", b"ab", b"abc", b"bc", b" ab"]
     weights = np.arange(1.0, 256 + len(pieces) + 2)
