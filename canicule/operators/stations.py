@@ -16,7 +16,9 @@ from __future__ import annotations
 import math
 import unicodedata
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,6 +189,23 @@ def _cells(stations: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
+def _around(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Stations once per cell of their 3 x 3 block, with that cell's indices ``_i`` and ``_j``.
+
+    So the cell of any point within ``radius_km`` of a station is among the station's.
+    """
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    return (
+        stations.withColumn("_di", F.explode(offsets))
+        .withColumn("_dj", F.explode(offsets))
+        .withColumn("_i", F.floor(F.col("latitude") / _lat_cell(radius_km)) + F.col("_di"))
+        .withColumn("_n", _lon_cells(F.col("_i"), radius_km))
+        .withColumn("_j", F.pmod(_lon_cell(F.col("longitude"), F.col("_n")) + F.col("_dj"), F.col("_n")))
+        .dropDuplicates(["location", "_i", "_j"])
+        .drop("_di", "_dj", "_n")
+    )
+
+
 def _block_pairs(probes: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:
     """Every (probe, candidate) pair of different stations in neighbouring cells.
 
@@ -194,20 +213,12 @@ def _block_pairs(probes: DataFrame, candidates: DataFrame, radius_km: float) ->
     ``distance_km``; all pairs within ``radius_km`` are among them.
     """
     build = _cells(candidates, radius_km)
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    probe = (
-        probes.withColumn("_di", F.explode(offsets))
-        .withColumn("_dj", F.explode(offsets))
-        .withColumn("_i", F.floor(F.col("latitude") / _lat_cell(radius_km)) + F.col("_di"))
-        .withColumn("_n", _lon_cells(F.col("_i"), radius_km))
-        .select(
-            F.col("location").alias("location_a"),
-            F.col("latitude").alias("_lat_a"),
-            F.col("longitude").alias("_lon_a"),
-            "_i",
-            F.pmod(_lon_cell(F.col("longitude"), F.col("_n")) + F.col("_dj"), F.col("_n")).alias("_j"),
-        )
-        .dropDuplicates(["location_a", "_i", "_j"])
+    probe = _around(probes, radius_km).select(
+        F.col("location").alias("location_a"),
+        F.col("latitude").alias("_lat_a"),
+        F.col("longitude").alias("_lon_a"),
+        "_i",
+        "_j",
     )
     build = build.select(
         F.col("location").alias("location_b"),
@@ -323,31 +334,132 @@ def nearest_station(
     return out
 
 
+# Stations per block of the correlation; two blocks and their series are one group.
+BLOCK_STATIONS = 512
+# Days of the series that are multiplied at a time.
+SLAB_DAYS = 4096
+
+
+def _series(days: DataFrame, *keys: str) -> DataFrame:
+    """``days`` as arrays ``day`` (days since 1970) and ``t`` per station and other ``keys``."""
+    listed = F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col("max_temperature").alias("t")))
+    return days.groupBy("location", *keys).agg(listed.alias("_s")).select(
+        "location", *keys, F.col("_s.day").alias("day"), F.col("_s.t").alias("t")
+    )
+
+
+def _dense(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The series of ``table`` as a matrix of stations by days, NaN where missing, and its days."""
+    day, t = table["day"].combine_chunks(), table["t"].combine_chunks()
+    days, column = np.unique(day.flatten().to_numpy(), return_inverse=True)
+    values = np.full((len(table), len(days)), np.nan)
+    values[np.repeat(np.arange(len(table)), day.value_lengths().to_numpy()), column] = t.flatten().to_numpy()
+    return values, days
+
+
+def _correlations(x: np.ndarray, y: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Common days and correlation of rows ``p`` of ``x`` with rows ``q`` of ``y``; NaN values are
+    missing.  The correlation is masked where either row is constant on the common days."""
+
+    def centred(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        known = ~np.isnan(rows)
+        finite = np.where(np.isfinite(rows), rows, 0.0)
+        mean = finite.sum(axis=1) / np.maximum(known.sum(axis=1), 1)
+        finite = np.where(np.isfinite(rows), finite - mean[:, None], 0.0)
+        return known, finite, np.isinf(rows).any(axis=1)
+
+    (known_x, u, odd_x), (known_y, v, odd_y) = centred(x), centred(y)
+    n, su, sv, suu, svv, suv = (np.zeros((len(x), len(y))) for _ in range(6))
+    for start in range(0, x.shape[1], SLAB_DAYS):
+        slab = slice(start, start + SLAB_DAYS)
+        a, b = u[:, slab], v[:, slab].T
+        has_a, has_b = known_x[:, slab].astype(float), known_y[:, slab].T.astype(float)
+        for total, left, right in (
+            (n, has_a, has_b), (su, a, has_b), (sv, has_a, b), (suu, a * a, has_b), (svv, has_a, b * b), (suv, a, b)
+        ):
+            total += left @ right
+    n, su, sv, suu, svv, suv = (total[p, q] for total in (n, su, sv, suu, svv, suv))
+    common = np.rint(n).astype(np.int64)
+    with np.errstate(all="ignore"):
+        var_u, var_v = suu / n - (su / n) ** 2, svv / n - (sv / n) ** 2
+        found = np.ma.array((suv / n - su / n * (sv / n)) / np.sqrt(var_u * var_v), mask=np.zeros(len(n), bool))
+        # Where little variance is left of large values, the sums do not tell it exactly.
+        size_u, size_v = np.abs(u).max(axis=1, initial=0.0) ** 2, np.abs(v).max(axis=1, initial=0.0) ** 2
+        sure = (var_u > 1e-4 * size_u[p]) & (var_v > 1e-4 * size_v[q]) & ~odd_x[p] & ~odd_y[q]
+        for k in np.flatnonzero(~sure & (common > 0)):
+            both = known_x[p[k]] & known_y[q[k]]
+            a, b = x[p[k], both], y[q[k], both]
+            if (a == a[0]).all() and np.isfinite(a[0]) or (b == b[0]).all() and np.isfinite(b[0]):
+                found[k] = np.ma.masked
+            else:
+                a, b = a - a.mean(), b - b.mean()
+                found[k] = (a * b).mean() / np.sqrt((a * a).mean() * (b * b).mean())
+    return common, found
+
+
 def pair_correlation(
-    pairs: DataFrame, days: DataFrame, min_common_days: int = 20
+    stations: DataFrame, days: DataFrame, radius_km: float, min_common_days: int = 20
 ) -> DataFrame:
-    """Pearson correlation of daily maxima for each station pair over common dates.
+    """Pearson correlation of daily maxima over common dates, for stations at most ``radius_km`` apart.
+
+    ``stations`` has coordinates (:func:`located`), ``days`` valid station-days.  One row per pair
+    (a < b by code) with at least ``min_common_days``; a series that is constant on the common
+    days gives null.
 
-    Computed from sums, so a constant series gives null instead of failing.
+    The stations of a grid cell are cut into blocks, and two blocks meet with their whole
+    series.  So a series is sent once per block nearby, not once per station nearby.
     """
-    a = days.select(F.col("location").alias("location_a"), "date", F.col("max_temperature").alias("x"))
-    b = days.select(F.col("location").alias("location_b"), "date", F.col("max_temperature").alias("y"))
-    joined = pairs.join(a, "location_a").join(b, ["location_b", "date"])
-    x, y = F.col("x"), F.col("y")
-    stats = joined.groupBy("location_a", "location_b", "distance_km").agg(
-        F.count(F.lit(1)).alias("common_days"),
-        F.avg(x).alias("_mx"),
-        F.avg(y).alias("_my"),
-        F.covar_pop(x, y).alias("_cov"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
-    )
-    denom = F.sqrt(F.col("_vx") * F.col("_vy"))
-    corr = F.when(
-        (F.col("_vx") > 0) & (F.col("_vy") > 0), F.try_divide(F.col("_cov"), denom)
-    )
-    return stats.where(F.col("common_days") >= min_common_days).select(
-        "location_a", "location_b", "distance_km", "common_days", corr.alias("correlation")
+    cells = _cells(stations, radius_km)
+    parts = cells.groupBy("_i", "_j").agg(F.ceil(F.count(F.lit(1)) / BLOCK_STATIONS).alias("_parts"))
+    part = F.pmod(F.xxhash64("location"), F.col("_parts"))
+    blocks = stored(cells.join(parts, ["_i", "_j"]).withColumn("block", F.concat_ws(" ", "_i", "_j", part)))
+    names = blocks.select("location", "block")
+
+    pairs = pairs_within(stations, radius_km)
+    for side in "ab":
+        pairs = pairs.join(names.toDF(f"location_{side}", f"block_{side}"), f"location_{side}")
+    in_order = F.col("block_a") <= F.col("block_b")
+    pairs = pairs.select(
+        F.least("block_a", "block_b").alias("low"),
+        F.greatest("block_a", "block_b").alias("high"),
+        F.when(in_order, F.col("location_a")).otherwise(F.col("location_b")).alias("p"),
+        F.when(in_order, F.col("location_b")).otherwise(F.col("location_a")).alias("q"),
+        "distance_km",
+    )
+    near = _around(blocks.drop("_i", "_j"), radius_km).select(F.col("block").alias("_from"), "_i", "_j").distinct()
+    meetings = (
+        near.join(blocks.select("_i", "_j", "block").distinct(), ["_i", "_j"])
+        .select(F.least("_from", "block").alias("low"), F.greatest("_from", "block").alias("high"))
+        .distinct()
+        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    )
+    series = _series(days).join(names, "location").join(meetings, "block")
+
+    def correlate(pairs: pa.Table, series: pa.Table) -> pa.Table:
+        p, q = pairs["p"], pairs["q"]
+        result = [p, q, pairs["distance_km"]]
+        rows = {name: i for i, name in enumerate(series["location"].to_pylist())}
+        at_p, at_q = (np.array([rows.get(name, -1) for name in side.to_pylist()], np.int64) for side in (p, q))
+        with_days = (at_p >= 0) & (at_q >= 0)
+        if not with_days.any():
+            return pa.table([*(c.slice(0, 0) for c in result), pa.array([], pa.int64()), pa.array([], pa.float64())], names=columns)
+        values, _ = _dense(series)
+        left, at_p = np.unique(at_p[with_days], return_inverse=True)
+        right, at_q = np.unique(at_q[with_days], return_inverse=True)
+        common, found = _correlations(values[left], values[right], at_p, at_q)
+        kept = pa.array(with_days)
+        return pa.table(
+            [*(c.filter(kept) for c in result), pa.array(common), pa.array(found.data, mask=np.ma.getmaskarray(found))],
+            names=columns,
+        )
+
+    columns = ["p", "q", "distance_km", "common_days", "correlation"]
+    return (
+        pairs.groupBy("low", "high")
+        .cogroup(series.groupBy("low", "high"))
+        .applyInArrow(correlate, "p string, q string, distance_km double, common_days bigint, correlation double")
+        .where(F.col("common_days") >= min_common_days)
+        .select(F.least("p", "q").alias("location_a"), F.greatest("p", "q").alias("location_b"), *columns[2:])
     )
 
 

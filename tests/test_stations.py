@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 import unicodedata
@@ -204,3 +205,29 @@ def test_pairs_within_equal_brute_force_with_a_station_at_the_pole(spark):
         assert {(r.location_a, r.location_b) for r in S.pairs_within(stations, radius).collect()} == expected
     southern = S._cells(stations, 60.0).where("latitude < 60")
     assert southern.select("_j").distinct().count() > 5  # one polar station leaves the other cells small
+
+
+def test_series_meet_in_blocks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_STATIONS", 4)
+    rng, start = random.Random(8), dt.date(2003, 7, 1)
+    coords = {f"s{i:02}": (52 + rng.random(), 5 + rng.random()) for i in range(14)}
+    coords["twin"] = coords["s00"]
+    days = {(s, d): rng.gauss(20, 5) for s in coords for d in range(40) if rng.random() < 0.8}
+    days |= {("s01", d): 1e6 + 0.1 for d in range(40)} | {("s02", d): 1e6 + d % 3 / 1000 for d in range(40)}
+    stations = spark.createDataFrame([(k, *v) for k, v in coords.items()], "location string, latitude double, longitude double")
+    series = spark.createDataFrame(
+        [(s, start + dt.timedelta(d), t) for (s, d), t in days.items()], "location string, date date, max_temperature double"
+    )
+    near = {(r.location_a, r.location_b) for r in S.pairs_within(stations, 50.0).collect()}
+    expected = {}
+    for a, b in near:
+        x, y = np.array([(days[a, d], days[b, d]) for d in range(40) if (a, d) in days and (b, d) in days]).T
+        expected[a, b] = len(x), None if "s01" in (a, b) else pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+    pairs = S.pair_correlation(stations, series, 50.0)
+    assert {(r.location_a, r.location_b): (r.common_days, r.correlation) for r in pairs.collect()} == {
+        pair: found for pair, found in expected.items() if found[0] >= 20
+    }
+    # Whole series are sent, not a row for each day of each pair.
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "GroupsInArrow" in plan and plan.index("GroupsInArrow") < plan.index("collect_list")
