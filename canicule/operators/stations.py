@@ -576,6 +576,10 @@ def regional_heat_events(links: DataFrame, heatwaves: DataFrame) -> DataFrame:
     )
 
 
+# Days of a neighbourhood that are compared in one group.
+SPAN_DAYS = 32
+
+
 def neighbour_departures(
     stations: DataFrame, days: DataFrame, radius_km: float, min_neighbours: int = 3
 ) -> DataFrame:
@@ -585,55 +589,59 @@ def neighbour_departures(
     are the other stations within ``radius_km`` that have the date; station-days with fewer
     than ``min_neighbours`` have no row.
 
-    Stations at one place share their surroundings, so these are counted once per place,
-    date and temperature, the station itself included.  Without one copy of a value x, the
-    i-th smallest of a list is its i-th where that is below x, else its next.  So the
-    ranks around the middle give every station its exact median, and no list is gathered.
+    Every station sends its days to the grid cells around it, a month or so at a time, so they
+    are sent nine times however many neighbours there are.  Stations at one place share
+    their surroundings, which are sorted once per place, the station itself included.
+    Without one copy of a value x, the i-th smallest of a list is its i-th where that is
+    below x, else its next.  That gives every station its exact median.
     """
-    place = ["latitude", "longitude"]
-    places = stored(stations.groupBy(*place).agg(F.min("location").alias("place")))
-    near = pairs_around(places.withColumnRenamed("place", "location"), radius_km).select(
-        F.col("location_a").alias("place"), F.col("location_b").alias("other")
-    )
-    near = near.unionByName(places.select("place", F.col("place").alias("other")))
-    here = stored(
-        days.join(stations.join(places, place).select("location", "place"), "location").select(
-            "location", "place", "date", "max_temperature"
+    home = _cells(stations, radius_km).select("location", "_i", "_j", F.lit(True).alias("home"))
+    around = (
+        _around(stations, radius_km)
+        .join(home.select("_i", "_j").distinct(), ["_i", "_j"])
+        .join(home, ["location", "_i", "_j"], "left")
+        .withColumn("home", F.coalesce("home", F.lit(False)))
+    )
+    spans = _series(days.withColumn("span", F.floor(F.unix_date("date") / SPAN_DAYS)), "span")
+
+    def medians(table: pa.Table) -> pa.Table:
+        values, dates = _dense(table)
+        values = np.ascontiguousarray(values.T)
+        place = np.radians(np.column_stack([table["latitude"].to_numpy(), table["longitude"].to_numpy()]))
+        at_home = np.flatnonzero(table["home"].to_numpy())
+        places, of_place = np.unique(place[at_home], axis=0, return_inverse=True)
+        ends = np.cumsum(np.bincount(of_place, minlength=len(places)))
+        by_place = np.split(at_home[np.argsort(of_place, kind="stable")], ends)[: len(places)]
+        found = []
+        for (lat, lon), own in zip(places, by_place, strict=True):
+            h = np.sin((place[:, 0] - lat) / 2) ** 2 + np.cos(lat) * np.cos(place[:, 0]) * np.sin((place[:, 1] - lon) / 2) ** 2
+            near = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(h))) <= radius_km
+            ranked = np.sort(values[:, near], axis=1)  # missing values come last
+            count = (~np.isnan(ranked)).sum(axis=1)
+            day, station = np.nonzero(~np.isnan(values[:, own]) & (count > min_neighbours)[:, None])
+            x, total = values[day, own[station]], count[day]
+
+            def without_own(rank: np.ndarray, day=day, x=x, ranked=ranked) -> np.ndarray:
+                value = ranked[day, rank]
+                return np.where(value < x, value, ranked[day, np.minimum(rank + 1, ranked.shape[1] - 1)])
+
+            # The middle two of the total - 1 neighbours (the same one where their number is odd).
+            median = (without_own(np.maximum(total - 2, 0) // 2) + without_own((total - 1) // 2)) / 2
+            found.append((own[station], dates[day], x, total - 1, median))
+        if not found:
+            found = [(np.array([], np.int64), np.array([], np.int32), *(np.array([]) for _ in range(3)))]
+        station, date, x, neighbours, median = (np.concatenate(part) for part in zip(*found, strict=True))
+        return pa.table(
+            [table["location"].take(pa.array(station)), pa.array(date.astype(np.int32)).cast(pa.date32()), pa.array(x),
+             pa.array(neighbours.astype(np.int64)), pa.array(median)],
+            names=["location", "date", "max_temperature", "neighbours", "neighbour_median"],
         )
-    )
-    counts = here.groupBy(F.col("place").alias("other"), "date", F.col("max_temperature").alias("t")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    around = near.join(counts, "other").groupBy("place", "date", "t").agg(F.sum("n").alias("n"))
-    here_and_then = Window.partitionBy("place", "date")
-    ranked = around.select(
-        "place",
-        "date",
-        "t",
-        F.sum("n").over(here_and_then).alias("all"),
-        F.sum("n").over(here_and_then.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        "n",
-    )
-    # The middle two of the all - 1 neighbours (the same one where their number is odd).
-    low, high = F.floor((F.col("all") - 2) / 2), F.floor((F.col("all") - 1) / 2)
-
-    def at(rank: Column) -> Column:
-        return F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("t")))
-
-    middle = (
-        ranked.where(F.col("all") > min_neighbours)
-        .groupBy("place", "date", "all")
-        .agg(at(low).alias("low"), at(low + 1).alias("after_low"), at(high).alias("high"), at(high + 1).alias("after_high"))
-    )
-    own = F.col("max_temperature")
-    median = (
-        F.when(F.col("low") < own, F.col("low")).otherwise(F.col("after_low"))
-        + F.when(F.col("high") < own, F.col("high")).otherwise(F.col("after_high"))
-    ) / 2
+
     return (
-        here.join(middle, ["place", "date"])
-        .select("location", "date", "max_temperature", (F.col("all") - 1).alias("neighbours"), median.alias("neighbour_median"))
-        .withColumn("departure", F.round(own - F.col("neighbour_median"), 3))
+        spans.join(around, "location")
+        .groupBy("_i", "_j", "span")
+        .applyInArrow(medians, "location string, date date, max_temperature double, neighbours bigint, neighbour_median double")
+        .withColumn("departure", F.round(F.col("max_temperature") - F.col("neighbour_median"), 3))
     )
 
 

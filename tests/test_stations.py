@@ -227,7 +227,8 @@ def test_series_meet_in_blocks(spark, capsys, monkeypatch):
     assert {(r.location_a, r.location_b): (r.common_days, r.correlation) for r in pairs.collect()} == {
         pair: found for pair, found in expected.items() if found[0] >= 20
     }
-    # Whole series are sent, not a row for each day of each pair.
-    pairs.explain()
-    plan = capsys.readouterr().out
-    assert "GroupsInArrow" in plan and plan.index("GroupsInArrow") < plan.index("collect_list")
+    # Both comparisons send whole series, not a row for each day of each pair of neighbours.
+    for found in (pairs, S.neighbour_departures(stations, series, 50.0)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "GroupsInArrow" in plan and plan.index("GroupsInArrow") < plan.index("collect_list")
