@@ -15,8 +15,12 @@ from canicule.schema import OBSERVATION_COLUMNS
 
 
 def dedup_observations(observations: DataFrame) -> DataFrame:
-    """One row per distinct reading (all 17 fields equal; null equals null, NaN equals NaN)."""
-    return observations.select(*OBSERVATION_COLUMNS).dropDuplicates()
+    """One row per distinct reading (all 17 fields equal; null equals null, NaN equals NaN).
+
+    Repeats are rare, so rows are dealt out before any are dropped: a first look for repeats
+    within each file would hold all distinct rows of the file in memory and drop hardly any.
+    """
+    return observations.select(*OBSERVATION_COLUMNS).repartition(*OBSERVATION_COLUMNS).dropDuplicates()
 
 
 def _keyed(observations: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from canicule.operators.quality import (
     conflicting_readings,
+    dedup_observations,
     duplicate_reading_keys,
     implausible_readings,
     reading_spikes,
@@ -49,3 +50,11 @@ def test_implausible_checks(spark):
     rows = [(_ts(1, 1), "a", float("nan")), (_ts(1, 2), "a", 61.0), (_ts(1, 3), "a", None)]
     got = {(r.check, r.DTG.hour) for r in implausible_readings(observations(spark, rows)).collect()}
     assert got == {("temperature_range", 1), ("temperature_range", 2)}
+
+
+def test_repeats_are_dropped_after_rows_are_dealt_out(spark, capsys):
+    rows = [(_ts(1, 1), "a", 0.0), (_ts(1, 1), "a", -0.0), (_ts(1, 1), "a", None), (_ts(1, 1), "a", None), (_ts(1, 1), "b", 0.0)]
+    found = dedup_observations(observations(spark, rows))
+    assert found.count() == 3
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[1]  # no table of rows per file
