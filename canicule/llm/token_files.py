@@ -15,8 +15,11 @@ of the ids guards each block.
 from __future__ import annotations
 
 import os
+import re
+import string
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canicule.llm.text import WHITE_SPACE, byte_table, slices, split_words
+from canicule.llm.text import WHITE_SPACE, byte_table, map_texts, slices, split_words
 from canicule.sources.storage import work_dir, write_parquet, written
 
 LANES = 1024
@@ -48,6 +51,9 @@ KNOWN_WORDS = 500_000
 # Distinct words that one call encodes, and what stands between them there.
 CALL_WORDS = 10_000
 BETWEEN = "\x01"
+# Signs that may follow a word; an apostrophe can begin a token with letters.
+SIGNS = string.punctuation.replace("'", "")
+LETTERS_AND_SIGNS = re.compile(f"([a-z]+)([{re.escape(SIGNS)}]*)")
 
 
 def id_type(definition: str, end_id: int) -> np.dtype:
@@ -57,12 +63,27 @@ def id_type(definition: str, end_id: int) -> np.dtype:
     return np.dtype(np.uint16 if max(tokenizers.Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32)
 
 
+def parts_letters(tokenizer) -> bool:
+    """Whether a run of letters a-z goes to the model whole and apart from signs after it."""
+    letters = string.ascii_lowercase
+    if tokenizer.pre_tokenizer is None:
+        return False
+
+    def pieces(text: str) -> list[str]:
+        plain = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
+
+    return pieces(letters) == [letters] and all(pieces(letters + sign) == [letters, sign] for sign in SIGNS)
+
+
 def word_encoder(definition: str, end_id: int, kind: np.dtype) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """All ids of some texts, each text's followed by ``end_id``, and how many each has.
 
     For ``tokenizers`` files that lower-case texts and drop white space, where a text's ids
     are those of its words in turn.  Each distinct word is encoded once, many in one string
-    with a control character between them that is a token of its own.
+    with a control character between them that is a token of its own.  Where the file parts
+    letters from signs, most words are put together from their letters, which the model alone
+    encodes, and the signs after them.
     """
     import tokenizers
 
@@ -74,11 +95,26 @@ def word_encoder(definition: str, end_id: int, kind: np.dtype) -> Callable[[pa.A
     # Special tokens are found before lower-casing, so texts that may hold one keep their case.
     sign = os.path.commonprefix(special)
     known: dict[str, bytes] = {}
+    model, parted = tokenizer.model, parts_letters(tokenizer)
 
     def ids_of(text: str) -> np.ndarray:
         (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, kind)
 
+    def put_together(word: str) -> bool:
+        """Learn a word of letters and signs from its two parts; False for any other word."""
+        found = LETTERS_AND_SIGNS.fullmatch(word)
+        if not found:
+            return False
+        letters, signs = found.groups()
+        if letters not in known:
+            known[letters] = array(kind.char, [token.id for token in model.tokenize(letters)]).tobytes()
+        if signs:
+            if signs not in known:
+                known[signs] = ids_of(signs).tobytes()
+            known[word] = known[letters] + known[signs]
+        return True
+
     def learn(words: list[str]) -> None:
         ids = ids_of(f" {BETWEEN} ".join(words))
         ends = np.append(np.flatnonzero(ids == between), len(ids))
@@ -93,10 +129,10 @@ def word_encoder(definition: str, end_id: int, kind: np.dtype) -> Callable[[pa.A
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cased = not special or pc.any(pc.match_substring(texts, sign)).as_py()
         words = split_words(texts, SPACED if cased else LOWER_CASED)
-        vocabulary = words.vocabulary.to_pylist()
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = [word for word in vocabulary if word not in known]
+        new = [word for word in vocabulary if word not in known and not (parted and put_together(word))]
         for i in range(0, len(new), CALL_WORDS):
             learn(new[i : i + CALL_WORDS])
         found = [known[word] for word in vocabulary] + [np.array(end_id, kind).tobytes()]
@@ -210,7 +246,7 @@ def encode_texts(
                 yield pa.RecordBatch.from_arrays([part["id"], _binary(*encode(pc.fill_null(part["text"], "")))], ["id", "ids"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, ids binary")
+    return map_texts(source, run, f"id {source.schema['id'].dataType.simpleString()}, ids binary")
 
 
 def count_ids(coded: DataFrame, kind: np.dtype) -> Frequencies | None:

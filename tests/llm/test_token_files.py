@@ -58,6 +58,25 @@ def test_files_hold_every_text(spark, scratch, monkeypatch):
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
 
 
+def test_words_are_put_together_where_the_file_parts_letters_from_signs():
+    import pyarrow as pa
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_file(VOCABULARY)
+    assert token_files.parts_letters(tokenizer)
+    rng = random.Random(2)
+    # Made-up words with signs after them.
+    words = ["".join(rng.choices("abehnstz", k=rng.randint(1, 12))) for _ in range(300)]
+    text = " ".join(word + "".join(rng.choices(token_files.SIGNS, k=rng.randint(0, 3))) for word in words)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encode = token_files.word_encoder(file.read(), 1, np.dtype(np.uint16))
+    ids, sizes = encode(pa.array([text, ""]))
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == [*whole, 1, 1] and sizes.tolist() == [len(whole) + 1, 1]
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    assert not token_files.parts_letters(tokenizer)
+
+
 def test_a_damaged_block_fails_the_read(spark, scratch):
     docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
     token_files.write_token_files(docs, f"{scratch}/a", VOCABULARY, 1)
