@@ -27,6 +27,8 @@ BANDS = 20
 BAND_ROWS = 4
 # Power of the number of texts that a text meets in its buckets, by which it is drawn as pivot.
 FAVOUR = 8
+# Words of 64 bits in the filter that drops texts without candidates before they are moved.
+FILTER_WORDS = 1 << 19
 # Members of a bucket that its largest component does not hold.
 OUTSIDE = "component != largest"
 
@@ -170,7 +172,7 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     members = written(buckets.join(shared.drop("last"), "bucket"))
     nodes = written(members.groupBy("node").agg(F.first("id").alias("id"), F.sum("texts").alias("met")))
     drawn_from = written(members.select("bucket", "node", "size").join(nodes.select("node", "met"), "node"))
-    items = stored(multisets(texts.join(nodes, ["node", "id"], "left_semi")).dropDuplicates(["node"]))
+    items = stored(multisets(_possibly_in(texts, nodes)).dropDuplicates(["node"]))
 
     to_first = members.where("node > first").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
     components = connected_components(similar(to_first, items, threshold))
@@ -193,6 +195,19 @@ def near_links(signed: DataFrame, texts: DataFrame, threshold: float = SIMILARIT
     return _joined(components, similar(rest, items, threshold))
 
 
+def _possibly_in(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``(node, id)`` is in ``nodes``, and perhaps a few others.
+
+    ``nodes`` become a bitmap of bounded size that goes to the texts (a Bloom filter with one
+    hash), so no text is shuffled to find out that nothing resembles it.
+    """
+    slot = F.pmod(F.xxhash64("node", "id"), F.lit(FILTER_WORDS * 64))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    bitmap = nodes.select(word, slot.alias("slot")).groupBy("word").agg(F.bit_or(bit).alias("bits"))
+    placed = texts.withColumn("slot", slot).withColumn("word", F.shiftright("slot", 6))
+    return placed.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(texts.columns)
+
+
 def _grown(members: DataFrame, components: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """``components`` after comparing texts outside their bucket's largest component with pivots of
     it, round by round, until a round links few of them."""

@@ -142,6 +142,33 @@ def test_near_duplicates_compare_few_pairs_in_a_large_group(spark, monkeypatch):
     assert totals[1] < 300 * 299 / 2 / 4
 
 
+def test_texts_without_candidates_are_not_shuffled(spark, monkeypatch, capsys):
+    """Shingles are made for the texts that share a band with another one, and for hardly any more."""
+    made = []
+    make = near_duplicates.multisets
+
+    def watched(texts):
+        capsys.readouterr()
+        texts.explain()
+        made.append((texts.count(), capsys.readouterr().out))
+        return make(texts)
+
+    monkeypatch.setattr(near_duplicates, "multisets", watched)
+    monkeypatch.setattr(near_duplicates, "FILTER_WORDS", 1 << 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more texts than fit a broadcast
+    try:
+        rng = random.Random(9)
+        texts = [" ".join(words(rng, 80, 5_000)) for _ in range(300)]
+        copies = [text + " more" for text in texts[:20]]
+        found = near_duplicates.near_duplicate_groups(documents(spark, texts + copies)).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.doc_id: r.class_id for r in found} == {i: i if i < 300 else i - 300 for i in range(320)}
+    [(count, plan)] = made
+    assert 40 <= count <= 50
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_copies_are_dropped_by_id_and_text(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(3, text), (5, text + " more"), (5, "an unrelated text under the same id"), (None, text), (None, "alone"), (3, text)]
