@@ -27,6 +27,8 @@ MAX_SAMPLE = 12_000
 # Word vectors: one per bucket of words.
 BUCKETS = 1 << 15
 WIDTH = 64
+# Texts turned into vectors per numpy call, in bytes; each of their words has a row of WIDTH numbers.
+VECTOR_BYTES = 1 << 18
 NEIGHBOURS = 2
 SYMBOLS = byte_table(bytes(b for b in range(128) if chr(b).isalnum()) + b"\t\n\v\f\r " + bytes(range(128, 256)))
 UPPER = byte_table(bytes(b for b in range(256) if not 65 <= b <= 90), lower=False)
@@ -212,7 +214,7 @@ def fit_quality_model(
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", VECTOR_BYTES):
                 rows = document_vectors(part["text"], vectors, index)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r.tobytes() for r in rows], pa.binary()), part["label"]], ["row", "label"]
@@ -245,7 +247,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
         index = index_vectors()
         for batch in batches:
             flat = batch.append_column("text", pc.struct_field(batch["row"], text_col))
-            for part in slices(flat, "text", 1 << 20):
+            for part in slices(flat, "text", VECTOR_BYTES):
                 rows = document_vectors(part["text"], model.word_vectors, index)
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(model.scores(rows))], ["row", "score"])
 
