duplicate_reading_keys: find repeated readings in one shuffle

Symptom: the search for repeated station-times shuffles ten times what it reads.
Evidence: the plan had two exchanges of all readings, each with two full copies of a row (4 million readings: 272 and 263 MB). The second came from counting distinct temperatures.
Fix: gather the distinct temperatures of a station-time as a set in the same aggregate, NaN apart, and leave station and time out of the compared rows. Tasks still combine their rows before the shuffle, so one often repeated key stays cheap.
Effect: at 1 GB of input CPU 664 -> 610 s, shuffle 6.58 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 28 -> 44 s, peak JVM execution memory of a task 805 -> 0 MB; at 6 GB of input CPU 3292 -> 2222 s, shuffle 41.59 -> 16.64 GB, spill 8.60 -> 8.95 GB, read 2.82 -> 2.82 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 1007 -> 0 MB; with hot keys, at 1 GB of input CPU 766 -> 585 s, shuffle 6.67 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 805 -> 0 MB.

@@ -28,15 +28,22 @@ def _keyed(observations: DataFrame) -> DataFrame:
 
 
 def duplicate_reading_keys(observations: DataFrame) -> DataFrame:
-    """Station-times reported more than once: copies, distinct values, whether identical."""
+    """Station-times reported more than once: copies, distinct values, whether identical.
+
+    The distinct temperatures of a station-time are few and are gathered as a set: a distinct
+    count would shuffle all readings a second time.
+    """
     tx = F.col("TX_DRYB_10")
+    # A set would keep every NaN, as none equals another, so they count apart.
+    numbers, any_nan = F.collect_set(F.when(~F.isnan(tx), tx)), F.bool_or(F.isnan(tx))
+    reading = F.struct(*[c for c in OBSERVATION_COLUMNS if c not in ("LOCATION", "DTG")])
     return (
         _keyed(observations)
         .groupBy(F.col("LOCATION").alias("location"), F.col("DTG").alias("dtg"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(tx).alias("distinct_tx"),
-            (F.min(F.struct(*OBSERVATION_COLUMNS)) == F.max(F.struct(*OBSERVATION_COLUMNS))).alias("identical"),
+            (F.size(numbers) + any_nan.cast("int")).cast("bigint").alias("distinct_tx"),
+            (F.min(reading) == F.max(reading)).alias("identical"),
         )
         .where(F.col("rows") > 1)
         .select("location", "dtg", "rows", "distinct_tx", "identical")

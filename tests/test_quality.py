@@ -46,6 +46,21 @@ def test_repeated_and_conflicting_keys(spark):
     assert conflicts == [(20.0, 22.5, 2.5, 3)]
 
 
+def test_repeated_keys_are_found_in_one_shuffle(spark, capsys):
+    # Made-up readings: NaN, null and both zeros repeat.
+    nan = float("nan")
+    hours = {1: [nan, nan], 2: [None, None], 3: [0.0, -0.0], 4: [nan, None, 1.0, nan, 1.0], 5: [nan]}
+    rows = [(_ts(1, hour), "a", value) for hour, values in hours.items() for value in values]
+    rows += [(None, "a", 1.0)] * 2 + [(_ts(1, 1), None, 1.0)] * 2
+    found = duplicate_reading_keys(observations(spark, rows).repartition(3))
+    assert {(r.dtg.hour, r.rows, r.distinct_tx, r.identical) for r in found.collect()} == {
+        (1, 2, 1, True), (2, 2, 0, True), (3, 2, 1, True), (4, 5, 2, False)
+    }
+    capsys.readouterr()
+    duplicate_reading_keys(observations(spark, rows)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_implausible_checks(spark):
     rows = [(_ts(1, 1), "a", float("nan")), (_ts(1, 2), "a", 61.0), (_ts(1, 3), "a", None)]
     got = {(r.check, r.DTG.hour) for r in implausible_readings(observations(spark, rows)).collect()}
