streaming_text_ingest: find headers while counting lines

Symptom: the text stream reads every landed file three times.
Evidence: the event log shows three scans of the text in each batch: to count the lines of each split, to look for header lines, and to parse.
Fix: the count groups header lines apart, so one scan gives line numbers and column layouts. The small table of counts is stored; parsing reads the files once more.
Effect: at 1 GB of input CPU 864 -> 860 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 4.92 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3596 -> 3715 s, shuffle 1.99 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 43.66 -> 29.58 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 758 -> 852 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 4.92 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -18,7 +18,32 @@ from canicule.sources.fixed_width import is_comment, is_header, is_visible
 from canicule.sources.storage import stored
 
 
-def number_lines(raw: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
+def count_lines(raw: DataFrame) -> DataFrame:
+    """Lines per split, with the header lines apart, from one read of the files.
+
+    ``raw`` is as for :func:`number_lines`.  Each split has a row for its lines that are no
+    headers, with a null ``header``, and one for each different header line: how many lines
+    (``_n``) and the first one's id.  The table is small and stored.
+    """
+    header = F.when(is_header(F.col("line")), F.col("line")).alias("header")
+    return stored(
+        raw.groupBy("path", "_block", header).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id"))
+    )
+
+
+def counted_headers(counts: DataFrame) -> DataFrame:
+    """The header lines in :func:`count_lines`, as a line table.
+
+    ``line_number`` is a pair that orders the lines of a file as their numbers do.
+    """
+    return counts.where(F.col("header").isNotNull()).select(
+        "path", F.struct("_block", "_first_id").alias("line_number"), F.col("header").alias("line")
+    )
+
+
+def number_lines(
+    raw: DataFrame, broadcast_limit: int = 200_000, counts: DataFrame | None = None
+) -> DataFrame:
     """File line numbers for lines read split by split.
 
     ``raw`` holds ``path``, ``_block`` (the split's start offset in the file),
@@ -27,10 +52,13 @@ def number_lines(raw: DataFrame, broadcast_limit: int = 200_000) -> DataFrame:
     every line belongs to exactly one split.  A small table of per-split line
     counts, summed in split order per file, gives each split's first line
     number; it is stored, counted and broadcast below ``broadcast_limit``
-    splits, so the lines themselves are never shuffled.
+    splits, so the lines themselves are never shuffled.  With the ``counts`` of
+    :func:`count_lines` the files are not read for it.
     """
-    splits = raw.groupBy("path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
+    if counts is None:
+        counts = raw.select("path", "_block", F.lit(1).alias("_n"), F.col("_id").alias("_first_id"))
+    splits = counts.groupBy("path", "_block").agg(
+        F.sum("_n").alias("_n"), F.min("_first_id").alias("_first_id")
     )
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from canicule.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from canicule.sources import fixed_width as FW
 from canicule.sources.archives import ARCHIVE_FILES, archive_text
-from canicule.sources.text import number_lines
+from canicule.sources.text import count_lines, counted_headers, number_lines
 from canicule.streaming.readings import run_to_completion
 
 QUARANTINE_COLUMNS = ["line_number", "line", "status", "reason"]
@@ -36,8 +36,11 @@ def _write_parsed(parsed: DataFrame, keys: list[str], out: str, batch_id: int) -
 
 
 def _ingest_text_batch(scanned: DataFrame, batch_id: int, out: str) -> None:
+    """Read the files twice: to count their lines and find their headers, and to parse them."""
     ordered = scanned.withColumn("_id", F.monotonically_increasing_id())
-    lines = number_lines(ordered)
+    counts = count_lines(ordered)
+    layouts = FW.file_layouts(counted_headers(counts)).select("path", "offsets")
+    lines = FW.attach_layouts(FW.spread(number_lines(ordered, counts=counts)), layouts, ["path"])
     _write_parsed(FW.parse_lines(lines, ["path"]), ["path"], out, batch_id)
 
 

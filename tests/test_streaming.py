@@ -186,3 +186,37 @@ def test_archive_stream_loads_each_archive_once_across_restarts(spark, scratch):
     assert sorted(r.LOCATION for r in load().collect()) == ["W1", "W2"]
     bad = spark.read.parquet(f"{scratch}/out/lines").where("not accepted").collect()
     assert [(r.member, r.reason) for r in bad] == [("data/a.txt", "TX_DRYB_10=warm")]
+
+
+def test_a_batch_of_texts_is_read_twice(spark, scratch):
+    from canicule.streaming.ingest import _ingest_text_batch
+    from tests.helpers import delivery_text
+
+    # Made-up texts in splits of three lines; b.txt has its header late and c.txt has none.
+    note, header, *data = delivery_text([("W1", f"2022-07-0{day} 12:00:00", 20.0 + day) for day in range(1, 5)]).splitlines()
+    splits = [
+        ("a.txt", 0, [note, header, data[0]]),
+        ("a.txt", 900, [data[1], "# DTG  LOCATION", data[2].replace("23.0", "warm")]),
+        ("b.txt", 0, data[:3]),
+        ("b.txt", 900, [header, "", data[3]]),
+        ("c.txt", 0, data[:3]),
+    ]
+    rows = [(path, block, line) for path, block, lines in splits for line in lines]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    scanned = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, len(splits)).map(counted), "path string, _block bigint, line string"
+    )
+    _ingest_text_batch(scanned, 0, scratch)
+    assert read.value == 2 * len(rows)
+    found = spark.read.parquet(f"{scratch}/lines").selectExpr("path", "line_number", "status", "if(status = 'ok', TX_DRYB_10, null)")
+    assert sorted(map(tuple, found.collect()), key=lambda row: row[:2]) == [
+        ("a.txt", 3, "ok", 21.0), ("a.txt", 4, "ok", 22.0), ("a.txt", 6, "malformed", None),
+        ("b.txt", 1, "ok", 21.0), ("b.txt", 2, "ok", 22.0), ("b.txt", 3, "ok", 23.0),
+        ("b.txt", 5, "ok", None), ("b.txt", 6, "ok", 24.0),
+        ("c.txt", 1, "no_header", None), ("c.txt", 2, "no_header", None), ("c.txt", 3, "no_header", None),
+    ]
